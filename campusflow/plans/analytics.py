@@ -66,7 +66,6 @@ def run_analytics(store: DataFrame, tables: dict[str, KeyedTable], mode: str = "
     try:
         for name in S.RESULT_TABLES:
             table = tables[name]
-            table.create_if_absent()
             if mode == "upsert":
                 table.upsert(results[name], version=version)
             else:

@@ -28,10 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_COMMIT_SCHEMA = T.StructType([
-    T.StructField("version", T.LongType()),
-    T.StructField("rows_written", T.LongType()),
-])
+_COMMIT_SCHEMA = T.StructType([T.StructField("version", T.LongType())])
 
 
 class KeyedTable:
@@ -44,6 +41,7 @@ class KeyedTable:
         self.schema = schema
         self.fmt = fmt
         self.options = dict(options or {})
+        self._version: int | None = None
 
     @property
     def external(self) -> bool:
@@ -55,7 +53,19 @@ class KeyedTable:
         return f"{self.path}/version-{version:08d}"
 
     def current_version(self) -> int:
-        """Number of the last committed version; 0 when the table has none."""
+        """Number of the last committed version; 0 when the table has none.
+
+        Read from the commit log once and then tracked by this object's own
+        commits (one writer per table); :meth:`refresh` forgets it.
+        """
+        if self._version is None:
+            self._version = self._logged_version()
+        return self._version
+
+    def refresh(self) -> None:
+        self._version = None
+
+    def _logged_version(self) -> int:
         try:
             log = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.path}/_commits")
             row = log.agg(F.max("version")).first()
@@ -91,15 +101,19 @@ class KeyedTable:
         if self.schema is not None:
             df = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
         df.write.mode("overwrite").parquet(self._version_path(version))
-        written = self.spark.read.parquet(self._version_path(version)).count()
-        commit = self.spark.createDataFrame([(version, written)], _COMMIT_SCHEMA)
+        commit = self.spark.createDataFrame([(version,)], _COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("append").json(f"{self.path}/_commits")
+        self._version = max(version, self._version or 0)
         return version
 
     # --- keyed writes -------------------------------------------------------------
 
     def create_if_absent(self) -> None:
-        """Commit an empty first version unless the table already has one."""
+        """Commit an empty first version unless the table already has one.
+
+        Writes create a missing table on their own; this is for callers that need
+        the empty table to exist before anything is written.
+        """
         if not self.external and self.current_version() == 0:
             if self.schema is None:
                 raise ValueError("a schema is needed to create a table")
@@ -120,7 +134,6 @@ class KeyedTable:
         """Replace rows by key with ``new_rows`` (one row per key); keep all others."""
         if self.external:
             return self.commit(new_rows)
-        self.create_if_absent()
         if version is None:
             return self.commit(self.merged(new_rows))
         return self.commit(self.merged(new_rows, self.read_version(version - 1)), version)

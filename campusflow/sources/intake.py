@@ -23,6 +23,7 @@ from campusflow.session import configure
 
 _JSON_WS = " \t\r\n"
 _SCALAR_ROOT = r"^(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|null)$"
+_STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -70,13 +71,30 @@ def first_char(text: Column) -> Column:
     return F.substring(_trimmed(text), 1, 1)
 
 
+def _depth_step(acc: Column, c: Column) -> Column:
+    depth = acc.getField("d") + F.when((c == "{") | (c == "["), 1).otherwise(-1)
+    closed = acc.getField("z") + F.when(depth == 0, 1).otherwise(0)
+    return F.struct(depth.alias("d"), closed.alias("z"))
+
+
+def single_structure(t: Column) -> Column:
+    """True when the brackets outside string literals close the first one exactly once, at the end.
+
+    Catches concatenated values such as ``{"a":1}{"b":2}``, which a parser reading
+    one value from the front accepts.
+    """
+    brackets = F.regexp_replace(F.regexp_replace(t, _STRING_LITERAL, ""), r"[^\[\]{}]", "")
+    end = F.aggregate(F.split(brackets, ""), F.struct(F.lit(0).alias("d"), F.lit(0).alias("z")), _depth_step)
+    return (end.getField("d") == 0) & (end.getField("z") == 1)
+
+
 def root_closes(text: Column) -> Column:
     """True when the trimmed text ends exactly where a root value of its kind ends."""
     t = _trimmed(text)
     first = F.substring(t, 1, 1)
     last = F.substring(t, -1, 1)
-    return (F.when(first == "{", last == "}")
-            .when(first == "[", last == "]")
+    return (F.when(first == "{", (last == "}") & single_structure(t))
+            .when(first == "[", (last == "]") & single_structure(t))
             .when(first == '"', (last == '"') & (F.length(t) >= 2))
             .otherwise(t.rlike(_SCALAR_ROOT)))
 

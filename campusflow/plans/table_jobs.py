@@ -29,6 +29,7 @@ from campusflow.session import configure, new_work_dir
 from campusflow.sources import intake as I
 from campusflow.sources.keyed_table import KeyedTable
 from campusflow.sources.store import current_students, read_store, scan_store
+from campusflow.streaming.ingest_stream import HourlyMonitor, StreamingIngest, read_line_stream
 
 
 def table_path(folder: str, name: str) -> str:
@@ -363,3 +364,33 @@ def ingest_file_stats(spark: SparkSession, folder: str) -> DataFrame:
         J.int_or_default(J.field(F.col("element"), "id")).alias("id"),
         J.is_object(F.col("element")).alias("is_object"))
     return A.file_stats(parsed.select("batch_path", "status"), elements)
+
+
+# --- streaming -------------------------------------------------------------------------
+
+def _streamed_ingest(spark: SparkSession, folder: str) -> StreamingIngest:
+    job = StreamingIngest(spark, new_work_dir(spark, "stream-ingest"))
+    job.run(read_line_stream(spark, folder, "student_lines.parquet"))
+    return job
+
+
+def ingest_lines_streaming(spark: SparkSession, folder: str) -> DataFrame:
+    """The intake read as a stream and upserted per micro-batch; returns the base table."""
+    return _streamed_ingest(spark, folder).records()
+
+
+def streaming_year_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-year head count of the streamed base table, kept current batch by batch."""
+    return _streamed_ingest(spark, folder).year_counts()
+
+
+def streaming_cohort_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Size of each GPA cohort in the streamed base table, kept current batch by batch."""
+    return _streamed_ingest(spark, folder).cohort_counts()
+
+
+def lines_per_arrival_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines and bad lines per arrival hour, from a streaming aggregation of the intake."""
+    monitor = HourlyMonitor(spark, new_work_dir(spark, "hourly-lines"))
+    monitor.run(read_line_stream(spark, folder, "student_lines.parquet"))
+    return monitor.counts()

@@ -73,6 +73,18 @@ class KeyedTable:
             return 0
         return int(row[0]) if row and row[0] is not None else 0
 
+    def committed_versions(self) -> list[int]:
+        """All committed version numbers, ascending (read from the commit log)."""
+        try:
+            log = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.path}/_commits")
+            return sorted({int(r[0]) for r in log.select("version").distinct().collect()})
+        except AnalysisException:
+            return []
+
+    def latest_version_up_to(self, limit: int) -> int:
+        """The newest committed version not above ``limit`` (0 when none)."""
+        return max([v for v in self.committed_versions() if v <= limit], default=0)
+
     def exists(self) -> bool:
         if self.external:
             return True

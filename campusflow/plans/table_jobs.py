@@ -25,6 +25,7 @@ from campusflow.operators import cohorts as C
 from campusflow.operators.latest import latest_per_key
 from campusflow.plans import analytics as AN
 from campusflow.plans import ingest as IN
+from campusflow.plans import replay as RP
 from campusflow.session import configure, new_work_dir
 from campusflow.sources import intake as I
 from campusflow.sources.keyed_table import KeyedTable
@@ -394,3 +395,16 @@ def lines_per_arrival_hour(spark: SparkSession, folder: str) -> DataFrame:
     monitor = HourlyMonitor(spark, new_work_dir(spark, "hourly-lines"))
     monitor.run(read_line_stream(spark, folder, "student_lines.parquet"))
     return monitor.counts()
+
+
+# --- day-by-day replay ---------------------------------------------------------------
+
+def replay_daily_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Final result tables after replaying the intake day by day over the stored table."""
+    work = new_work_dir(spark, "replay")
+    lines = RP.with_day(_lines(spark, folder))
+    staged = IN.stage_lines(spark, lines.drop("day"), f"{work}/staged_lines")
+    typed = RP.with_day(staged.where(F.col("bad_reason").isNull()))
+    return RP.replay_outcome(_store(spark, folder), typed.where(F.col("day").isNotNull()),
+                             lines.where(F.col("day").isNotNull()).select("day"),
+                             _prior(spark, folder), _year_prior(spark, folder))

@@ -27,19 +27,18 @@ def score_pairs_checked(v: Column) -> Column:
     return F.when(F.forall(items, is_object), pairs)
 
 
-def pairs_to_map(pairs: Column) -> Column:
-    """Map subject -> score where the last pair of a repeated subject wins.
-
-    Pairs are tagged with their negated position and sorted, so within each subject
-    the last occurrence comes first; the first pair of every subject run is kept.
-    The map's entries come out sorted by subject.  O(n log n) per record.
-    """
+def sorted_last_first(pairs: Column) -> Column:
+    """Pairs tagged with their negated position and sorted: per subject, the last comes first."""
     tagged = F.transform(pairs, lambda p, i: F.struct(
         p.getField("subject").alias("subject"),
         (-i).alias("neg_pos"),
         p.getField("score").alias("score"),
     ))
-    ordered = F.array_sort(tagged)
+    return F.array_sort(tagged)
+
+
+def first_per_subject_map(ordered: Column) -> Column:
+    """Map from :func:`sorted_last_first` output, keeping the first pair of each subject run."""
     previous = F.concat(F.array(F.lit(None).cast("struct<subject:string,neg_pos:int,score:int>")),
                         ordered)
     flagged = F.zip_with(ordered, previous, lambda cur, prev: F.struct(
@@ -55,6 +54,16 @@ def pairs_to_map(pairs: Column) -> Column:
     )
 
 
+def pairs_to_map(pairs: Column) -> Column:
+    """Map subject -> score where the last pair of a repeated subject wins.
+
+    Pairs are tagged with their negated position and sorted, so within each subject
+    the last occurrence comes first; the first pair of every subject run is kept.
+    The map's entries come out sorted by subject.  O(n log n) per record.
+    """
+    return first_per_subject_map(sorted_last_first(pairs))
+
+
 def scores_or_empty(v: Column) -> Column:
     """The stored scores map of a JSON ``scores`` value; empty when it is not valid."""
     return F.coalesce(pairs_to_map(score_pairs_checked(v)), F.create_map().cast("map<string,int>"))

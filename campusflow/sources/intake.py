@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from campusflow import schema as S
 from campusflow.functions import json_values as J
-from campusflow.functions.scores import scores_or_empty
+from campusflow.functions.scores import (
+    first_per_subject_map, score_pairs_checked, scores_or_empty, sorted_last_first)
 from campusflow.session import configure
 
 _JSON_WS = " \t\r\n"
@@ -26,16 +27,29 @@ _SCALAR_ROOT = r"^(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|nul
 _STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give every core work when a scan yields fewer splits than cores.
+
+    A small table stored as one large row group is read by a single task, which
+    would then parse every line alone.  Large inputs have plenty of splits and
+    pass through untouched, so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read an intake-lines table with its fixed schema (no inference)."""
     configure(spark)
-    return spark.read.schema(S.LINES_SCHEMA).parquet(path)
+    return spread(spark.read.schema(S.LINES_SCHEMA).parquet(path))
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
     """Read an export-files table (one row per file, whole body as text)."""
     configure(spark)
-    return spark.read.schema(S.BATCHES_SCHEMA).parquet(path)
+    return spread(spark.read.schema(S.BATCHES_SCHEMA).parquet(path))
 
 
 def read_landing_files(spark: SparkSession, path: str) -> DataFrame:
@@ -84,8 +98,8 @@ def single_structure(t: Column) -> Column:
     one value from the front accepts.
     """
     brackets = F.regexp_replace(F.regexp_replace(t, _STRING_LITERAL, ""), r"[^\[\]{}]", "")
-    end = F.aggregate(F.split(brackets, ""), F.struct(F.lit(0).alias("d"), F.lit(0).alias("z")), _depth_step)
-    return (end.getField("d") == 0) & (end.getField("z") == 1)
+    return F.aggregate(F.split(brackets, ""), F.struct(F.lit(0).alias("d"), F.lit(0).alias("z")), _depth_step,
+                       lambda end: (end.getField("d") == 0) & (end.getField("z") == 1))
 
 
 def root_closes(text: Column) -> Column:
@@ -117,14 +131,27 @@ def parse_lines(lines: DataFrame) -> DataFrame:
          .when(F.col("record").isNull(), F.lit("malformed")))
 
 
+def keep_where(df: DataFrame, condition: Column, column: str) -> DataFrame:
+    """Rows where ``condition`` holds, computed without re-evaluating ``column``.
+
+    A plain filter on a condition derived from an expensive column (the parsed
+    record) is pushed below the projection that computes it, so the parse would
+    run twice, and before any repartition.  Exploding a one-element array keeps the
+    filter above: the parse runs once, where it was placed.
+    """
+    others = [c for c in df.columns if c != column]
+    return df.select(*others, F.explode(F.when(condition, F.array(F.col(column)))).alias(column))
+
+
 def quarantined(parsed_lines: DataFrame) -> DataFrame:
     """Lines that are not a record source, with the reason."""
-    return (parsed_lines.where(F.col("bad_reason").isNotNull())
-            .select("line_id", "src_path", "line_no", F.col("bad_reason").alias("reason")))
+    bad = keep_where(parsed_lines.select("line_id", "src_path", "line_no", "bad_reason"),
+                     F.col("bad_reason").isNotNull(), "bad_reason")
+    return bad.select("line_id", "src_path", "line_no", F.col("bad_reason").alias("reason"))
 
 
 def valid_records(parsed_lines: DataFrame) -> DataFrame:
-    return parsed_lines.where(F.col("bad_reason").isNull())
+    return keep_where(parsed_lines, F.col("bad_reason").isNull(), "record")
 
 
 def typed_value(kind: str, v: Column) -> Column:
@@ -157,9 +184,24 @@ def typed_columns() -> list[Column]:
 
 
 def type_records(df: DataFrame, keep: list[str], record_col: str = "record") -> DataFrame:
-    """Typed 16-column records, keeping the ``keep`` columns in front."""
+    """Typed 16-column records, keeping the ``keep`` columns in front.
+
+    Built in stages so each intermediate value (field variants, checked score
+    pairs, their sorted form) is computed once per row: a later projection that
+    refers to an expensive column twice is not merged into the one producing it.
+    """
     fields = df.select(*keep, *field_columns(record_col))
-    return fields.select(*keep, *typed_columns())
+    staged = fields.select(*keep, *[c for c in fields.columns if c not in keep and c != "_v_scores"],
+                           score_pairs_checked(F.col("_v_scores")).alias("_pairs"))
+    ordered = staged.withColumn("_pairs", sorted_last_first(F.col("_pairs")))
+    scores = F.coalesce(first_per_subject_map(F.col("_pairs")), F.create_map().cast("map<string,int>"))
+    out = []
+    for c in S.RECORD_COLUMNS:
+        if c == "scores":
+            out.append(scores.alias(c))
+        else:
+            out.append(typed_value(S.FIELD_BY_COLUMN[c].kind, F.col(f"_v_{c}")).alias(c))
+    return ordered.select(*keep, *out)
 
 
 def typed_lines(parsed_lines: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:

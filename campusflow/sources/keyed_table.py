@@ -3,15 +3,16 @@
 A keyed table behaves like a table with a primary key: writing a row replaces the
 row with the same key and leaves rows under other keys alone.  Files cannot be
 updated in place, and Spark cannot overwrite a table it is reading in the same
-job, so every write produces a new immutable *version* directory and then
-records it in a small commit log:
+job, so every write produces a new immutable *version* directory:
 
     <path>/version-00000001/   parquet files of a complete snapshot
-    <path>/_commits/           one JSON row per committed version
+    <path>/version-00000002/   ...
 
-A version counts only once its commit row exists, so a job that dies mid-write
-leaves the previous version current; re-running it rewrites the same version
-number.  This assumes one writer per table at a time.
+A version counts only once its write job has committed (the committer's
+``_SUCCESS`` marker), so a job that dies mid-write leaves the previous version
+current; re-running it rewrites the same version number.  This assumes one
+writer per table at a time.  Older versions stay readable for audits and
+time travel.
 
 For a keyed store with native upserts (for example a wide-column database through
 its Spark connector), pass ``fmt`` and ``options``: reads become
@@ -23,12 +24,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_COMMIT_SCHEMA = T.StructType([T.StructField("version", T.LongType())])
+_VERSION_PREFIX = "version-"
+
+
+def _filesystem(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path`` (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
 class KeyedTable:
@@ -50,7 +57,7 @@ class KeyedTable:
     # --- versions -----------------------------------------------------------------
 
     def _version_path(self, version: int) -> str:
-        return f"{self.path}/version-{version:08d}"
+        return f"{self.path}/{_VERSION_PREFIX}{version:08d}"
 
     def current_version(self) -> int:
         """Number of the last committed version; 0 when the table has none.
@@ -66,20 +73,21 @@ class KeyedTable:
         self._version = None
 
     def _logged_version(self) -> int:
-        try:
-            log = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.path}/_commits")
-            row = log.agg(F.max("version")).first()
-        except AnalysisException:
-            return 0
-        return int(row[0]) if row and row[0] is not None else 0
+        return max(self.committed_versions(), default=0)
 
     def committed_versions(self) -> list[int]:
-        """All committed version numbers, ascending (read from the commit log)."""
-        try:
-            log = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.path}/_commits")
-            return sorted({int(r[0]) for r in log.select("version").distinct().collect()})
-        except AnalysisException:
+        """All committed version numbers, ascending (one directory listing, no Spark job)."""
+        fs, root = _filesystem(self.spark, self.path)
+        if not fs.exists(root):
             return []
+        versions = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(_VERSION_PREFIX):
+                marker = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+                if fs.exists(marker):
+                    versions.append(int(name[len(_VERSION_PREFIX):]))
+        return sorted(versions)
 
     def latest_version_up_to(self, limit: int) -> int:
         """The newest committed version not above ``limit`` (0 when none)."""
@@ -113,8 +121,6 @@ class KeyedTable:
         if self.schema is not None:
             df = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
         df.write.mode("overwrite").parquet(self._version_path(version))
-        commit = self.spark.createDataFrame([(version,)], _COMMIT_SCHEMA)
-        commit.coalesce(1).write.mode("append").json(f"{self.path}/_commits")
         self._version = max(version, self._version or 0)
         return version
 

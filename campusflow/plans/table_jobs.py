@@ -22,7 +22,9 @@ from campusflow.functions.text import record_report
 from campusflow.operators import audits as A
 from campusflow.operators import changes as CH
 from campusflow.operators import cohorts as C
+from campusflow.operators.dominance import dominating_min
 from campusflow.operators.latest import latest_per_key
+from campusflow.operators.risk_model import fail_risk
 from campusflow.plans import analytics as AN
 from campusflow.plans import ingest as IN
 from campusflow.plans import replay as RP
@@ -141,6 +143,13 @@ def approx_gpa_quantiles_per_year(spark: SparkSession, folder: str) -> DataFrame
                            F.col("q")[0].alias("gpa_p50"), F.col("q")[1].alias("gpa_p90"))
 
 
+def fail_risk_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Per student: failed label, learned fail probability and the 0.5-threshold flag."""
+    students = _students(spark, folder, tuple(c for c in S.RECORD_COLUMNS
+                                              if c not in ("id", "name", "year_of_study", "gpa")))
+    return fail_risk(students)
+
+
 # --- earlier results ------------------------------------------------------------------
 
 def stale_cohort_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -309,6 +318,21 @@ def duplicate_id_versions(spark: SparkSession, folder: str) -> DataFrame:
     return A.duplicate_id_versions(typed)
 
 
+def latest_version_late_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines that arrived after a newer version of the same student had already arrived.
+
+    A line is late when another line of the same typed id has a larger
+    (src_path, line_no) but an earlier arrival; the newest such line is reported
+    by its smallest line_id.
+    """
+    valid = I.valid_records(_parsed_lines(spark, folder))
+    typed = valid.select("line_id", "src_path", "line_no", "received_at",
+                         J.int_or_default(J.field(F.col("record"), "id")).alias("id"))
+    newer = dominating_min(typed, ["id"], ["src_path", "line_no"], "received_at", "line_id", "line_id")
+    ids = typed.select("line_id", "id")
+    return newer.join(ids, "line_id").select("line_id", "id", F.col("dominating_min").alias("newer_line_id"))
+
+
 def exact_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return A.exact_repeated_lines(_lines(spark, folder).select("line_id", "line"))
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,9 +72,12 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, table: KeyedTable, work_
 
 def stage_files(spark: SparkSession, batches: DataFrame, staging_path: str) -> tuple[DataFrame, DataFrame]:
     """Type every element of every array file; returns (typed elements, file statuses)."""
-    parsed = I.parse_batches(batches)
-    parsed.select("batch_path", "status").write.mode("overwrite").parquet(staging_path + "/files")
-    I.typed_elements(parsed).write.mode("overwrite").parquet(staging_path + "/elements")
+    parsed = I.parse_batches(batches).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        parsed.select("batch_path", "status").write.mode("overwrite").parquet(staging_path + "/files")
+        I.typed_elements(parsed).write.mode("overwrite").parquet(staging_path + "/elements")
+    finally:
+        parsed.unpersist()
     return (spark.read.parquet(staging_path + "/elements"),
             spark.read.parquet(staging_path + "/files"))
 

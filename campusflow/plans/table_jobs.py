@@ -39,6 +39,17 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def _staged(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once under the work folder and read it back.
+
+    Used where a plan branches: every branch then reads the written rows instead
+    of re-parsing the intake, and the lineage is cut.
+    """
+    path = new_work_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return I.read_lines(spark, table_path(folder, "student_lines"))
 
@@ -315,7 +326,7 @@ def duplicate_id_versions(spark: SparkSession, folder: str) -> DataFrame:
     valid = I.valid_records(_parsed_lines(spark, folder))
     typed = valid.select("line_id", "src_path", "line_no", "line",
                          J.int_or_default(J.field(F.col("record"), "id")).alias("id"))
-    return A.duplicate_id_versions(typed)
+    return A.duplicate_id_versions(_staged(spark, typed, "typed-ids"))
 
 
 def latest_version_late_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -326,8 +337,9 @@ def latest_version_late_lines(spark: SparkSession, folder: str) -> DataFrame:
     by its smallest line_id.
     """
     valid = I.valid_records(_parsed_lines(spark, folder))
-    typed = valid.select("line_id", "src_path", "line_no", "received_at",
-                         J.int_or_default(J.field(F.col("record"), "id")).alias("id"))
+    typed = _staged(spark, valid.select("line_id", "src_path", "line_no", "received_at",
+                                        J.int_or_default(J.field(F.col("record"), "id")).alias("id")),
+                    "typed-arrivals")
     newer = dominating_min(typed, ["id"], ["src_path", "line_no"], "received_at", "line_id", "line_id")
     ids = typed.select("line_id", "id")
     return newer.join(ids, "line_id").select("line_id", "id", F.col("dominating_min").alias("newer_line_id"))
@@ -384,11 +396,12 @@ def ingest_json_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_file_stats(spark: SparkSession, folder: str) -> DataFrame:
     parsed = _parsed_batches(spark, folder)
-    elements = I.array_elements(parsed).select(
+    elements = I.array_elements(parsed, keep=("batch_path", "status")).select(
         "batch_path",
         J.int_or_default(J.field(F.col("element"), "id")).alias("id"),
         J.is_object(F.col("element")).alias("is_object"))
-    return A.file_stats(parsed.select("batch_path", "status"), elements)
+    files = _parsed_batches(spark, folder).select("batch_path", "status")
+    return A.file_stats(_staged(spark, files, "file-status"), elements)
 
 
 # --- streaming -------------------------------------------------------------------------

@@ -225,13 +225,13 @@ def parse_batches(batches: DataFrame) -> DataFrame:
 
 
 def rejected_files(parsed_batches: DataFrame) -> DataFrame:
-    return (parsed_batches.where(F.col("status") != "ok")
-            .select("batch_path", F.col("status").alias("reason")))
+    bad = keep_where(parsed_batches.select("batch_path", "status"), F.col("status") != "ok", "status")
+    return bad.select("batch_path", F.col("status").alias("reason"))
 
 
 def array_elements(parsed_batches: DataFrame, keep: tuple[str, ...] = ("batch_path",)) -> DataFrame:
     """One row per element of every array file: ``keep`` columns, ``position``, ``element``."""
-    ok = parsed_batches.where(F.col("status") == "ok")
+    ok = keep_where(parsed_batches.select(*keep, "status", "doc"), F.col("status") == "ok", "doc")
     items = F.try_variant_get(F.col("doc"), "$", "array<variant>")
     return ok.select(*keep, F.posexplode(items).alias("position", "element")).withColumn(
         "position", F.col("position").cast("long"))

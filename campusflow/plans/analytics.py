@@ -36,17 +36,18 @@ def result_tables(spark: SparkSession, root: str, fmt: str = "parquet",
     }
 
 
-def compute_results(store: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+def compute_results(store: DataFrame) -> tuple[dict[str, DataFrame], list[DataFrame]]:
     """The six result relations from a stored-student frame.
 
-    Returns ``(results, kept)`` where ``kept`` is the persisted scan the results
-    share; call ``kept.unpersist()`` once they are written.
+    Returns ``(results, kept)``: ``kept`` are the persisted frames the results
+    share (the four-column scan and the one-row-per-id reduction, so the table is
+    read and shuffled once for all six); unpersist them once the results are written.
     """
     scanned = scan_store(store.select(*ANALYTICS_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
-    students = one_row_per_id(scanned)
+    students = one_row_per_id(scanned).persist(StorageLevel.MEMORY_AND_DISK)
     results = {c: C.cohort_table_rows(students, c) for c in S.COHORTS}
     results[S.YEAR_COUNTS_TABLE] = C.students_per_year(scanned)
-    return results, scanned
+    return results, [students, scanned]
 
 
 def print_summary(year_counts: DataFrame) -> list[str]:
@@ -73,7 +74,8 @@ def run_analytics(store: DataFrame, tables: dict[str, KeyedTable], mode: str = "
         if summary:
             print_summary(tables[S.YEAR_COUNTS_TABLE].read())
     finally:
-        kept.unpersist()
+        for frame in kept:
+            frame.unpersist()
 
 
 def long_form(name: str, rows: DataFrame) -> DataFrame:

@@ -153,6 +153,8 @@ class KeyedTable:
         if self.external:
             return self.commit(new_rows)
         if version is None:
+            if self.current_version() == 0:
+                return self.commit(new_rows)
             return self.commit(self.merged(new_rows))
         return self.commit(self.merged(new_rows, self.read_version(version - 1)), version)
 

@@ -253,3 +253,25 @@ def test_text_reports(spark, edge_folder):
     assert rows[15].split("\n")[14] == "Languages: [B, a, b]"
     assert rows[13].split("\n")[10] == "Student Expenses: [a -> 3, b -> 1]"
 
+
+
+def test_line_ingest_is_idempotent_and_keeps_other_ids(spark, edge_folder):
+    work = new_work_dir(spark, "edge-idempotent")
+    table = IN.base_table(spark, f"{work}/{S.BASE_TABLE}")
+    other = spark.createDataFrame(
+        [(999, 1, 20, 90, 0, "x", 1, 2.0, {}, [], 1, [], "kept", {}, 0, {})], S.RECORD_SCHEMA)
+    table.commit(other)
+    lines = spark.read.parquet(f"{edge_folder}/student_lines.parquet")
+    first = IN.ingest_lines(spark, lines, table, work).collect()
+    second = IN.ingest_lines(spark, lines, table, work).collect()
+    assert as_bag(first) == as_bag(second)
+    assert 999 in {r.id for r in second}
+    assert table.current_version() == 3
+
+
+def test_two_column_key_keeps_each_year(spark, edge_folder):
+    work = new_work_dir(spark, "edge-two-key")
+    table = IN.base_table(spark, f"{work}/{S.BASE_TABLE}", key=("id", "year_of_study"))
+    rows = IN.ingest_lines(spark, spark.read.parquet(f"{edge_folder}/student_lines.parquet"), table, work)
+    years_of_11 = sorted(r.year_of_study for r in rows.where(F.col("id") == 11).collect())
+    assert years_of_11 == [2, 3]

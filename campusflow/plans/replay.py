@@ -154,6 +154,8 @@ def _replayed_year_counts(stored_rows: DataFrame, daily: DataFrame, first_day: s
     """Per-year count of the last replayed day each year had students (long form)."""
     # Per-day changes: each new version adds one row in its year and removes the
     # rows of the version it replaces (the stored rows for an id's first day).
+    # ``daily`` has at most one row per id and day, so this window's partitions
+    # are bounded by the number of days, even for a placeholder id.
     by_id = Window.partitionBy("id").orderBy("day")
     chained = daily.select("id", "day", "year_of_study").withColumn(
         "prev_year", F.lag("year_of_study").over(by_id)).withColumn(

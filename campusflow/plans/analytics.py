@@ -26,11 +26,16 @@ ANALYTICS_COLUMNS = ("id", "name", "year_of_study", "gpa")
 
 
 def result_tables(spark: SparkSession, root: str, fmt: str = "parquet",
-                  options_for: dict[str, dict[str, str]] | None = None) -> dict[str, KeyedTable]:
-    """The six keyed result tables under ``root`` (one folder each)."""
+                  options_for: dict[str, dict[str, str]] | None = None,
+                  namespace: str = S.DEFAULT_NAMESPACE) -> dict[str, KeyedTable]:
+    """The six keyed result tables of ``namespace`` under ``root`` (one folder each).
+
+    A table that does not exist yet is created by its first write.  For an
+    external store, ``options_for`` gives each table's connector options.
+    """
     options_for = options_for or {}
     return {
-        name: KeyedTable(spark, f"{root}/{name}", S.RESULT_KEYS[name], S.RESULT_SCHEMAS[name],
+        name: KeyedTable(spark, f"{root}/{namespace}/{name}", S.RESULT_KEYS[name], S.RESULT_SCHEMAS[name],
                          fmt=fmt, options=options_for.get(name))
         for name in S.RESULT_TABLES
     }

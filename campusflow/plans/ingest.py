@@ -10,6 +10,7 @@ kept.  Re-running with the same input leaves the table unchanged.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -29,7 +30,9 @@ def stage_lines(spark: SparkSession, lines: DataFrame, staging_path: str) -> Dat
     """Parse and type every line once; write the result and return it read back.
 
     The staged table carries the order key, the quarantine reason (NULL for good
-    lines) and the 16 typed columns (NULL for bad lines).  Writing it cuts the
+    lines) and the 16 typed columns (NULL for bad lines).  It is partitioned by
+    ``quarantined``, so ``<staging_path>/quarantined=true`` is the quarantine table
+    and readers of good records skip it by partition pruning.  Writing it cuts the
     lineage, so the later steps neither re-parse nor depend on the raw scan.
     """
     parsed = I.parse_lines(lines)
@@ -37,18 +40,20 @@ def stage_lines(spark: SparkSession, lines: DataFrame, staging_path: str) -> Dat
                            *I.field_columns())
     typed = fields.select("line_id", "src_path", "line_no", "received_at", "bad_reason",
                           *[F.when(F.col("bad_reason").isNull(), c).alias(n)
-                            for c, n in zip(I.typed_columns(), S.RECORD_COLUMNS)])
-    typed.write.mode("overwrite").parquet(staging_path)
-    return spark.read.parquet(staging_path)
+                            for c, n in zip(I.typed_columns(), S.RECORD_COLUMNS)],
+                          F.col("bad_reason").isNotNull().alias("quarantined"))
+    typed.write.mode("overwrite").partitionBy("quarantined").parquet(staging_path)
+    # The schema is given so an empty intake (no partition folders) still reads back.
+    return spark.read.schema(typed.schema).parquet(staging_path)
 
 
 def latest_from_lines(staged: DataFrame, key: Sequence[str] = ("id",), keep_order: bool = False) -> DataFrame:
-    good = staged.where(F.col("bad_reason").isNull()).select(*LINE_ORDER, *S.RECORD_COLUMNS)
+    good = staged.where(~F.col("quarantined")).select(*LINE_ORDER, *S.RECORD_COLUMNS)
     return latest_per_key(good, key, LINE_ORDER, keep_order=keep_order)
 
 
 def quarantine_rows(staged: DataFrame) -> DataFrame:
-    return (staged.where(F.col("bad_reason").isNotNull())
+    return (staged.where(F.col("quarantined"))
             .select("line_id", "src_path", "line_no", F.col("bad_reason").alias("reason")))
 
 
@@ -57,11 +62,10 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, table: KeyedTable, work_
     """Load intake lines into ``table`` (upsert by ``table.key``); returns the table.
 
     ``base`` optionally supplies the stored rows to merge into (default: the
-    table's current version).  Quarantined lines are written to
-    ``<work_dir>/quarantine``.
+    table's current version).  Quarantined lines stay in
+    ``<work_dir>/staged_lines/quarantined=true`` (see :func:`quarantine_rows`).
     """
     staged = stage_lines(spark, lines, f"{work_dir}/staged_lines")
-    quarantine_rows(staged).write.mode("overwrite").parquet(f"{work_dir}/quarantine")
     latest = latest_from_lines(staged, table.key)
     if base is None:
         table.upsert(latest)
@@ -94,3 +98,11 @@ def ingest_files(spark: SparkSession, batches: DataFrame, table: KeyedTable, wor
 
 def base_table(spark: SparkSession, path: str, key: Sequence[str] = ("id",)) -> KeyedTable:
     return KeyedTable(spark, path, key, S.RECORD_SCHEMA)
+
+
+def ingest_lines_from_path(spark: SparkSession, input_path: str, table_path: str,
+                           key: Sequence[str] = ("id",), work_dir: str | None = None) -> DataFrame:
+    """Ingest an intake-lines table at ``input_path`` into the keyed table at ``table_path``."""
+    table = base_table(spark, table_path, key)
+    work = work_dir or f"{table_path}/_work/{uuid.uuid4().hex[:12]}"
+    return ingest_lines(spark, I.read_lines(spark, input_path), table, work)

@@ -441,7 +441,7 @@ def replay_daily_batches(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "replay")
     lines = RP.with_day(_lines(spark, folder))
     staged = IN.stage_lines(spark, lines.drop("day"), f"{work}/staged_lines")
-    typed = RP.with_day(staged.where(F.col("bad_reason").isNull()))
+    typed = RP.with_day(staged.where(~F.col("quarantined")))
     return RP.replay_outcome(_store(spark, folder), typed.where(F.col("day").isNotNull()),
                              lines.where(F.col("day").isNotNull()).select("day"),
                              _prior(spark, folder), _year_prior(spark, folder))

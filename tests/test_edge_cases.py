@@ -275,3 +275,13 @@ def test_two_column_key_keeps_each_year(spark, edge_folder):
     rows = IN.ingest_lines(spark, spark.read.parquet(f"{edge_folder}/student_lines.parquet"), table, work)
     years_of_11 = sorted(r.year_of_study for r in rows.where(F.col("id") == 11).collect())
     assert years_of_11 == [2, 3]
+
+
+def test_empty_intake_ingests_nothing(spark, edge_folder):
+    work = new_work_dir(spark, "edge-empty")
+    table = IN.base_table(spark, f"{work}/{S.BASE_TABLE}")
+    lines = spark.read.parquet(f"{edge_folder}/student_lines.parquet").where(F.lit(False))
+    assert IN.ingest_lines(spark, lines, table, work).count() == 0
+    empty_files = spark.read.parquet(f"{edge_folder}/student_batches.parquet").where(F.col("body") == "[]")
+    files_table = IN.base_table(spark, f"{work}/from_files")
+    assert IN.ingest_files(spark, empty_files, files_table, work).count() == 0

@@ -36,6 +36,7 @@ from campusflow.streaming.ingest_stream import HourlyMonitor, StreamingIngest, r
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of table ``name`` inside ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
@@ -121,14 +122,17 @@ def summary_report_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cohort_flags_per_student(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per current student with an independent flag for each of the five cohorts."""
     return C.cohort_flags(_students(spark, folder))
 
 
 def cohort_counts_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Students per (academic year, cohort); a student counts in every cohort it belongs to."""
     return C.cohort_counts_per_year(_students(spark, folder))
 
 
 def student_store_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored row as the analytics read it: null ints 0, null GPA 0.0, null collections empty."""
     return scan_store(_store(spark, folder))
 
 
@@ -142,6 +146,7 @@ def stored_score_entries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def store_null_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stored column: how many rows are null and how many hold the ingest default."""
     return A.store_null_audit(_store(spark, folder))
 
 
@@ -164,11 +169,13 @@ def fail_risk_classifier(spark: SparkSession, folder: str) -> DataFrame:
 # --- earlier results ------------------------------------------------------------------
 
 def stale_cohort_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Earlier cohort rows the current data no longer supports (student gone, or no longer qualifying)."""
     return CH.stale_cohort_rows(_prior(spark, folder), _students(spark, folder),
                                 _store(spark, folder, ("id",)))
 
 
 def cohort_changes_since_prior(spark: SparkSession, folder: str) -> DataFrame:
+    """Students who entered or left each cohort since the earlier run."""
     return CH.cohort_changes(_prior(spark, folder), _students(spark, folder))
 
 
@@ -207,16 +214,19 @@ def analytics_rerun_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cohort_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Contradictions (e.g. passed and failed) left in the result tables by an upsert rerun."""
     return AN.consistency_checks(analytics_rerun_upsert(spark, folder))
 
 
 # --- intake: lines ---------------------------------------------------------------------
 
 def typed_records_from_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every valid-JSON intake line typed into the 16-column record with per-field defaults."""
     return _typed_lines(spark, folder)
 
 
 def quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Intake lines that are blank or not valid JSON, with the reason, so the rest can be ingested."""
     return I.quarantined(_parsed_lines(spark, folder))
 
 
@@ -229,21 +239,25 @@ def _typed_field(spark: SparkSession, folder: str, column: str) -> DataFrame:
 
 
 def score_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per (line, subject) of each record's scores (all-or-nothing array, last subject wins)."""
     typed = _typed_field(spark, folder, "scores")
     return typed.select("line_id", F.explode("scores").alias("subject", "score"))
 
 
 def grade_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per (line, subject) of each record's grades (an object of strings only, else none)."""
     typed = _typed_field(spark, folder, "grades")
     return typed.select("line_id", F.explode("grades").alias("subject", "grade"))
 
 
 def expense_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per (line, item) of each record's expenses (an object of 32-bit integers only, else none)."""
     typed = _typed_field(spark, folder, "student_expenses")
     return typed.select("line_id", F.explode("student_expenses").alias("item", "amount"))
 
 
 def string_set_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct languages and health conditions per line (arrays of strings only, else none)."""
     valid = I.valid_records(_parsed_lines(spark, folder))
     sets = F.array(*[
         F.struct(F.lit(c).alias("field"),
@@ -254,10 +268,12 @@ def string_set_entries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def student_report_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The labelled 16-line text block of every typed intake record, for checking by eye."""
     return _typed_lines(spark, folder).select("line_id", record_report().alias("report"))
 
 
 def latest_record_per_id_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest typed record per (id, year_of_study), the base table's alternative key."""
     typed = _typed_lines(spark, folder, keep=IN.LINE_ORDER)
     return latest_per_key(typed, ("id", "year_of_study"), IN.LINE_ORDER).select(*S.RECORD_COLUMNS)
 
@@ -288,6 +304,7 @@ def ingest_then_analytics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def store_change_capture(spark: SparkSession, folder: str) -> DataFrame:
+    """For each id after merging the intake into the stored table: inserted, updated or unchanged."""
     work = new_work_dir(spark, "change-capture")
     staged = IN.stage_lines(spark, _lines(spark, folder), f"{work}/staged_lines")
     new_records = IN.latest_from_lines(staged)
@@ -311,18 +328,22 @@ def student_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def field_default_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per expected JSON key: how many records had it missing, null, mistyped or valid."""
     return A.field_default_audit(I.valid_records(_parsed_lines(spark, folder)))
 
 
 def key_case_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """Records where an expected key is absent but present in another letter case (e.g. gpa for GPA)."""
     return A.key_case_mismatches(I.valid_records(_parsed_lines(spark, folder)))
 
 
 def id_default_collapse(spark: SparkSession, folder: str) -> DataFrame:
+    """Why intake records lost their id and collapsed onto the shared default -1, with counts."""
     return A.id_default_collapse(I.valid_records(_parsed_lines(spark, folder)))
 
 
 def duplicate_id_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per id seen more than once: records, distinct raw texts and the line ingest keeps."""
     valid = I.valid_records(_parsed_lines(spark, folder))
     typed = valid.select("line_id", "src_path", "line_no", "line",
                          J.int_or_default(J.field(F.col("record"), "id")).alias("id"))
@@ -346,14 +367,17 @@ def latest_version_late_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def exact_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Intake line texts delivered more than once, byte for byte."""
     return A.exact_repeated_lines(_lines(spark, folder).select("line_id", "line"))
 
 
 def top_ids_by_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 ids with the most intake records (placeholders and skew show up here)."""
     return A.top_ids_by_versions(_typed_field(spark, folder, "id"))
 
 
 def approx_distinct_students_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Records and approximate distinct students per year of study in the intake."""
     valid = I.valid_records(_parsed_lines(spark, folder))
     rec = F.col("record")
     typed = valid.select(J.int_or_default(J.field(rec, "id")).alias("id"),
@@ -364,6 +388,7 @@ def approx_distinct_students_per_year(spark: SparkSession, folder: str) -> DataF
 
 
 def approx_distinct_ids_in_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate number of distinct typed ids in the whole intake."""
     return _typed_field(spark, folder, "id").agg(
         F.approx_count_distinct("id", 0.01).cast("double").alias("distinct_ids"))
 
@@ -375,19 +400,23 @@ def _parsed_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def json_array_elements(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per element of every JSON-array export file, with its position and JSON kind."""
     elements = I.array_elements(_parsed_batches(spark, folder))
     return elements.select("batch_path", "position", J.kind_of(F.col("element")).alias("element_type"))
 
 
 def rejected_batch_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Export files that cannot be ingested at all (empty, malformed, not an array)."""
     return I.rejected_files(_parsed_batches(spark, folder))
 
 
 def typed_records_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every element of every JSON-array export file typed into the 16-column record."""
     return I.typed_elements(_parsed_batches(spark, folder))
 
 
 def ingest_json_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Export files loaded into an empty keyed base table (latest element per id); returns the table."""
     work = new_work_dir(spark, "ingest-files")
     table = IN.base_table(spark, f"{work}/{S.BASE_TABLE}")
     batches = I.read_batches(spark, table_path(folder, "student_batches"))
@@ -395,6 +424,7 @@ def ingest_json_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_file_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per export file: status, element count, object count and distinct typed ids."""
     parsed = _parsed_batches(spark, folder)
     elements = I.array_elements(parsed, keep=("batch_path", "status")).select(
         "batch_path",

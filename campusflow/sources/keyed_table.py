@@ -103,7 +103,11 @@ class KeyedTable:
             if self.schema is None:
                 raise ValueError(f"table {self.path} has no committed version")
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.parquet(self._version_path(version))
+        reader = self.spark.read
+        if self.schema is not None:
+            # Declared tables are read with their schema: no footer sampling per read.
+            reader = reader.schema(self.schema)
+        return reader.parquet(self._version_path(version))
 
     def read(self) -> DataFrame:
         """The current contents (an empty frame of the declared schema if none)."""

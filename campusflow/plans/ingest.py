@@ -26,6 +26,11 @@ LINE_ORDER = ("src_path", "line_no")
 FILE_ORDER = ("batch_path", "position")
 
 
+def _fresh(path: str) -> str:
+    """A new folder name next to ``path``: staged output never replaces earlier files."""
+    return f"{path}-{uuid.uuid4().hex[:8]}"
+
+
 def stage_lines(spark: SparkSession, lines: DataFrame, staging_path: str) -> DataFrame:
     """Parse and type every line once; write the result and return it read back.
 
@@ -42,9 +47,10 @@ def stage_lines(spark: SparkSession, lines: DataFrame, staging_path: str) -> Dat
                           *[F.when(F.col("bad_reason").isNull(), c).alias(n)
                             for c, n in zip(I.typed_columns(), S.RECORD_COLUMNS)],
                           F.col("bad_reason").isNotNull().alias("quarantined"))
-    typed.write.mode("overwrite").partitionBy("quarantined").parquet(staging_path)
+    path = _fresh(staging_path)
+    typed.write.partitionBy("quarantined").parquet(path)
     # The schema is given so an empty intake (no partition folders) still reads back.
-    return spark.read.schema(typed.schema).parquet(staging_path)
+    return spark.read.schema(typed.schema).parquet(path)
 
 
 def latest_from_lines(staged: DataFrame, key: Sequence[str] = ("id",), keep_order: bool = False) -> DataFrame:
@@ -62,8 +68,8 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, table: KeyedTable, work_
     """Load intake lines into ``table`` (upsert by ``table.key``); returns the table.
 
     ``base`` optionally supplies the stored rows to merge into (default: the
-    table's current version).  Quarantined lines stay in
-    ``<work_dir>/staged_lines/quarantined=true`` (see :func:`quarantine_rows`).
+    table's current version).  Quarantined lines stay in the staged table under
+    ``<work_dir>/staged_lines-*/quarantined=true`` (see :func:`quarantine_rows`).
     """
     staged = stage_lines(spark, lines, f"{work_dir}/staged_lines")
     latest = latest_from_lines(staged, table.key)
@@ -76,21 +82,21 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, table: KeyedTable, work_
 
 def stage_files(spark: SparkSession, batches: DataFrame, staging_path: str) -> tuple[DataFrame, DataFrame]:
     """Type every element of every array file; returns (typed elements, file statuses)."""
+    path = _fresh(staging_path)
     parsed = I.parse_batches(batches).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        parsed.select("batch_path", "status").write.mode("overwrite").parquet(staging_path + "/files")
-        I.typed_elements(parsed).write.mode("overwrite").parquet(staging_path + "/elements")
+        parsed.select("batch_path", "status").write.parquet(path + "/files")
+        I.typed_elements(parsed).write.parquet(path + "/elements")
     finally:
         parsed.unpersist()
-    return (spark.read.parquet(staging_path + "/elements"),
-            spark.read.parquet(staging_path + "/files"))
+    return spark.read.parquet(path + "/elements"), spark.read.parquet(path + "/files")
 
 
 def ingest_files(spark: SparkSession, batches: DataFrame, table: KeyedTable, work_dir: str) -> DataFrame:
     """Load JSON-array export files into ``table``; rejected files go to a side table."""
     elements, files = stage_files(spark, batches, f"{work_dir}/staged_files")
     (files.where(F.col("status") != "ok").select("batch_path", F.col("status").alias("reason"))
-     .write.mode("overwrite").parquet(f"{work_dir}/rejected_files"))
+     .write.parquet(_fresh(f"{work_dir}/rejected_files")))
     latest = latest_per_key(elements, table.key, FILE_ORDER)
     table.upsert(latest)
     return table.read()

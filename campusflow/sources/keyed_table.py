@@ -8,11 +8,13 @@ job, so every write produces a new immutable *version* directory:
     <path>/version-00000001/   parquet files of a complete snapshot
     <path>/version-00000002/   ...
 
-A version counts only once its write job has committed (the committer's
-``_SUCCESS`` marker), so a job that dies mid-write leaves the previous version
-current; re-running it rewrites the same version number.  This assumes one
-writer per table at a time.  Older versions stay readable for audits and
-time travel.
+Each write attempt goes to a folder of its own (``version-<n>-<attempt>``) and
+counts only once its write job has committed (the committer's ``_SUCCESS``
+marker).  A job that dies mid-write leaves the previous version current and its
+partial folder is simply ignored; nothing is ever overwritten or deleted.  A
+retried write of the same version produces the same rows, so when two attempts
+committed, either can be read.  This assumes one writer per table at a time.
+Older versions stay readable for audits and time travel.
 
 For a keyed store with native upserts (for example a wide-column database through
 its Spark connector), pass ``fmt`` and ``options``: reads become
@@ -22,6 +24,7 @@ which such stores apply as replace-by-key.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,8 +59,11 @@ class KeyedTable:
 
     # --- versions -----------------------------------------------------------------
 
+    def _new_attempt_path(self, version: int) -> str:
+        return f"{self.path}/{_VERSION_PREFIX}{version:08d}-{uuid.uuid4().hex[:8]}"
+
     def _version_path(self, version: int) -> str:
-        return f"{self.path}/{_VERSION_PREFIX}{version:08d}"
+        return self._committed()[version]
 
     def current_version(self) -> int:
         """Number of the last committed version; 0 when the table has none.
@@ -75,19 +81,24 @@ class KeyedTable:
     def _logged_version(self) -> int:
         return max(self.committed_versions(), default=0)
 
-    def committed_versions(self) -> list[int]:
-        """All committed version numbers, ascending (one directory listing, no Spark job)."""
+    def _committed(self) -> dict[int, str]:
+        """Committed version number -> its folder (one directory listing, no Spark job)."""
         fs, root = _filesystem(self.spark, self.path)
         if not fs.exists(root):
-            return []
-        versions = []
-        for status in fs.listStatus(root):
+            return {}
+        found: dict[int, str] = {}
+        for status in sorted(fs.listStatus(root), key=lambda st: st.getPath().getName()):
             name = status.getPath().getName()
             if status.isDirectory() and name.startswith(_VERSION_PREFIX):
                 marker = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
                 if fs.exists(marker):
-                    versions.append(int(name[len(_VERSION_PREFIX):]))
-        return sorted(versions)
+                    number = int(name[len(_VERSION_PREFIX):].split("-")[0])
+                    found.setdefault(number, status.getPath().toString())
+        return found
+
+    def committed_versions(self) -> list[int]:
+        """All committed version numbers, ascending."""
+        return sorted(self._committed())
 
     def latest_version_up_to(self, limit: int) -> int:
         """The newest committed version not above ``limit`` (0 when none)."""
@@ -124,7 +135,7 @@ class KeyedTable:
             version = self.current_version() + 1
         if self.schema is not None:
             df = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-        df.write.mode("overwrite").parquet(self._version_path(version))
+        df.write.parquet(self._new_attempt_path(version))
         self._version = max(version, self._version or 0)
         return version
 

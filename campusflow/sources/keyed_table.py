@@ -159,8 +159,8 @@ class KeyedTable:
         a broadcast join at run time when the new rows turn out small.
         """
         old = self.read() if base is None else base
-        new_keys = new_rows.select(*self.key).distinct()
-        kept = old.join(new_keys, on=self.key, how="left_anti")
+        # An anti-join never multiplies rows, so the new keys need no de-duplication.
+        kept = old.join(new_rows.select(*self.key), on=self.key, how="left_anti")
         return kept.unionByName(new_rows.select(*old.columns))
 
     def upsert(self, new_rows: DataFrame, version: int | None = None) -> int:

@@ -12,6 +12,7 @@ from .compare import as_bag
 from .conftest import data_dir
 
 SCALES = ["sf0.01", "odd"]
+WITH_LARGEST = SCALES + ["sf0.1"]
 REC_COLS = ("id", "year_of_study", "age", "attendance", "children", "city", "finished_credits", "gpa",
             "grades", "health_conditions", "income", "languages", "name", "scores", "siblings",
             "student_expenses")
@@ -42,7 +43,7 @@ def _row(rec):
     return tuple(rec[c] for c in REC_COLS)
 
 
-@pytest.mark.parametrize("scale", SCALES)
+@pytest.mark.parametrize("scale", WITH_LARGEST)
 def test_typed_records_from_lines(spark, scale):
     want = [(lid,) + _row(R.type_record(v)) for lid, _, _, _, st, v in _model_lines(scale) if st == "ok"]
     got = table_jobs.typed_records_from_lines(spark, data_dir(scale)).collect()
@@ -121,7 +122,7 @@ def test_id_statistics(spark, scale):
     assert abs(approx - len(set(ids))) <= 0.05 * len(set(ids))
 
 
-@pytest.mark.parametrize("scale", SCALES)
+@pytest.mark.parametrize("scale", WITH_LARGEST)
 def test_export_files(spark, scale):
     folder = data_dir(scale)
     statuses, elements, typed = [], [], []

@@ -14,7 +14,7 @@ from campusflow.plans import ingest as IN
 from campusflow.plans import table_jobs
 from campusflow.session import new_work_dir
 
-from . import reference_typing as R
+from . import typing_model as R
 from .compare import as_bag
 
 # An export file exercising the GPA boundaries, wrong types and repeated keys.

@@ -7,7 +7,7 @@ import pytest
 
 from campusflow.plans import table_jobs
 
-from . import reference_typing as R
+from . import typing_model as R
 from .compare import as_bag
 from .conftest import data_dir
 

@@ -7,7 +7,7 @@ from campusflow import schema as S
 from campusflow.plans import table_jobs
 from campusflow.session import new_work_dir
 
-from . import reference_typing as R
+from . import typing_model as R
 from .compare import as_bag
 
 KEYS = ["id", "name", "age", "city", "Year Of Study", "scores", "grades", "GPA", "attendance",

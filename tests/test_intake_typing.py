@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import duckdb
 import pytest
 
+from campusflow import schema as S
 from campusflow.plans import table_jobs
 
 from . import typing_model as R
@@ -147,3 +148,73 @@ def test_export_files(spark, scale):
             best[rec[0]] = ((path, pos), tuple(rec))
     want = [r for _, r in best.values()]
     assert as_bag(table_jobs.ingest_json_files(spark, folder).collect()) == as_bag(want)
+
+
+def _status(obj, key, kind):
+    if not isinstance(obj, dict) or key not in obj:
+        return "missing"
+    v = obj[key]
+    if v is None:
+        return "null_value"
+    good = {
+        "int": lambda: R.as_int(v) is not None,
+        "string": lambda: isinstance(v, str),
+        "float": lambda: R.is_number(v),
+        "string_map": lambda: isinstance(v, dict) and all(isinstance(x, str) for x in v.values()),
+        "int_map": lambda: isinstance(v, dict) and all(R.as_int(x) is not None for x in v.values()),
+        "string_set": lambda: isinstance(v, list) and all(isinstance(x, str) for x in v),
+        "scores": lambda: isinstance(v, list) and all(isinstance(x, dict) for x in v),
+    }[kind]()
+    return "ok" if good else "wrong_type"
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_field_default_audit(spark, scale):
+    counts = {f.json_key: Counter() for f in S.FIELDS}
+    for *_, st, v in _model_lines(scale):
+        if st == "ok":
+            for f in S.FIELDS:
+                counts[f.json_key][_status(v, f.json_key, f.kind)] += 1
+    want = [(k, c["missing"], c["null_value"], c["wrong_type"], c["ok"]) for k, c in counts.items()]
+    got = table_jobs.field_default_audit(spark, data_dir(scale)).collect()
+    assert as_bag(got) == as_bag(want)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_key_case_mismatches(spark, scale):
+    want = []
+    for lid, _, _, _, st, v in _model_lines(scale):
+        if st == "ok" and isinstance(v, dict):
+            for f in S.FIELDS:
+                if f.json_key not in v:
+                    found = sorted((k for k in v if k.lower() == f.json_key.lower()),
+                                   key=lambda k: k.encode("utf-8", "surrogatepass"))
+                    if found:
+                        want.append((lid, f.json_key, found[0]))
+    got = table_jobs.key_case_mismatches(spark, data_dir(scale)).collect()
+    assert as_bag(got) == as_bag(want)
+
+
+def _id_reason(v):
+    if not isinstance(v, dict):
+        return "not_object"
+    if "id" not in v:
+        return "missing"
+    x = v["id"]
+    if x is None:
+        return "null"
+    if not R.is_number(x):
+        return "not_number"
+    if x != int(x):
+        return "not_integral"
+    if R.as_int(x) is None:
+        return "out_of_range"
+    return "explicit"
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_id_default_collapse(spark, scale):
+    reasons = Counter(_id_reason(v) for *_, st, v in _model_lines(scale)
+                      if st == "ok" and R.type_record(v)["id"] == -1)
+    got = {r.reason: r.records for r in table_jobs.id_default_collapse(spark, data_dir(scale)).collect()}
+    assert got == dict(reasons)

@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 
 import duckdb
+import numpy as np
 import pytest
 
 from campusflow import schema as S
@@ -218,3 +219,27 @@ def test_id_default_collapse(spark, scale):
                       if st == "ok" and R.type_record(v)["id"] == -1)
     got = {r.reason: r.records for r in table_jobs.id_default_collapse(spark, data_dir(scale)).collect()}
     assert got == dict(reasons)
+
+
+def _text(v):
+    if isinstance(v, float):
+        if v != v:
+            return "NaN"
+        return np.format_float_positional(np.float32(v), unique=True, trim="0")
+    if isinstance(v, dict):
+        items = sorted(v.items(), key=lambda kv: kv[0].encode("utf-8", "surrogatepass"))
+        return "[" + ", ".join(f"{k} -> {x}" for k, x in items) + "]"
+    if isinstance(v, list):
+        return "[" + ", ".join(v) + "]"
+    return str(v)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_student_report_text(spark, scale):
+    want = []
+    for lid, _, _, _, st, v in _model_lines(scale):
+        if st == "ok":
+            rec = R.type_record(v)
+            want.append((lid, "\n".join(f"{f.report_label}: {_text(rec[f.column])}" for f in S.FIELDS)))
+    got = table_jobs.student_report_text(spark, data_dir(scale)).collect()
+    assert as_bag(got) == as_bag(want)

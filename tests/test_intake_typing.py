@@ -243,3 +243,66 @@ def test_student_report_text(spark, scale):
             want.append((lid, "\n".join(f"{f.report_label}: {_text(rec[f.column])}" for f in S.FIELDS)))
     got = table_jobs.student_report_text(spark, data_dir(scale)).collect()
     assert as_bag(got) == as_bag(want)
+
+
+def _store_rows(scale):
+    con = duckdb.connect()
+    cols = ", ".join(REC_COLS)
+    return con.execute(f"SELECT {cols} FROM read_parquet('{data_dir(scale)}/student_store.parquet')").fetchall()
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_ingest_upsert_store_and_change_capture(spark, scale):
+    new = {r[0]: r for r in _latest(_model_lines(scale), ("id",))}
+    stored = _store_rows(scale)
+    merged = [r for r in stored if r[0] not in new] + list(new.values())
+    got = table_jobs.ingest_upsert_store(spark, data_dir(scale)).collect()
+    assert as_bag(got) == as_bag(merged)
+
+    def same(a, b):
+        return as_bag([a]) == as_bag([b])
+
+    by_id = {}
+    for r in stored:
+        by_id.setdefault(r[0], []).append(r)
+    want = {}
+    for i in set(by_id) | set(new):
+        if i not in by_id:
+            want[i] = "inserted"
+        elif i not in new:
+            want[i] = "unchanged"
+        elif len(by_id[i]) == 1 and same(by_id[i][0], new[i]):
+            want[i] = "unchanged"
+        else:
+            want[i] = "updated"
+    got_changes = {r.id: r.change for r in table_jobs.store_change_capture(spark, data_dir(scale)).collect()}
+    assert got_changes == want
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_file_stats_and_year_estimates(spark, scale):
+    folder = data_dir(scale)
+    want = []
+    for path, body in _batches(scale):
+        st, v = R.parse(body)
+        if st == "blank":
+            want.append((path, "empty", 0, 0, 0))
+        elif st == "malformed":
+            want.append((path, "malformed", 0, 0, 0))
+        elif not isinstance(v, list):
+            want.append((path, "not_array", 0, 0, 0))
+        else:
+            ids = {R.type_record(el)["id"] for el in v}
+            want.append((path, "ok", len(v), sum(isinstance(el, dict) for el in v), len(ids)))
+    assert as_bag(table_jobs.ingest_file_stats(spark, folder).collect()) == as_bag(want)
+
+    per_year = defaultdict(list)
+    for *_, st, v in _model_lines(scale):
+        if st == "ok":
+            rec = R.type_record(v)
+            per_year[rec["year_of_study"]].append(rec["id"])
+    got = {r.year_of_study: r for r in table_jobs.approx_distinct_students_per_year(spark, folder).collect()}
+    assert set(got) == set(per_year)
+    for year, ids in per_year.items():
+        assert got[year].records == len(ids)
+        assert abs(got[year].distinct_students - len(set(ids))) <= 0.05 * len(set(ids))

@@ -26,7 +26,6 @@ from pyspark.sql import types as T
 
 from campusflow import schema as S
 from campusflow.functions import gpa as G
-from campusflow.operators import cohorts as C
 from campusflow.operators.latest import latest_per_key
 from campusflow.plans import analytics as AN
 from campusflow.plans import ingest as IN
@@ -126,13 +125,22 @@ def replay_outcome(store: DataFrame, typed_lines: DataFrame, all_days: DataFrame
                    .select(*_VERSION_COLS, F.lit("").alias("day")))
     versions = stored_eval.unionByName(daily.select(*_VERSION_COLS, "day"))
 
-    cohort_rows = None
-    for cohort in S.COHORTS:
-        qualifying = versions.where(G.in_cohort(cohort, F.col("gpa")))
-        last = latest_per_key(qualifying, ("id",), ("day",))
-        rows = C.conform(last, S.RESULT_SCHEMAS[cohort])
-        long = AN.long_form(cohort, rows)
-        cohort_rows = long if cohort_rows is None else cohort_rows.unionByName(long)
+    # Every (cohort, version) a version qualifies for, then the last one per
+    # (cohort, id): one shuffle for all five cohorts.
+    memberships = versions.select("*", F.explode(F.array(*[
+        F.when(G.in_cohort(c, F.col("gpa")), F.lit(c)) for c in S.COHORTS])).alias("cohort")
+    ).where(F.col("cohort").isNotNull())
+    last = latest_per_key(memberships, ("cohort", "id"), ("day",))
+    # Values in each table's declared types, given back in the long layout:
+    # the honor list keeps the 32-bit GPA, the others its whole part.
+    cohort_rows = last.select(
+        F.col("cohort").alias("result_table"),
+        F.col("id").cast("int").alias("key"),
+        F.col("name").cast("string").alias("name"),
+        F.col("year_of_study").cast("int").alias("year_of_study"),
+        F.when(F.col("cohort") == "honor_list", F.col("gpa").cast("double"))
+         .otherwise(G.truncated_int(F.col("gpa")).cast("double")).alias("gpa"),
+        F.lit(None).cast("int").alias("students_count"))
 
     year_rows = _replayed_year_counts(stored_rows, daily, first_day)
 

@@ -34,7 +34,7 @@ from pyspark.sql import types as T
 _VERSION_PREFIX = "version-"
 
 
-def _filesystem(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
     """The Hadoop file system holding ``path`` (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
@@ -42,6 +42,13 @@ def _filesystem(spark: SparkSession, path: str):
 
 
 class KeyedTable:
+    """A table with a key: read, replace rows by key, or replace everything.
+
+    ``path`` is the table folder (Parquet) or ``None`` for an external store
+    addressed by ``fmt`` and ``options``; ``schema`` declares the column types
+    every version is written and read with.
+    """
+
     def __init__(self, spark: SparkSession, path: str | None, key: Sequence[str],
                  schema: T.StructType | None = None, fmt: str = "parquet",
                  options: dict[str, str] | None = None):
@@ -68,8 +75,8 @@ class KeyedTable:
     def current_version(self) -> int:
         """Number of the last committed version; 0 when the table has none.
 
-        Read from the commit log once and then tracked by this object's own
-        commits (one writer per table); :meth:`refresh` forgets it.
+        Found by listing the table folder once and then tracked by this object's
+        own commits (one writer per table); :meth:`refresh` forgets it.
         """
         if self._version is None:
             self._version = self._logged_version()
@@ -83,7 +90,7 @@ class KeyedTable:
 
     def _committed(self) -> dict[int, str]:
         """Committed version number -> its folder (one directory listing, no Spark job)."""
-        fs, root = _filesystem(self.spark, self.path)
+        fs, root = filesystem(self.spark, self.path)
         if not fs.exists(root):
             return {}
         found: dict[int, str] = {}

@@ -124,6 +124,7 @@ def is_blank(text: Column) -> Column:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Adds ``record`` (variant or NULL) and ``bad_reason`` (blank / malformed / NULL)."""
+    configure(lines.sparkSession)
     parsed = lines.withColumn("record", parse_json_text(F.col("line")))
     return parsed.withColumn(
         "bad_reason",
@@ -213,6 +214,7 @@ def typed_lines(parsed_lines: DataFrame, keep: tuple[str, ...] = ("line_id",)) -
 
 def parse_batches(batches: DataFrame) -> DataFrame:
     """Adds ``doc`` (variant of the whole body) and ``status`` (ok / empty / malformed / not_array)."""
+    configure(batches.sparkSession)
     body = F.col("body")
     parsed = batches.withColumn("doc", F.when(~is_blank(body), parse_json_text(body)))
     first = first_char(body)

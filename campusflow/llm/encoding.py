@@ -17,18 +17,27 @@ from functools import lru_cache
 
 _WORD_BORDER = re.compile(r" (?=\S)")
 
+# Byte-level vocabularies write a byte as its Latin-1 character where that is visible, the others as U+0100 onwards.
+_HIDDEN = [*range(33), *range(127, 161), 173]
+_BYTE_SIGNS = {byte: 256 + i for i, byte in enumerate(_HIDDEN)}
+
 
 class _Memo(dict):
     """Remembers ``make(word)``; starts anew at ``most`` words, so its memory is bounded."""
 
-    def __init__(self, make: Callable, most: int = 400_000):
+    def __init__(self, make: Callable, most: int = 1_000_000):
         super().__init__()
         self.make, self.most = make, most
 
     def __missing__(self, word: str):
         if len(self) >= self.most:
             self.clear()
-        value = self[word] = self.make(word)
+        # A comma or full stop after a letter is encoded apart, so the word before it is known by then.
+        if word[-1:] in (".", ",") and word[-2:-1].isalpha():
+            value = self[word[:-1]] + self.make(word[-1], "")
+        else:
+            value = self.make(word, " ")
+        self[word] = value
         return value
 
 
@@ -37,7 +46,8 @@ def _splits_at_spaces(spec: dict) -> bool:
     added = spec.get("added_tokens") or []
     return (pre.get("type") == "ByteLevel" and pre.get("use_regex", True) and not pre.get("add_prefix_space")
             and not spec.get("normalizer")
-            and not any(t["lstrip"] or t["rstrip"] or t.get("single_word") or " " in t["content"] for t in added))
+            and not any(t["lstrip"] or t["rstrip"] or t.get("single_word") or set(" .,") & set(t["content"])
+                        or t["content"].isalpha() for t in added))
 
 
 class TextEncoder:
@@ -59,8 +69,16 @@ class TextEncoder:
             self._ids, self.vocabulary = lambda t: model.encode(t, add_special_tokens=False).ids, model.get_vocab_size()
             with open(path, encoding="utf-8") as file:
                 self.by_word = _splits_at_spaces(json.load(file))
-        self._bytes = _Memo(lambda word: self._whole(" " + word))
-        self._counts = _Memo(lambda word: len(self._ids(" " + word)))
+            self._model = model.model
+        self._bytes = _Memo(lambda word, before: array("I", self._word(word, before)).tobytes())
+        self._counts = _Memo(lambda word, before: len(self._word(word, before)))
+
+    def _word(self, word: str, before: str) -> list[int]:
+        """Ids of ``before`` and ``word``; letters alone are one piece for the library's model."""
+        if not word.isalpha():
+            return self._ids(before + word)
+        signs = (before + word).encode().decode("latin-1").translate(_BYTE_SIGNS)
+        return [token.id for token in self._model.tokenize(signs)]
 
     def _whole(self, text: str) -> bytes:
         return array("I", self._ids(text)).tobytes()

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from campusflow.llm import mixing, packing, token_counts, token_store
+from campusflow.llm import mixing, packing, shingle_join, token_counts, token_store
 from campusflow.session import new_work_dir
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -41,3 +41,8 @@ def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
 def token_count_report(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of each document, and which exceed 1,024 tokens, from a new cache."""
     return token_counts.count_tokens(_table(spark, folder, "documents"), tokenizer_path(), new_work_dir(spark, "token-counts"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of each document when texts with three quarters of their shingles in common are linked."""
+    return shingle_join.similar_groups(_table(spark, folder, "documents"))

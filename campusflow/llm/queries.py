@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from campusflow.llm import mixing, packing, shingle_join, token_counts, token_store
+from campusflow.llm import mixing, packing, secret_scan, shingle_join, token_counts, token_store
 from campusflow.session import new_work_dir
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -46,3 +47,13 @@ def token_count_report(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of each document when texts with three quarters of their shingles in common are linked."""
     return shingle_join.similar_groups(_table(spark, folder, "documents"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in each document: counts of the known formats, their digest, and all spans."""
+    found = secret_scan.find_secrets(_table(spark, folder, "documents"))
+    kinds = F.transform("known", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
+              for kind, *_ in secret_scan.KNOWN]
+    return found.select("doc_id", *counts, F.sha2(secret_scan.written("known"), 256).alias("base_sha256"),
+                        secret_scan.written("spans").alias("spans"))

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusflow.llm import mixing, packing, secret_scan, shingle_join, token_counts, token_store
+from campusflow.llm import language, mixing, packing, quality, secret_scan, shingle_join, token_counts, token_store
 from campusflow.session import new_work_dir
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -57,3 +57,21 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
               for kind, *_ in secret_scan.KNOWN]
     return found.select("doc_id", *counts, F.sha2(secret_scan.written("known"), 256).alias("base_sha256"),
                         secret_scan.written("spans").alias("spans"))
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document; a third of the documents is held out from training."""
+    docs = _table(spark, folder, "documents")
+    model = language.train_language_model(docs.where(_fold(3) != 1))
+    return language.predict_languages(docs, model).select("doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of each document; a quarter of the documents is held out from training."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    model = quality.train_quality_model(docs, labels.where(_fold(4) != 2))
+    return quality.score_quality(docs, model).select("doc_id", (_fold(4) == 2).alias("held_out"), "score", "predicted")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from campusflow.session import new_work_dir
 
@@ -16,3 +17,11 @@ def staged(df: DataFrame, label: str, codec: str = "zstd") -> DataFrame:
     path = new_work_dir(df.sparkSession, label)
     df.write.option("compression", codec).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def bounded_sample(df: DataFrame, rows: int, *key: str) -> list[Row]:
+    """At most ``rows`` rows, those with the smallest hashes of ``key``; the same for equal tables."""
+    place = F.xxhash64(F.lit("sample"), *key)
+    share = min(1.0, 1.5 * rows / max(df.count(), 1) + 1e-6)
+    near = df.withColumn("_place", place).where(F.pmod("_place", F.lit(1 << 40)) < int(share * (1 << 40)))
+    return near.orderBy(F.pmod("_place", F.lit(1 << 40)), *key).limit(rows).drop("_place").collect()

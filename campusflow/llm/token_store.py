@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from campusflow.llm.encoding import encoder, texts_of
+from campusflow.llm.tables import bounded_sample
 
 BLOCK_SCHEMA = """part int, start_in_part long, dictionary string, width int,
 doc_ids array<long>, n_tokens array<long>, offsets array<long>, frames binary"""
@@ -36,8 +37,7 @@ def train_dictionary(docs: DataFrame, tokenizer: str, width: int, sample_docs: i
     The sample is the documents with the smallest hashes, so it doesn't depend on file order.
     Empty when the sample is too small to train on; frames then stand on their own.
     """
-    short = docs.where(F.length("text").between(1, sample_chars))
-    rows = short.select("text").orderBy(F.xxhash64("text"), "text").limit(sample_docs).collect()
+    rows = bounded_sample(docs.where(F.length("text").between(1, sample_chars)).select("text"), sample_docs, "text")
     own = encoder(tokenizer)
     samples = [np.frombuffer(own.encode(row.text), "<u4").astype(f"<u{width}").tobytes() for row in rows]
     try:

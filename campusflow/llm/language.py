@@ -102,8 +102,8 @@ def train_language_model(docs: DataFrame, sample_docs: int = 3000, sample_chars:
     return LanguageModel(languages, idf, weights, float(temperature))
 
 
-def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """One row per document: ``doc_id``, ``lang_pred`` and ``score``, its probability.
+def predict_languages(docs: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """One row per document: the ``keep`` columns, ``lang_pred`` and ``score``, its probability.
 
     Only the text is looked at, all of it.  A text that is null or has no letter is ``und``
     with score 0, and so is every text where the model was fitted on no rows.
@@ -111,14 +111,18 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def predict(batches):
         for batch in batches:
             names, scores = [], []
-            for text in texts_of(batch["text"]):
+            for text in texts_of(batch[len(keep)]):
                 name, score = UNDETERMINED, 0.0
                 if model.languages and any(map(str.isalpha, text)):
                     likely = _probabilities(_features(text, model.idf) @ model.weights / model.temperature)
                     name, score = model.languages[int(likely.argmax())], float(likely.max())
                 names.append(name)
                 scores.append(score)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(names, pa.string()), pa.array(scores, pa.float64())],
-                                             ["doc_id", "lang_pred", "score"])
-
-    return docs.select("doc_id", "text").mapInArrow(predict, "doc_id long, lang_pred string, score double")
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(names, pa.string()), pa.array(scores, pa.float64())], columns)
+
+    # Kept columns travel under numbers, so that their names can't clash with those added here.
+    numbered = docs.select(*[F.col(name).alias(f"_{i}") for i, name in enumerate(keep)], "text")
+    columns = [*numbered.columns[:-1], "lang_pred", "score"]
+    types = [*numbered.schema.fields[:-1]]
+    out = numbered.mapInArrow(predict, ", ".join([*(f"{f.name} {f.dataType.simpleString()}" for f in types), "lang_pred string", "score double"]))
+    return out.select(*[F.col(f"_{i}").alias(name) for i, name in enumerate(keep)], "lang_pred", "score")

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusflow.llm import language, mixing, packing, quality, secret_scan, shingle_join, token_counts, token_store
+from campusflow.llm import (
+    language, mixing, packing, quality, secret_scan, shingle_join, token_counts, token_store, top_products, vector_groups)
 from campusflow.session import new_work_dir
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -75,3 +76,13 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
     model = quality.train_quality_model(docs, labels.where(_fold(4) != 2))
     return quality.score_quality(docs, model).select("doc_id", (_fold(4) == 2).alias("held_out"), "score", "predicted")
+
+
+def largest_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors with the largest inner products for every fiftieth vector."""
+    return top_products.top_products(_table(spark, folder, "embeddings"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of each vector when those of one label with a cosine of 0.93 or more are linked."""
+    return vector_groups.vector_groups(_table(spark, folder, "embeddings"))

@@ -7,16 +7,24 @@ from pyspark.sql import functions as F
 
 from campusflow.session import new_work_dir
 
+BATCH_ROWS = 1000
+
 
 def staged(df: DataFrame, label: str, codec: str = "zstd") -> DataFrame:
     """``df`` written once as Parquet and read back.
 
     Cuts the lineage: a lost executor costs its running tasks only, and several
-    readers don't repeat the work.
+    readers don't repeat the work.  Python functions get ``BATCH_ROWS`` rows at a time
+    here, which bounds their memory where texts are long.
     """
-    path = new_work_dir(df.sparkSession, label)
-    df.write.option("compression", codec).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, rows = df.sparkSession, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    path, before = new_work_dir(spark, label), spark.conf.get(rows)
+    spark.conf.set(rows, BATCH_ROWS)
+    try:
+        df.write.option("compression", codec).parquet(path)
+    finally:
+        spark.conf.set(rows, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def bounded_sample(df: DataFrame, rows: int, *key: str) -> list[Row]:

@@ -25,10 +25,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from campusflow.session import new_work_dir
+
 
 def _slices(df: DataFrame, order: Sequence) -> DataFrame:
-    parts = max(df.sparkSession.sparkContext.defaultParallelism, 1) * 4
-    return df.repartitionByRange(parts, *order).withColumn("_slice", F.spark_partition_id())
+    """``df`` cut into ordered slices, written once with the slice's number.
+
+    The borders between slices are sampled anew by each job that shuffles, so whatever
+    joins on slice numbers has to read them from one written table.
+    """
+    spark = df.sparkSession
+    parts = max(spark.sparkContext.defaultParallelism, 1) * 4
+    path = new_work_dir(spark, "ordered-slices")
+    df.repartitionByRange(parts, *order).withColumn("_slice", F.spark_partition_id()).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[str], name: str = "rank") -> DataFrame:
@@ -67,22 +77,46 @@ def strict_prefix_min(rows: DataFrame, group: Sequence[str], order: str, value:
     return joined.withColumn("prefix_min", F.least("_local", "_carry")).drop("_slice", "_tie", "_local", "_carry")
 
 
+def out_of_order(df: DataFrame, group: Sequence[str], order: Sequence[str], time: str) -> DataFrame:
+    """Rows that some row of their group contradicts: a larger order key at an earlier time, or the reverse.
+
+    Adds ``rank`` within the group, ``group_size``, ``is_late`` (a later-ordered row came
+    earlier) and ``is_point`` (an earlier-ordered row came later).
+    """
+    sliced = _slices(df, [*group, *order])
+    local = Window.partitionBy("_slice", *group).orderBy(*order)
+    scanned = (sliced.withColumn("_local", F.row_number().over(local) - 1)
+               .withColumn("_after", F.min(time).over(local.rowsBetween(1, Window.unboundedFollowing)))
+               .withColumn("_before", F.max(time).over(local.rowsBetween(Window.unboundedPreceding, -1))))
+    summary = sliced.groupBy("_slice", *group).agg(F.count(F.lit(1)).alias("_n"), F.min(time).alias("_min"), F.max(time).alias("_max"))
+    slices = Window.partitionBy(*group).orderBy("_slice")
+    earlier, later = slices.rowsBetween(Window.unboundedPreceding, -1), slices.rowsBetween(1, Window.unboundedFollowing)
+    carried = summary.select(
+        "_slice", *group, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
+        F.sum("_n").over(Window.partitionBy(*group)).alias("group_size"),
+        F.min("_min").over(later).alias("_later_min"), F.max("_max").over(earlier).alias("_earlier_max"))
+    marked = scanned.join(carried, ["_slice", *group]).select(
+        *df.columns, (F.col("_offset") + F.col("_local")).alias("rank"), "group_size",
+        F.coalesce(F.least("_after", "_later_min") < F.col(time), F.lit(False)).alias("is_late"),
+        F.coalesce(F.greatest("_before", "_earlier_max") > F.col(time), F.lit(False)).alias("is_point"))
+    return marked.where(F.col("is_late") | F.col("is_point"))
+
+
 def dominating_min(df: DataFrame, group: Sequence[str], order: Sequence[str], time: str,
                    value: str, row_id: str) -> DataFrame:
     """Per row: min ``value`` over rows of its group with larger ``order`` and smaller ``time``.
 
-    Returns ``row_id`` and ``dominating_min`` for rows that have such rows.
+    Returns ``row_id`` and ``dominating_min`` for rows that have such rows.  Two running scans
+    first leave only rows that can be one or the other, so a feed mostly in order costs little more.
     """
-    ranked = rank_within(df.select(*group, *order, time, value, row_id), group, order)
-    # Levels: one per bit of the group's largest rank, so a lone row needs none.
-    top = F.col("group_size") - 1
-    level = F.explode(F.sequence(F.lit(0), F.greatest(F.lit(0), F.ceil(F.log2(top + 1)).cast("int") - 1)))
-    exploded = (ranked.where(top > 0).select("*", level.alias("_level"))
-                .where(F.expr("shiftright(group_size - 1, _level)") > 0)
-                .select(*group, row_id, time, value, "_level",
-                        F.expr("shiftright(rank, _level + 1)").alias("_pair"),
-                        (F.expr("shiftright(rank, _level) & 1") == 1).alias("is_point")))
+    own = list(dict.fromkeys([row_id, value]))  # may be one column
+    ranked = out_of_order(df.select(*group, *order, time, *own), group, order, time)
+    # A level for each bit of a rank: two rows meet at the highest bit in which their ranks differ.
+    exploded = (ranked.select("*", F.explode(F.expr("sequence(0, cast(ceil(log2(group_size)) as int) - 1)")).alias("_level"))
+                .withColumn("_bit", F.expr("shiftright(rank, _level) & 1"))
+                .select(*group, time, *own, "_level", F.expr("shiftright(rank, _level + 1)").alias("_pair"),
+                        F.explode(F.expr("filter(array(if(is_late and _bit = 0, false, null), if(is_point and _bit = 1, true, null)), p -> p is not null)"))
+                        .alias("is_point")))
     scanned = strict_prefix_min(exploded, [*group, "_level", "_pair"], time, value)
-    best = (scanned.where(~F.col("is_point") & F.col("prefix_min").isNotNull())
+    return (scanned.where(~F.col("is_point") & F.col("prefix_min").isNotNull())
             .groupBy(row_id).agg(F.min("prefix_min").alias("dominating_min")))
-    return best

@@ -9,7 +9,6 @@ snapshot instead.
 
 from __future__ import annotations
 
-import logging
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +19,6 @@ from campusflow.operators import cohorts as C
 from campusflow.sources.keyed_table import KeyedTable
 from campusflow.sources.store import one_row_per_id, scan_store
 
-log = logging.getLogger(__name__)
 
 ANALYTICS_COLUMNS = ("id", "name", "year_of_study", "gpa")
 
@@ -56,10 +54,10 @@ def compute_results(store: DataFrame) -> tuple[dict[str, DataFrame], list[DataFr
 
 
 def print_summary(year_counts: DataFrame) -> list[str]:
-    """Log the total and per-year head counts (one small row per year)."""
+    """Print the total and per-year head counts (one small row per year)."""
     lines = [r.text for r in C.summary_lines(year_counts).orderBy("line_no").collect()]
     for line in lines:
-        log.info(line)
+        print(line)
     return lines
 
 
@@ -77,7 +75,7 @@ def run_analytics(store: DataFrame, tables: dict[str, KeyedTable], mode: str = "
             else:
                 table.overwrite(results[name])
         if summary:
-            print_summary(tables[S.YEAR_COUNTS_TABLE].read())
+            print_summary(results[S.YEAR_COUNTS_TABLE])
     finally:
         for frame in kept:
             frame.unpersist()

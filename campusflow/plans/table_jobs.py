@@ -226,8 +226,8 @@ def typed_records_from_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Intake lines that are blank or not valid JSON, with the reason, so the rest can be ingested."""
-    return I.quarantined(_parsed_lines(spark, folder))
+    """Write the intake lines that are blank or not valid JSON, with the reason, to a table of their own; returns it."""
+    return _staged(spark, I.quarantined(_parsed_lines(spark, folder)), "quarantined-lines")
 
 
 def _typed_field(spark: SparkSession, folder: str, column: str) -> DataFrame:
@@ -406,8 +406,8 @@ def json_array_elements(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejected_batch_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Export files that cannot be ingested at all (empty, malformed, not an array)."""
-    return I.rejected_files(_parsed_batches(spark, folder))
+    """Write the export files that can't be ingested (empty, malformed, not an array) to a table of their own; returns it."""
+    return _staged(spark, I.rejected_files(_parsed_batches(spark, folder)), "rejected-files")
 
 
 def typed_records_from_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -425,13 +425,7 @@ def ingest_json_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_file_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per export file: status, element count, object count and distinct typed ids."""
-    parsed = _parsed_batches(spark, folder)
-    elements = I.array_elements(parsed, keep=("batch_path", "status")).select(
-        "batch_path",
-        J.int_or_default(J.field(F.col("element"), "id")).alias("id"),
-        J.is_object(F.col("element")).alias("is_object"))
-    files = _parsed_batches(spark, folder).select("batch_path", "status")
-    return A.file_stats(_staged(spark, files, "file-status"), elements)
+    return A.file_stats(_parsed_batches(spark, folder))
 
 
 # --- streaming -------------------------------------------------------------------------

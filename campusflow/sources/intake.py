@@ -23,33 +23,26 @@ from campusflow.functions.scores import (
 from campusflow.session import configure
 
 _JSON_WS = " \t\r\n"
-_SCALAR_ROOT = r"^(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|null)$"
-_STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give every core work when a scan yields fewer splits than cores.
-
-    A small table stored as one large row group is read by a single task, which
-    would then parse every line alone.  Large inputs have plenty of splits and
-    pass through untouched, so this never adds a shuffle at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read an intake-lines table with its fixed schema (no inference)."""
     configure(spark)
-    return spread(spark.read.schema(S.LINES_SCHEMA).parquet(path))
+    return spark.read.schema(S.LINES_SCHEMA).parquet(path)
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
     """Read an export-files table (one row per file, whole body as text)."""
     configure(spark)
-    return spread(spark.read.schema(S.BATCHES_SCHEMA).parquet(path))
+    return spark.read.schema(S.BATCHES_SCHEMA).parquet(path)
+
+
+def read_export_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read a folder of JSON-array files: one row per file with its path, whole text and modification time."""
+    configure(spark)
+    files = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
+    return files.select(F.col("_metadata.file_path").alias("batch_path"), F.col("value").alias("body"),
+                        F.col("_metadata.file_modification_time").alias("received_at"))
 
 
 def read_landing_files(spark: SparkSession, path: str) -> DataFrame:
@@ -85,37 +78,35 @@ def first_char(text: Column) -> Column:
     return F.substring(_trimmed(text), 1, 1)
 
 
-def _depth_step(acc: Column, c: Column) -> Column:
-    depth = acc.getField("d") + F.when((c == "{") | (c == "["), 1).otherwise(-1)
-    closed = acc.getField("z") + F.when(depth == 0, 1).otherwise(0)
-    return F.struct(depth.alias("d"), closed.alias("z"))
+def _seal(text: Column) -> Column:
+    """A number that follows from the text: found behind a parsed value, it shows that the value ends there."""
+    return F.xxhash64(text).cast("string")
 
 
-def single_structure(t: Column) -> Column:
-    """True when the brackets outside string literals close the first one exactly once, at the end.
+def parse_json_text(text: Column) -> Column:
+    """Variant of ``text`` when it is exactly one valid JSON value, else NULL.
 
-    Catches concatenated values such as ``{"a":1}{"b":2}``, which a parser reading
-    one value from the front accepts.
+    The parser accepts a valid value followed by anything.  Parsed as the first of two
+    elements, with the text's seal as the second, the value has to end where the text does.
     """
-    brackets = F.regexp_replace(F.regexp_replace(t, _STRING_LITERAL, ""), r"[^\[\]{}]", "")
-    return F.aggregate(F.split(brackets, ""), F.struct(F.lit(0).alias("d"), F.lit(0).alias("z")), _depth_step,
-                       lambda end: (end.getField("d") == 0) & (end.getField("z") == 1))
-
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), _seal(text), F.lit("]")))
+    sealed = F.transform(F.array(pair), lambda v: F.when(
+        F.try_variant_get(v, "$[1]", "string") == _seal(text), F.try_variant_get(v, "$[0]", "variant")))
+    return F.element_at(sealed, 1)
 
-def root_closes(text: Column) -> Column:
-    """True when the trimmed text ends exactly where a root value of its kind ends."""
-    t = _trimmed(text)
-    first = F.substring(t, 1, 1)
-    last = F.substring(t, -1, 1)
-    return (F.when(first == "{", (last == "}") & single_structure(t))
-            .when(first == "[", (last == "]") & single_structure(t))
-            .when(first == '"', (last == '"') & (F.length(t) >= 2))
-            .otherwise(t.rlike(_SCALAR_ROOT)))
 
+def parse_json_array(text: Column) -> Column:
+    """Elements of ``text`` as variants when it is exactly one valid JSON array, else NULL.
 
-def parse_json_text(text: Column) -> Column:
-    """Variant of ``text`` when it is one valid JSON value, else NULL."""
-    return F.when(root_closes(text), F.try_parse_json(text))
+    Each element is parsed on its own, so a file may be of any size.
+    """
+    body = _trimmed(text)
+    opened = F.substring(body, F.lit(1), F.length(body) - 1)
+    sealed = F.from_json(F.concat(opened, F.lit(","), _seal(text), F.lit("]")), "array<variant>")
+    whole = F.transform(F.array(sealed), lambda a: F.when(
+        F.try_variant_get(F.element_at(a, -1), "$", "string") == _seal(text), F.slice(a, F.lit(1), F.size(a) - 1)))
+    return (F.when(body.rlike(r"^\[[ \t\r\n]*\]$"), F.array().cast("array<variant>"))
+            .when(body.startswith("[") & body.endswith("]"), F.element_at(whole, 1)))
 
 
 def is_blank(text: Column) -> Column:
@@ -213,17 +204,17 @@ def typed_lines(parsed_lines: DataFrame, keep: tuple[str, ...] = ("line_id",)) -
 # --- JSON-array export files -------------------------------------------------------
 
 def parse_batches(batches: DataFrame) -> DataFrame:
-    """Adds ``doc`` (variant of the whole body) and ``status`` (ok / empty / malformed / not_array)."""
+    """Adds ``elements`` (variants, NULL unless the body is an array) and ``status`` (ok / empty / malformed / not_array)."""
     configure(batches.sparkSession)
     body = F.col("body")
-    parsed = batches.withColumn("doc", F.when(~is_blank(body), parse_json_text(body)))
-    first = first_char(body)
+    parsed = batches.withColumn("elements", parse_json_array(body))
+    other = F.when(first_char(body) != "[", parse_json_text(body))
     return parsed.withColumn(
         "status",
         F.when(is_blank(body), F.lit("empty"))
-         .when(F.col("doc").isNull(), F.lit("malformed"))
-         .when(first != "[", F.lit("not_array"))
-         .otherwise(F.lit("ok")))
+         .when(F.col("elements").isNotNull(), F.lit("ok"))
+         .when(other.isNotNull(), F.lit("not_array"))
+         .otherwise(F.lit("malformed")))
 
 
 def rejected_files(parsed_batches: DataFrame) -> DataFrame:
@@ -233,9 +224,7 @@ def rejected_files(parsed_batches: DataFrame) -> DataFrame:
 
 def array_elements(parsed_batches: DataFrame, keep: tuple[str, ...] = ("batch_path",)) -> DataFrame:
     """One row per element of every array file: ``keep`` columns, ``position``, ``element``."""
-    ok = keep_where(parsed_batches.select(*keep, "status", "doc"), F.col("status") == "ok", "doc")
-    items = F.try_variant_get(F.col("doc"), "$", "array<variant>")
-    return ok.select(*keep, F.posexplode(items).alias("position", "element")).withColumn(
+    return parsed_batches.select(*keep, F.posexplode("elements").alias("position", "element")).withColumn(
         "position", F.col("position").cast("long"))
 
 

@@ -285,3 +285,28 @@ def test_empty_intake_ingests_nothing(spark, edge_folder):
     empty_files = spark.read.parquet(f"{edge_folder}/student_batches.parquet").where(F.col("body") == "[]")
     files_table = IN.base_table(spark, f"{work}/from_files")
     assert IN.ingest_files(spark, empty_files, files_table, work).count() == 0
+
+
+def test_a_line_is_exactly_one_json_value(spark):
+    """Texts made up to hold one value, several, or a value and something else."""
+    from campusflow.sources.intake import parse_json_array, parse_json_text
+
+    good = ['{"a":1}', ' [1, 2] ', '"a"', "7", "null", "true", '{"a":"]}"}', "[]"]
+    bad = ['"a" "b"', '{"a":1}{"b":2}', "[1,2]]", "{} x", "[1],", "1 2", "1,2", "{", "", "[1", "nul"]
+    rows = spark.createDataFrame([(t,) for t in good + bad], "t string").repartition(2)
+    got = {r.t: r.ok for r in rows.select("t", parse_json_text(F.col("t")).isNotNull().alias("ok")).collect()}
+    assert {t for t, ok in got.items() if ok} == set(good)
+    arrays = {r.t: r.n for r in rows.union(spark.createDataFrame([("[1] x",), ("[1] [2]",), ("[ ]",)], "t string"))
+              .select("t", F.size(parse_json_array(F.col("t"))).alias("n")).collect()}
+    assert {t: n for t, n in arrays.items() if n is not None and n >= 0} == {" [1, 2] ": 2, "[]": 0, "[ ]": 0}
+
+
+def test_export_files_are_read_from_a_folder(spark, tmp_path):
+    from campusflow.sources.intake import parse_batches, read_export_files
+
+    (tmp_path / "a.json").write_text('[{"id": 1},\n {"id": 2}]\n', encoding="utf-8")
+    (tmp_path / "b.json").write_text('{"id": 3}', encoding="utf-8")
+    parsed = parse_batches(read_export_files(spark, str(tmp_path)))
+    found = {r.batch_path.rsplit("/", 1)[1]: (r.status, r.n) for r in parsed.select("batch_path", "status", F.size("elements").alias("n")).collect()}
+    assert found["a.json"] == ("ok", 2)
+    assert found["b.json"][0] == "not_array"

@@ -22,22 +22,35 @@ _HIDDEN = [*range(33), *range(127, 161), 173]
 _BYTE_SIGNS = {byte: 256 + i for i, byte in enumerate(_HIDDEN)}
 
 
+# Signs that make a piece of their own behind letters.
+_SIGNS = ".,;:!?#$%&*"
+
+
 class _Memo(dict):
-    """Remembers ``make(word)``; starts anew at ``most`` words, so its memory is bounded."""
+    """Remembers ``make(before + word)``; starts anew at ``most`` words, so its memory is bounded.
+
+    Lines, and signs after letters, are pieces of their own for the tokenizer.  They are
+    looked up apart, in ``bare``, the memo of words without a space before them.
+    """
 
-    def __init__(self, make: Callable, most: int = 1_000_000):
+    def __init__(self, make: Callable, before: str = "", bare: _Memo | None = None, most: int = 600_000):
         super().__init__()
-        self.make, self.most = make, most
+        self.make, self.before, self.bare, self.most = make, before, self if bare is None else bare, most
 
     def __missing__(self, word: str):
         if len(self) >= self.most:
             self.clear()
-        # A comma or full stop after a letter is encoded apart, so the word before it is known by then.
-        if word[-1:] in (".", ",") and word[-2:-1].isalpha():
-            value = self[word[:-1]] + self.make(word[-1], "")
+        letters, lines = word.rstrip(_SIGNS), word.split("\n")
+        if letters != word and letters.isalpha():
+            value = self[letters] + self.bare[word[len(letters):]]
+        elif len(lines) > 1 and all(line and not line[0].isspace() and not line[-1].isspace() for line in lines):
+            value, end = self[lines[0]], self.bare["\n"]
+            for line in lines[1:]:
+                value = value + end + self.bare[line]
         else:
-            value = self.make(word, " ")
-        self[word] = value
+            value = self.make(self.before + word)
+        if len(word) <= 64:
+            self[word] = value
         return value
 
 
@@ -46,7 +59,7 @@ def _splits_at_spaces(spec: dict) -> bool:
     added = spec.get("added_tokens") or []
     return (pre.get("type") == "ByteLevel" and pre.get("use_regex", True) and not pre.get("add_prefix_space")
             and not spec.get("normalizer")
-            and not any(t["lstrip"] or t["rstrip"] or t.get("single_word") or set(" .,") & set(t["content"])
+            and not any(t["lstrip"] or t["rstrip"] or t.get("single_word") or set(" \n" + _SIGNS) & set(t["content"])
                         or t["content"].isalpha() for t in added))
 
 
@@ -70,14 +83,16 @@ class TextEncoder:
             with open(path, encoding="utf-8") as file:
                 self.by_word = _splits_at_spaces(json.load(file))
             self._model = model.model
-        self._bytes = _Memo(lambda word, before: array("I", self._word(word, before)).tobytes())
-        self._counts = _Memo(lambda word, before: len(self._word(word, before)))
-
-    def _word(self, word: str, before: str) -> list[int]:
-        """Ids of ``before`` and ``word``; letters alone are one piece for the library's model."""
-        if not word.isalpha():
-            return self._ids(before + word)
-        signs = (before + word).encode().decode("latin-1").translate(_BYTE_SIGNS)
+        self._first_bytes = _Memo(lambda piece: array("I", self._piece(piece)).tobytes())
+        self._bytes = _Memo(self._first_bytes.make, " ", self._first_bytes)
+        self._first_counts = _Memo(lambda piece: len(self._piece(piece)))
+        self._counts = _Memo(self._first_counts.make, " ", self._first_counts)
+
+    def _piece(self, piece: str) -> list[int]:
+        """Ids of a part of a text; letters alone, or behind a space, go straight to the library's model."""
+        if not piece[piece.startswith(" "):].isalpha():
+            return self._ids(piece)
+        signs = piece.encode().decode("latin-1").translate(_BYTE_SIGNS)
         return [token.id for token in self._model.tokenize(signs)]
 
     def _whole(self, text: str) -> bytes:
@@ -88,13 +103,13 @@ class TextEncoder:
         if not self.by_word:
             return self._whole(text)
         first, *words = _WORD_BORDER.split(text)
-        return self._whole(first) + b"".join(map(self._bytes.__getitem__, words))
+        return self._first_bytes[first] + b"".join(map(self._bytes.__getitem__, words))
 
     def count(self, text: str) -> int:
         if not self.by_word:
             return len(self._ids(text))
         first, *words = _WORD_BORDER.split(text)
-        return len(self._ids(first)) + sum(map(self._counts.__getitem__, words))
+        return self._first_counts[first] + sum(map(self._counts.__getitem__, words))
 
 
 @lru_cache(maxsize=4)

@@ -56,7 +56,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     digest = hashlib.sha256(trained).hexdigest()
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, packer = encoder(tokenizer), zstandard.ZstdCompressor(level=3, dict_data=_dictionary(trained))
+        own, packer = encoder(tokenizer), zstandard.ZstdCompressor(level=1, dict_data=_dictionary(trained))
         end = np.array([end_id], "<u4").tobytes()
         part, before = TaskContext.get().partitionId(), 0
         ids, counts, frames, size = [], [], [], 0

@@ -58,10 +58,27 @@ def _chance(logit: float) -> float:
     return float(1 / (1 + np.exp(-np.clip(logit, -40, 40))))
 
 
+def _calibration(logits: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+    """Slope and shift that turn ``logits`` into log odds of label 1 (Platt scaling with smoothed labels)."""
+    positive = int(labels.sum())
+    if not 0 < positive < len(labels):
+        return 1.0, 0.0
+    smoothed = np.where(labels == 1, (positive + 1) / (positive + 2), 1 / (len(labels) - positive + 2))
+    centre, spread = logits.mean(), max(logits.std(), 1e-9)
+    inputs, fitted = np.stack([(logits - centre) / spread, np.ones(len(logits))], 1), np.zeros(2)
+    for _ in range(50):  # Newton steps of bounded length
+        likely = 1 / (1 + np.exp(-np.clip(inputs @ fitted, -40, 40)))
+        curve = (inputs.T * (likely * (1 - likely))) @ inputs + 1e-6 * np.eye(2)
+        fitted -= np.clip(np.linalg.solve(curve, inputs.T @ (likely - smoothed)), -2, 2)
+    slope = float(fitted[0] / spread)
+    return (slope, float(fitted[1] - slope * centre)) if slope > 0 else (1.0, 0.0)
+
+
 def train_quality_model(docs: DataFrame, labels: DataFrame, sample_docs: int = 2500, sample_chars: int = 20_000,
                         filters: int = 8, rounds: int = 12, rate: float = 0.02, seed: int = 3) -> QualityModel:
     """Fit to ``labels`` (``doc_id``, ``quality`` 0 or 1) of at most ``sample_docs`` documents.
 
+    A fifth of them only sets the scale of the scores, so that a score is the chance of label 1.
     Texts of more than ``sample_chars`` characters aren't fitted to.  Rows without a label or a
     text are left out; of several labels of a document the lowest counts.
     """
@@ -73,11 +90,13 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, sample_docs: int = 2
     rows.sort(key=lambda row: row.doc_id)
     random = np.random.default_rng(seed)
     parts = [random.normal(0, 0.1, (WIDTH, 256, filters)), random.normal(0, 0.5, filters), np.zeros(1)]
-    texts, labels = [_bytes(row.text) for row in rows], [row.quality for row in rows]
+    texts, labels = [_bytes(row.text) for row in rows], np.array([row.quality for row in rows])
+    apart = np.arange(len(texts)) % 5 == 4
+    fitted_to = np.flatnonzero(~apart)
     first, second, step = [np.zeros_like(p) for p in parts], [np.zeros_like(p) for p in parts], 0
     window, each = np.arange(WIDTH)[:, None], np.arange(filters)
     for _ in range(rounds):
-        for batch in np.array_split(random.permutation(len(texts)), -(-len(texts) // 32) or 1):
+        for batch in np.array_split(random.permutation(fitted_to), -(-len(fitted_to) // 32) or 1):
             slopes, pairs = [np.zeros_like(p) for p in parts], _pairs(parts[0])
             for i in batch:
                 best, place = strongest(texts[i], pairs)
@@ -91,7 +110,10 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, sample_docs: int = 2
                 m += 0.1 * (slope - m)
                 v += 0.01 * (slope * slope - v)
                 p -= rate * m / (1 - 0.9 ** step) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-8)
-    return QualityModel(parts[0], parts[1], float(parts[2][0]))
+    pairs = _pairs(parts[0])
+    logits = np.array([strongest(texts[i], pairs)[0] @ parts[1] + parts[2][0] for i in np.flatnonzero(apart)])
+    slope, shift = _calibration(logits, labels[apart])
+    return QualityModel(parts[0], slope * parts[1], slope * float(parts[2][0]) + shift)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, accept: float = 0.7) -> DataFrame:

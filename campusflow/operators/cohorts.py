@@ -67,6 +67,36 @@ def cohort_counts_per_year(students: DataFrame) -> DataFrame:
     return long.where(F.col("students") > 0)
 
 
+def cohort_profile(students: DataFrame) -> DataFrame:
+    """Size and mean attendance, income, credits and expenses of each cohort that has students.
+
+    Null and -1 are unknown and left out of a mean.  A student's expenses are the sum of their
+    known amounts; those without any are left out.
+    """
+    amounts = F.filter(F.map_values("student_expenses"), lambda v: v.isNotNull())
+    spent = F.when(F.size(amounts) > 0, F.aggregate(amounts, F.lit(0).cast("long"), lambda a, v: a + v))
+    known = students.select("gpa", spent.alias("expenses"), *[
+        F.nullif(F.col(c), F.lit(S.INT_DEFAULT)).alias(c) for c in ("attendance", "income", "finished_credits")])
+    members = known.select("*", F.explode(F.array_compact(F.array(*[
+        F.when(G.in_cohort(c, F.col("gpa")), F.lit(c)) for c in S.COHORTS]))).alias("cohort"))
+    return members.groupBy("cohort").agg(
+        F.count("*").alias("students"), F.avg("attendance").alias("mean_attendance"), F.avg("income").alias("mean_income"),
+        F.avg("finished_credits").alias("mean_credits"), F.avg("expenses").alias("mean_expenses"))
+
+
+def grade_score_report(students: DataFrame) -> DataFrame:
+    """Scores behind each letter grade, per academic year and subject.
+
+    A student counts in a subject with both a letter and a known score under the same name.
+    """
+    graded = students.select("year_of_study", "scores", F.explode("grades").alias("subject", "grade")).select(
+        "year_of_study", "subject", "grade", F.try_element_at("scores", "subject").alias("score"))
+    both = graded.where(F.col("grade").isNotNull() & (F.col("score") != S.INT_DEFAULT))
+    return both.groupBy("year_of_study", "subject", "grade").agg(
+        F.count("*").alias("students"), F.avg("score").alias("mean_score"),
+        F.min("score").alias("min_score"), F.max("score").alias("max_score"))
+
+
 def students_per_year(scanned_rows: DataFrame) -> DataFrame:
     """Head count per academic year over every stored row, in ascending year."""
     return (scanned_rows.groupBy("year_of_study")

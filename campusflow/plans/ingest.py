@@ -13,7 +13,6 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,15 +80,16 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, table: KeyedTable, work_
 
 
 def stage_files(spark: SparkSession, batches: DataFrame, staging_path: str) -> tuple[DataFrame, DataFrame]:
-    """Type every element of every array file; returns (typed elements, file statuses)."""
+    """Type every element of every array file; returns (typed elements, file statuses).
+
+    Files are parsed once.  A file without elements leaves one row, which carries its status.
+    """
+    parsed = I.parse_batches(batches).select("batch_path", "status", F.posexplode_outer("elements").alias("position", "element"))
+    placed = parsed.withColumn("position", F.col("position").cast("long"))
     path = _fresh(staging_path)
-    parsed = I.parse_batches(batches).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        parsed.select("batch_path", "status").write.parquet(path + "/files")
-        I.typed_elements(parsed).write.parquet(path + "/elements")
-    finally:
-        parsed.unpersist()
-    return spark.read.parquet(path + "/elements"), spark.read.parquet(path + "/files")
+    I.type_records(placed, ["batch_path", "status", "position"], record_col="element").write.parquet(path)
+    staged = spark.read.parquet(path)
+    return staged.where(F.col("position").isNotNull()).drop("status"), staged.select("batch_path", "status")
 
 
 def ingest_files(spark: SparkSession, batches: DataFrame, table: KeyedTable, work_dir: str) -> DataFrame:
@@ -112,3 +112,23 @@ def ingest_lines_from_path(spark: SparkSession, input_path: str, table_path: str
     table = base_table(spark, table_path, key)
     work = work_dir or f"{table_path}/_work/{uuid.uuid4().hex[:12]}"
     return ingest_lines(spark, I.read_lines(spark, input_path), table, work)
+
+
+def ingest_landing_folder(spark: SparkSession, folder: str, table_path: str,
+                          key: Sequence[str] = ("id",), work_dir: str | None = None) -> DataFrame:
+    """Ingest a folder of raw ``.jsonl`` files into the keyed table at ``table_path``.
+
+    Quarantined lines, with their file and reason, are under ``<work_dir>/staged_lines-*/quarantined=true``.
+    """
+    work = work_dir or f"{table_path}/_work/{uuid.uuid4().hex[:12]}"
+    return ingest_lines(spark, I.read_landing_files(spark, folder), base_table(spark, table_path, key), work)
+
+
+def ingest_export_folder(spark: SparkSession, folder: str, table_path: str,
+                         key: Sequence[str] = ("id",), work_dir: str | None = None) -> DataFrame:
+    """Ingest a folder of JSON-array files into the keyed table at ``table_path``.
+
+    Rejected files, with the reason, are under ``<work_dir>/rejected_files-*``.
+    """
+    work = work_dir or f"{table_path}/_work/{uuid.uuid4().hex[:12]}"
+    return ingest_files(spark, I.read_export_files(spark, folder), base_table(spark, table_path, key), work)

@@ -23,6 +23,7 @@ from campusflow.operators import audits as A
 from campusflow.operators import changes as CH
 from campusflow.operators import cohorts as C
 from campusflow.operators.dominance import dominating_min
+from campusflow.operators.history import record_versions
 from campusflow.operators.latest import latest_per_key
 from campusflow.operators.risk_model import fail_risk
 from campusflow.plans import analytics as AN
@@ -131,6 +132,17 @@ def cohort_counts_per_year(spark: SparkSession, folder: str) -> DataFrame:
     return C.cohort_counts_per_year(_students(spark, folder))
 
 
+def cohort_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """How the students of the five cohorts differ in attendance, income, credits and expenses."""
+    return C.cohort_profile(current_students(
+        spark, table_path(folder, "student_store"), as_stored=("attendance", "income", "finished_credits", "student_expenses")))
+
+
+def grade_score_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores behind each letter grade per academic year and subject, to see whether grading is consistent."""
+    return C.grade_score_report(_students(spark, folder, ("grades", "scores")))
+
+
 def student_store_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored row as the analytics read it: null ints 0, null GPA 0.0, null collections empty."""
     return scan_store(_store(spark, folder))
@@ -278,6 +290,14 @@ def latest_record_per_id_year(spark: SparkSession, folder: str) -> DataFrame:
     return latest_per_key(typed, ("id", "year_of_study"), IN.LINE_ORDER).select(*S.RECORD_COLUMNS)
 
 
+def student_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every version of each student's record with the dates between which it held; returns that table."""
+    order = ("src_path", "line_no", "line_id")
+    versions = record_versions(_typed_lines(spark, folder, keep=order), "id", order, S.RECORD_COLUMNS,
+                               F.try_to_date(RP.line_day(F.col("src_path"))))
+    return _staged(spark, versions, "student-history")
+
+
 def ingest_json_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Intake lines loaded into an empty keyed base table; returns the table."""
     work = new_work_dir(spark, "ingest-lines")

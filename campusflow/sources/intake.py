@@ -37,36 +37,35 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(S.BATCHES_SCHEMA).parquet(path)
 
 
+def _file_path() -> Column:
+    """The path of the row's file as it is written, without URL escapes, so that paths sort by their own characters."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder of JSON-array files: one row per file with its path, whole text and modification time."""
     configure(spark)
     files = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
-    return files.select(F.col("_metadata.file_path").alias("batch_path"), F.col("value").alias("body"),
+    return files.select(_file_path().alias("batch_path"), F.col("value").alias("body"),
                         F.col("_metadata.file_modification_time").alias("received_at"))
 
 
 def read_landing_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read raw ``.jsonl`` landing files as intake lines.
+    """Read a folder of raw ``.jsonl`` landing files as intake lines; only a line feed ends a line.
 
     ``line_no`` is an order key within each file (increasing with position, not
-    necessarily consecutive): the split's byte offset scaled up plus the row's
-    position within the split, so no task ever has to see a whole file.
+    consecutive).  It adds a row's place in its part of the file to twice the byte at which
+    that part begins: a part has fewer lines than twice its bytes, so no task has to see a
+    whole file and files may be of any size.
     """
     configure(spark)
-    raw = spark.read.text(path).select(
+    raw = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path).select(
         F.col("value").alias("line"),
-        F.col("_metadata.file_path").alias("src_path"),
-        F.col("_metadata.file_block_start").alias("block_start"),
+        _file_path().alias("src_path"),
+        (F.col("_metadata.file_block_start") * 2 + F.monotonically_increasing_id() % F.lit(1 << 33)).alias("line_no"),
         F.col("_metadata.file_modification_time").alias("received_at"),
-        F.monotonically_increasing_id().alias("row_pos"),
-    )
-    return raw.select(
-        F.xxhash64("src_path", "block_start", "row_pos").alias("line_id"),
-        "src_path",
-        (F.col("block_start") * F.lit(1 << 24) + (F.col("row_pos") % F.lit(1 << 33))).alias("line_no"),
-        "line",
-        "received_at",
     )
+    return raw.select(F.xxhash64("src_path", "line_no").alias("line_id"), "src_path", "line_no", "line", "received_at")
 
 
 def _trimmed(text: Column) -> Column:

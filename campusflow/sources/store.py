@@ -32,9 +32,9 @@ def _scan_column(c: str):
     return F.coalesce(col, empty).alias(c)
 
 
-def scan_store(store: DataFrame) -> DataFrame:
-    """Every stored row, nulls replaced as the analytics reader sees them."""
-    return store.select(*[_scan_column(c) for c in store.columns if c in S.FIELD_BY_COLUMN])
+def scan_store(store: DataFrame, as_stored: tuple[str, ...] = ()) -> DataFrame:
+    """Every stored row, nulls replaced as the analytics reader sees them, except in the ``as_stored`` columns."""
+    return store.select(*[F.col(c) if c in as_stored else _scan_column(c) for c in store.columns if c in S.FIELD_BY_COLUMN])
 
 
 def one_row_per_id(scanned: DataFrame) -> DataFrame:
@@ -54,6 +54,10 @@ def one_row_per_id(scanned: DataFrame) -> DataFrame:
 
 
 def current_students(spark: SparkSession, path: str,
-                     columns: tuple[str, ...] = ("id", "name", "year_of_study", "gpa")) -> DataFrame:
-    """One scanned row per id with the given columns; the cohort jobs' input."""
-    return one_row_per_id(scan_store(read_store(spark, path, columns)))
+                     columns: tuple[str, ...] = ("id", "name", "year_of_study", "gpa"),
+                     as_stored: tuple[str, ...] = ()) -> DataFrame:
+    """One scanned row per id with the given columns; the cohort jobs' input.
+
+    ``as_stored`` columns come along with their nulls.
+    """
+    return one_row_per_id(scan_store(read_store(spark, path, columns + as_stored), as_stored))

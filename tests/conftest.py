@@ -14,6 +14,7 @@ def spark():
     work = tempfile.mkdtemp(prefix="campusflow-tests-")
     session = (SparkSession.builder.master("local[8]")
                .appName("campusflow-tests")
+               .config("spark.driver.memory", "6g")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")

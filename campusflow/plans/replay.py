@@ -111,7 +111,7 @@ def replay_outcome(store: DataFrame, typed_lines: DataFrame, all_days: DataFrame
         return prior
 
     # Every id's version per day it appears: the latest line of that day.
-    daily = latest_per_key(typed_lines.select("day", *IN.LINE_ORDER, *S.RECORD_COLUMNS),
+    daily = latest_per_key(typed_lines.select("day", *IN.LINE_ORDER, *_VERSION_COLS),
                            ("id", "day"), IN.LINE_ORDER)
 
     # Stored rows, as the analytics read them.

@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +30,8 @@ LEVELS = [1, 2]
 while LEVELS[-1] < 1 << 40:
     LEVELS.append(-(-LEVELS[-1] * 4 // 3))
 
+_EVEN = np.uint64((1 << 64) - 2)
+
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, str | None]]:
     for batch in batches:
@@ -71,8 +74,8 @@ def measured(docs: DataFrame, words: int, chunk: int = 4_000_000) -> DataFrame:
     return docs.mapInArrow(measure, "doc_id long, key long, n_shingles long, hashes binary, counts binary")
 
 
-def frequent_shingles(counted: DataFrame, most: int = 1 << 19, least: int = 8) -> np.ndarray:
-    """Hashes of the shingles that count as frequent: those found most often, ``most`` at the most.
+def frequent_shingles(counted: DataFrame, most: int = 1 << 19, least: int = 8) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of the shingles that count as frequent, those found most often, and their counts.
 
     The choice steers the size of the index only.  Results are the same for any choice.
     """
@@ -84,44 +87,61 @@ def frequent_shingles(counted: DataFrame, most: int = 1 << 19, least: int = 8) -
 
     totals = (counted.where("hashes is not null").select("hashes", "counts").mapInArrow(unpack, "hash long, n long")
               .groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
-    rows = totals.orderBy(F.desc("n"), "hash").limit(most).select("hash").toArrow()
-    return np.sort(rows["hash"].to_numpy().astype("<i8").view("<u8"))
+    rows = totals.orderBy(F.desc("n"), "hash").limit(most).toArrow()
+    hashes = rows["hash"].to_numpy().astype("<i8").view("<u8")
+    order = np.argsort(hashes)
+    return hashes[order], rows["n"].to_numpy()[order]
+
 
+def signatures(own: np.ndarray, frequent: np.ndarray, crowded: np.ndarray) -> np.ndarray:
+    """Index entries of one set: any two sets of similarity 3/4 or more have one in common.
 
-def signatures(own: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """Index entries of one set: any two sets of similarity 3/4 or more have one in common."""
+    ``crowded`` marks the shingles of ``frequent`` that are too common for one task.  Entries
+    made of these alone are odd numbers, all others are even.
+    """
     size = len(own)
     overlap = -(-3 * size // 4)
     at = np.searchsorted(frequent, own)
     often = np.zeros(size, bool)
     inside = at < len(frequent)
     often[inside] = frequent[at[inside]] == own[inside]
-    found = [own[~often][:size - overlap + 1]]
-    common = own[often]
+    found = [own[~often][:size - overlap + 1] & _EVEN]
+    common, busy = own[often], crowded[at[often]].astype(np.uint64)
     if len(common) >= overlap:
         level = bisect.bisect_right(LEVELS, size) - 1
         for meeting in (level, level + 1):  # smaller partners come up to this level, larger ones are met in theirs
             salt = mixed(np.array([meeting], np.uint64))
             classes = LEVELS[max(0, meeting - 1)] // 8
             if not classes:  # tiny sets: single shingles
-                found.append(mixed(common[:len(common) - overlap + 1] ^ salt))
+                single = slice(len(common) - overlap + 1)
+                found.append(mixed(common[single] ^ salt) & _EVEN | busy[single])
                 continue
             prefix = common[:len(common) - overlap + classes + 1]
             of = mixed(prefix) % np.uint64(classes)
             order = np.argsort(of, kind="stable")
-            prefix, of = prefix[order], of[order]
+            prefix, of, odd = prefix[order], of[order], busy[order]
             for apart in range(1, int(np.bincount(of.astype(np.int64)).max())):
                 pair = of[apart:] == of[:-apart]
-                found.append(mixed(prefix[:-apart][pair] * np.uint64(3) + prefix[apart:][pair] ^ salt))
+                marks = mixed(prefix[:-apart][pair] * np.uint64(3) + prefix[apart:][pair] ^ salt)
+                found.append(marks & _EVEN | odd[:-apart][pair] & odd[apart:][pair])
     return np.concatenate(found)
 
 
-def index_entries(docs: DataFrame, frequent: np.ndarray, words: int, buckets: int, chunk: int = 1_000_000) -> DataFrame:
-    """Packed index entries by bucket: ``bucket``, and arrays of signatures, text keys and set sizes."""
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+def _signed(batches: Iterator[pa.RecordBatch], words: int, shared: Broadcast) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Key, set size and index entries of each distinct text that has words."""
+    seen = set()
+    for key, text in _texts(batches):
+        if key not in seen:
+            seen.add(key)
+            own = shingle_set(text, words)
+            if len(own):
+                yield key, len(own), signatures(own, *shared.value)
+
 
+def index_entries(docs: DataFrame, shared: Broadcast, words: int, buckets: int, chunk: int = 1_000_000) -> DataFrame:
+    """Packed even index entries by bucket: ``bucket``, and arrays of signatures, text keys and set sizes."""
     def index(batches):
-        seen, found, keys, sizes, held = set(), [], [], [], 0
+        found, keys, sizes, held = [], [], [], 0
 
         def packed():
             marks = np.concatenate(found)
@@ -134,16 +154,11 @@ def index_entries(docs: DataFrame, frequent: np.ndarray, words: int, buckets: in
             return pa.RecordBatch.from_arrays([pa.array(present.astype("<i8")), *(pa.array(part, pa.binary()) for part in parts)],
                                               ["bucket", "marks", "keys", "sizes"])
 
-        for key, text in _texts(batches):
-            if key in seen:
-                continue
-            seen.add(key)
-            own = shingle_set(text, words)
-            if len(own):
-                found.append(signatures(own, shared.value))
-                keys.append(key)
-                sizes.append(len(own))
-                held += len(found[-1])
+        for key, size, marks in _signed(batches, words, shared):
+            found.append(marks[marks & np.uint64(1) == 0])
+            keys.append(key)
+            sizes.append(size)
+            held += len(found[-1])
             if held >= chunk:
                 yield packed()
                 found, keys, sizes, held = [], [], [], 0
@@ -167,6 +182,22 @@ def _meetings(bucket: pa.Table) -> pa.Table:
     return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
 
+def crowded_meetings(docs: DataFrame, shared: Broadcast, words: int) -> DataFrame:
+    """Texts that share an odd index entry, each with the entry's first text.
+
+    Any number of texts may share one: minima are combined before the shuffle, and the join can
+    be split.  The entries tell set sizes apart already.
+    """
+    def crowd(batches):
+        for key, _, marks in _signed(batches, words, shared):
+            odd = marks[marks & np.uint64(1) == 1]
+            yield pa.RecordBatch.from_arrays([pa.array(odd.view("<i8")), pa.array(np.full(len(odd), key, "<i8"))], ["mark", "b"])
+
+    entries = staged(docs.select("key", "text").mapInArrow(crowd, "mark long, b long"), "crowded-entries")
+    first = entries.groupBy("mark").agg(F.min("b").alias("a"))
+    return entries.join(first, "mark").where("a <> b").select("a", "b")
+
+
 def verified(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
     """The pairs ``a``, ``b`` of text keys whose whole shingle sets have a similarity of 3/4 or more."""
     def compare(batches):
@@ -261,13 +292,22 @@ def similar_groups(docs: DataFrame, words: int = 5, bucket_entries: int = 250_00
     Texts that meet in the index are first compared with one of them each.  Only texts that this
     leaves in different components are then compared with each other, so groups of many near
     copies need few comparisons, and no link between components is missed.
+
+    One task holds about ``bucket_entries`` entries of the index.  Shingles that more texts share
+    are matched by a join instead.
     """
     keyed = docs.select("doc_id", F.xxhash64("text").alias("key"), "text").where(F.col("text").isNotNull())
     counted = staged(measured(keyed, words), "shingle-counts")
     sizes = counted.where("hashes is null").select("doc_id", "key", "n_shingles")
     total = sizes.agg(F.sum("n_shingles")).first()[0] or 0
-    entries = index_entries(keyed, frequent_shingles(counted), words, total // 4 // bucket_entries + 1)
-    first = staged(entries.groupBy("bucket").applyInArrow(_meetings, "a long, b long").distinct(), "first-pairs")
+    frequent, counts = frequent_shingles(counted)
+    crowded = counts > bucket_entries
+    shared = docs.sparkSession.sparkContext.broadcast((frequent, crowded))
+    entries = index_entries(keyed, shared, words, total // 4 // bucket_entries + 1)
+    met = entries.groupBy("bucket").applyInArrow(_meetings, "a long, b long")
+    if crowded.any():
+        met = met.union(crowded_meetings(keyed, shared, words))
+    first = staged(met.distinct(), "first-pairs")
 
     wanted = first.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     texts = staged(keyed.select("key", "text").join(wanted, "key", "left_semi").dropDuplicates(["key"]), "compared-texts")

@@ -74,6 +74,8 @@ def test_similar_groups_match_all_pairs(docs, empty):
                 root[max(a, b)] = min(a, b)
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in shingle_join.similar_groups(docs).collect()}
     assert got == {i: (len(sets[i]), find(i)) for i in range(len(texts))}
+    crowded = shingle_join.similar_groups(docs, bucket_entries=10)  # most frequent shingles are matched by the join
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in crowded.collect()} == got
     assert shingle_join.similar_groups(empty).count() == 0
 
 
@@ -89,7 +91,8 @@ def test_any_similar_sets_share_a_signature():
                 continue
             often = np.sort(np.concatenate([own, other])[draw.random(len(own) + len(other)) < draw.choice([0, 0.5, 0.97, 1])])
             often = np.unique(often)
-            one, two = (shingle_join.signatures(x, often) for x in (own, other))
+            crowded = draw.random(len(often)) < 0.7
+            one, two = (shingle_join.signatures(x, often, crowded) for x in (own, other))
             assert len(np.intersect1d(one, two))
 
 

@@ -11,10 +11,11 @@ job, so every write produces a new immutable *version* directory:
 Each write attempt goes to a folder of its own (``version-<n>-<attempt>``) and
 counts only once its write job has committed (the committer's ``_SUCCESS``
 marker).  A job that dies mid-write leaves the previous version current and its
-partial folder is simply ignored; nothing is ever overwritten or deleted.  A
+partial folder is simply ignored; nothing is ever overwritten.  A
 retried write of the same version produces the same rows, so when two attempts
 committed, either can be read.  This assumes one writer per table at a time.
-Older versions stay readable for audits and time travel.
+Older versions stay readable for audits and time travel, unless ``keep`` limits
+how many of its own versions a writer leaves behind.
 
 For a keyed store with native upserts (for example a wide-column database through
 its Spark connector), pass ``fmt`` and ``options``: reads become
@@ -41,24 +42,34 @@ def filesystem(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller itself wrote earlier in this run."""
+    fs, folder = filesystem(spark, path)
+    fs.delete(folder, True)
+
+
 class KeyedTable:
     """A table with a key: read, replace rows by key, or replace everything.
 
     ``path`` is the table folder (Parquet) or ``None`` for an external store
     addressed by ``fmt`` and ``options``; ``schema`` declares the column types
-    every version is written and read with.
+    every version is written and read with.  With ``keep``, only the last ``keep``
+    versions written through this object stay; those of other writers or earlier
+    runs are never touched.
     """
 
     def __init__(self, spark: SparkSession, path: str | None, key: Sequence[str],
                  schema: T.StructType | None = None, fmt: str = "parquet",
-                 options: dict[str, str] | None = None):
+                 options: dict[str, str] | None = None, keep: int | None = None):
         self.spark = spark
         self.path = path.rstrip("/") if path else path
         self.key = list(key)
         self.schema = schema
         self.fmt = fmt
         self.options = dict(options or {})
+        self.keep = keep
         self._version: int | None = None
+        self._written: dict[int, list[str]] = {}
 
     @property
     def external(self) -> bool:
@@ -142,8 +153,13 @@ class KeyedTable:
             version = self.current_version() + 1
         if self.schema is not None:
             df = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-        df.write.parquet(self._new_attempt_path(version))
+        path = self._new_attempt_path(version)
+        df.write.parquet(path)
         self._version = max(version, self._version or 0)
+        self._written.setdefault(version, []).append(path)
+        while self.keep and len(self._written) > self.keep:
+            for old in self._written.pop(min(self._written)):
+                remove_folder(self.spark, old)
         return version
 
     # --- keyed writes -------------------------------------------------------------

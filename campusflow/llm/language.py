@@ -1,21 +1,22 @@
 """Language identification: sparse multinomial logistic regression on TF-IDF character n-grams.
 
-Document frequencies come from all training documents.  Weights are fitted on a bounded
-sample with follow-the-regularised-leader steps and elastic-net penalties, which leave most
-of them at zero; a temperature fitted on rows set apart then makes the scores probabilities.
+Languages and document frequencies come from all training documents.  Weights are fitted on
+a bounded sample of each language with follow-the-regularised-leader steps and elastic-net
+penalties, which leave most of them at zero; a temperature fitted on rows set apart then
+makes the scores probabilities.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from campusflow.llm.encoding import texts_of
-from campusflow.llm.tables import bounded_sample
 
 FEATURES = 1 << 14
 UNDETERMINED = "und"
@@ -68,35 +69,66 @@ def document_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
     return np.array([found.get(i, 0) for i in range(FEATURES)]), found.get(-1, 0)
 
 
-def train_language_model(docs: DataFrame, sample_docs: int = 3000, sample_chars: int = 20_000, rounds: int = 3,
-                         rate: float = 2.0, lasso: float = 2e-4, ridge: float = 1e-4) -> LanguageModel:
+def _texts_by_language(known: DataFrame, sample_docs: int, least_docs: int, sample_chars: int) -> list[Row]:
+    """Distinct texts of each language, those with the smallest hashes, in the order of these."""
+    excerpts = known.select("lang", F.substring("text", 1, sample_chars).alias("text"))
+    place = F.pmod(F.xxhash64(F.lit("sample"), "text"), F.lit(1 << 40))
+    sizes = {row.lang: max(row.n, 1) for row in excerpts.groupBy("lang").agg(F.approx_count_distinct(place, 0.02).alias("n")).collect()}
+    if not sizes:
+        return []
+    wanted = {lang: max(least_docs, round(sample_docs * n / sum(sizes.values()))) for lang, n in sizes.items()}
+    # A little more than wanted is drawn, as the numbers of texts are estimates.
+    below = [(lang, int(min(1.0, (1.2 * wanted[lang] + 50) / n) * (1 << 40))) for lang, n in sizes.items()]
+    limits = known.sparkSession.createDataFrame(below, "lang string, below long")
+    drawn = (excerpts.withColumn("place", place).join(F.broadcast(limits), "lang").where("place < below")
+             .select("place", "lang", "text").distinct().collect())
+    rows, taken = [], Counter()
+    for row in sorted(drawn):
+        taken[row.lang] += 1
+        if taken[row.lang] <= wanted[row.lang]:
+            rows.append(row)
+    return rows
+
+
+def train_language_model(docs: DataFrame, sample_docs: int = 3000, least_docs: int = 100, sample_chars: int = 20_000,
+                         rounds: int = 3, rate: float = 2.0, lasso: float = 2e-4, ridge: float = 1e-4) -> LanguageModel:
     """Fit on ``text`` and ``lang`` of ``docs``; rows without either are left out.
 
-    Weights and temperature see at most ``sample_docs`` documents of up to ``sample_chars`` characters.
+    Every language of these rows can be predicted.  Weights and temperature see about ``sample_docs``
+    distinct texts, dealt by the languages' numbers of texts, but ``least_docs`` of each language
+    that has so many; of longer texts they see the first ``sample_chars`` characters.
     """
     known = docs.where("text is not null and lang is not null").select("text", "lang")
     found, total = document_frequencies(known)
     idf = np.log((1 + total) / (1 + found)) + 1
-    rows = bounded_sample(known.where(F.length("text") <= sample_chars), sample_docs, "text", "lang")
+    rows = _texts_by_language(known, sample_docs, least_docs, sample_chars)
     languages = sorted({row.lang for row in rows})
-    inputs = [_features(row.text, idf) for row in rows]
+    inputs = []
+    for row in rows:
+        features = _features(row.text, idf)
+        at = np.flatnonzero(features)
+        inputs.append((at, features[at]))
     targets = [languages.index(row.lang) for row in rows]
     shape = (FEATURES, len(languages))
     lead, squares, weights = np.zeros(shape), np.zeros(shape), np.zeros(shape)
-    apart = {i for i in range(len(rows)) if i % 5 == 4}
+    seen, apart = Counter(), set()
+    for i, target in enumerate(targets):  # every fifth text of a language, so that none is only set apart
+        seen[target] += 1
+        if seen[target] % 5 == 0:
+            apart.add(i)
     for _ in range(rounds):
         for i in (i for i in range(len(rows)) if i not in apart):
-            at = np.flatnonzero(inputs[i])
-            error = _probabilities(inputs[i][at] @ weights[at])
+            at, values = inputs[i]
+            error = _probabilities(values @ weights[at])
             error[targets[i]] -= 1
-            slope = np.outer(inputs[i][at], error)
+            slope = np.outer(values, error)
             more = squares[at] + slope * slope
             lead[at] += slope - (np.sqrt(more) - np.sqrt(squares[at])) / rate * weights[at]
             squares[at] = more
             weights[at] = -np.sign(lead[at]) * np.maximum(np.abs(lead[at]) - lasso, 0) / ((1 + np.sqrt(more)) / rate + ridge)
     temperature = 1.0
     if apart:
-        logits = np.array([inputs[i] @ weights for i in sorted(apart)])
+        logits = np.array([values @ weights[at] for at, values in (inputs[i] for i in sorted(apart))])
         own = np.arange(len(apart)), [targets[i] for i in sorted(apart)]
         temperature = min(np.geomspace(0.05, 10, 60), key=lambda t: -np.log(_probabilities(logits / t)[own] + 1e-12).sum())
     return LanguageModel(languages, idf, weights, float(temperature))

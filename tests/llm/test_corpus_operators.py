@@ -212,6 +212,20 @@ def test_vector_groups_match_brute_force(spark):
     assert vector_groups(frame.limit(0)).count() == 0
 
 
+def test_rare_languages_and_those_of_long_texts_are_predicted(spark):
+    draw = random.Random(12)
+
+    def text(signs, words=20):
+        return " ".join("".join(draw.choices(signs, k=4)) for _ in range(words))
+
+    rows = [(text("abcde"), "xx") for _ in range(2000)] + [("the same text", "xx")] * 500
+    rows += [(text("vwxyz"), "yy") for _ in range(4)] + [(text("klmno", 6000), "zz") for _ in range(6)]
+    model = language.train_language_model(spark.createDataFrame(rows, "text string, lang string"), sample_docs=200)
+    new = spark.createDataFrame([(i, text(signs)) for i, signs in enumerate(["abcde", "vwxyz", "klmno"])], "doc_id long, text string")
+    got = {r.doc_id: r.lang_pred for r in language.predict_languages(new, model).collect()}
+    assert got == {0: "xx", 1: "yy", 2: "zz"}
+
+
 def test_language_and_quality_on_held_out_rows(spark, empty):
     draw = random.Random(9)
     kinds = {"xx": "abcde", "yy": "vwxyz"}

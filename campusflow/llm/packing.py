@@ -1,6 +1,7 @@
 """Fixed-length training sequences that hold every source in its target proportion.
 
-Documents are encoded once into blocks.  In a block each source has a queue, and
+Documents are spread by a hash and encoded once into blocks, so that a block holds all
+sources in about their overall shares, however the table is stored.  In a block each source has a queue, and
 sequences are filled by deficit round-robin: with every sequence a source earns its
 share of the tokens, and the source that is owed most sends its next document.  What a
 source is owed carries on from sequence to sequence and from block to block; the debt at
@@ -31,7 +32,7 @@ sequence_id long, offset long"""
 
 
 def encoded_blocks(docs: DataFrame, tokenizer: str, end_id: int, block_tokens: int) -> DataFrame:
-    """Blocks of about ``block_tokens`` ids: whole documents, each closed by ``end_id``."""
+    """Blocks of about ``block_tokens`` ids: whole documents in the order of a hash, each closed by ``end_id``."""
     types = pa.schema([("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("sources", pa.list_(pa.string())),
                        ("lengths", pa.list_(pa.int64())), ("ids", pa.binary()),
                        ("totals", pa.list_(pa.struct([("source", pa.string()), ("tokens", pa.int64())])))])
@@ -63,7 +64,10 @@ def encoded_blocks(docs: DataFrame, tokenizer: str, end_id: int, block_tokens: i
         if doc_ids:
             yield block()
 
-    return docs.select("doc_id", F.col("source").cast("string").alias("source"), "text").mapInArrow(blocks, BLOCK_SCHEMA)
+    rows = docs.select("doc_id", F.col("source").cast("string").alias("source"), "text")
+    # Sorted too, since a partition receives its rows in the order of storage.
+    spread = rows.withColumn("place", F.xxhash64("doc_id", "text")).repartition("place").sortWithinPartitions("place")
+    return spread.drop("place").mapInArrow(blocks, BLOCK_SCHEMA)
 
 
 def sequence_lengths(tokens: int, window: int) -> list[int]:

@@ -115,6 +115,17 @@ def test_packing_holds_each_id_once(docs, empty):
     assert packing.pack(empty, TOKENIZER).count() == 0
 
 
+def test_packing_mixes_sources_that_are_stored_apart(spark):
+    rows = [(i, " ".join(_words(i, 30)), "abc"[i // 400]) for i in range(1200)]
+    stored = spark.createDataFrame(rows, "doc_id long, text string, source string").coalesce(1)
+    sequences = {}
+    for r in packing.pack(stored, TOKENIZER, block_tokens=20_000).collect():
+        sequences.setdefault(r.sequence_id, []).append(r)
+    full = [pieces for pieces in sequences.values() if sum(r.length for r in pieces) == 1024]
+    mixed = [pieces for pieces in full if {r.source for r in pieces} == set("abc")]
+    assert len(full) > 50 and len(mixed) >= 0.9 * len(full)
+
+
 def test_token_store_round_trip(spark, docs, empty):
     path, own = new_work_dir(spark, "store"), TextEncoder(TOKENIZER)
     token_store.write_token_store(docs, path, TOKENIZER, block_bytes=5000)

@@ -15,9 +15,13 @@ from campusflow.llm.tables import staged
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a recognisable language: null texts and texts without a letter."""
+    """Drop documents that are in no language: null texts and texts without a letter.
+
+    A text with letters stays, also where no document has a language to learn from.
+    """
     found = language.predict_languages(docs, language.train_language_model(docs), keep=tuple(docs.columns))
-    return found.where(F.col("lang_pred") != language.UNDETERMINED).select(*docs.columns)
+    lettered = F.col("text").rlike(r"\p{L}")
+    return found.where((F.col("lang_pred") != language.UNDETERMINED) | lettered).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

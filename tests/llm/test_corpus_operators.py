@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from campusflow.llm import language, mixing, packing, quality, secret_scan, shingle_join, token_counts, token_store
 from campusflow.llm.encoding import TextEncoder
 from campusflow.llm.shingles import shingle_set
@@ -223,6 +224,12 @@ def test_vector_groups_match_brute_force(spark):
     assert vector_groups(frame.limit(0)).count() == 0
 
 
+def test_unlabelled_documents_stay_in_the_corpus(spark):
+    rows = [(0, "plain words", None), (1, "日本", None), (2, "12 34", None), (3, None, None), (4, "", None)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.identify_languages(spark, frame, "").collect()} == {0, 1}
+
+
 def test_rare_languages_and_those_of_long_texts_are_predicted(spark):
     draw = random.Random(12)
 

@@ -2,8 +2,8 @@
 
 Vectors of one label are dealt into shards.  A shard gets a hierarchical navigable
 small-world graph, which every shard of the label queries.  A beam is widened while all it
-holds is within reach, and all beams are widened until samples compared with every vector
-of the shard show the wanted recall.  Pairs found are checked by their cosine.
+holds is within reach, and all beams are widened until samples find their nearest vectors of
+the shard at the wanted recall.  Where that would take wide beams, all vectors are compared.
 """
 
 from __future__ import annotations
@@ -92,29 +92,47 @@ class SmallWorld:
         return np.take_along_axis(found, order, 1), np.take_along_axis(near, order, 1)
 
 
-def near_pairs(graph: SmallWorld, queries: np.ndarray, least: float, recall: float = 0.99, audits: int = 64) -> np.ndarray:
-    """Pairs (query, row) with a cosine of ``least`` or more, at the wanted recall on audited queries."""
+def _searched_pairs(graph: SmallWorld, queries: np.ndarray, least: float, beam: int) -> np.ndarray:
+    """Pairs (query, row) that the graph finds; a query's beam is widened while all it holds is within reach."""
+    n = len(graph.x)
+    parts, waiting, wide = [], np.arange(len(queries)), min(beam, n)
+    while len(waiting):
+        full = []
+        for part in np.array_split(waiting, -(-len(waiting) * max(wide, 64) // 65536)):
+            found, near = graph.search(queries[part], wide)
+            more = (near[:, -1] >= least) & (wide < n)
+            full.append(part[more])
+            row, column = np.nonzero((near >= least) & ~more[:, None])
+            parts.append(np.stack([part[row], found[row, column]], 1))
+        waiting, wide = np.concatenate(full), min(2 * wide, n)
+    return np.concatenate(parts)
+
+
+def near_pairs(graph: SmallWorld, queries: np.ndarray, least: float, same: bool = False, recall: float = 0.99,
+               audits: int = 64, nearest: int = 8) -> np.ndarray:
+    """Pairs (query, row) with a cosine of ``least`` or more.
+
+    A beam is accepted when audited queries find their ``nearest`` rows with it at the wanted
+    recall, however far away these are, so that there is always something to find.  With
+    ``same``, query i is row i, which doesn't count as found.  Beams over a sixteenth of the
+    rows cost more than comparing with all rows, which is done when no smaller one is accepted.
+    """
     n, beam = len(graph.x), 32
     sample = np.unique(np.linspace(0, len(queries) - 1, audits).astype(np.int64))
-    truth = queries[sample] @ graph.x.T >= least
-    while True:
-        parts, waiting, wide = [], np.arange(len(queries)), min(beam, n)
-        while len(waiting):
-            full = []
-            for part in np.array_split(waiting, -(-len(waiting) * max(wide, 64) // 65536)):
-                found, near = graph.search(queries[part], wide)
-                more = (near[:, -1] >= least) & (wide < n)
-                full.append(part[more])
-                row, column = np.nonzero((near >= least) & ~more[:, None])
-                parts.append(np.stack([part[row], found[row, column]], 1))
-            waiting, wide = np.concatenate(full), min(2 * wide, n)
-        pairs = np.concatenate(parts)
-        hit = np.isin(pairs[:, 0], sample).sum()
-        if hit >= recall * truth.sum():
-            return pairs
-        if beam >= n:  # the graph itself leaves rows out of reach: compare with all rows
-            return np.concatenate([np.argwhere(queries[i:i + 512] @ graph.x.T >= least) + [i, 0] for i in range(0, len(queries), 512)])
+    while beam <= n // 16:
+        cosines = queries[sample] @ graph.x.T
+        truth = (cosines >= least).sum()
+        found, near = graph.search(queries[sample], beam)
+        if same:
+            cosines[np.arange(len(sample)), sample] = -np.inf
+            near[found == sample[:, None]] = -np.inf
+        edge = np.partition(cosines, n - nearest, axis=1)[:, n - nearest, None] - 1e-9
+        if np.minimum((near >= edge).sum(1), nearest).sum() >= recall * nearest * len(sample):
+            pairs = _searched_pairs(graph, queries, least, beam)
+            if np.isin(pairs[:, 0], sample).sum() >= recall * truth:
+                return pairs
         beam *= 4
+    return np.concatenate([np.argwhere(queries[i:i + 512] @ graph.x.T >= least) + [i, 0] for i in range(0, len(queries), 512)])
 
 
 def _linked(table: pa.Table, least: float) -> pa.Table:
@@ -127,7 +145,7 @@ def _linked(table: pa.Table, least: float) -> pa.Table:
     first, second = np.flatnonzero(own == low), np.flatnonzero(own == high)
     if not len(first) or not len(second):
         return pa.table({"vec_id": ids[:0], "links": ids[:0], "root": ids[:0]})
-    pairs = near_pairs(SmallWorld(x[second]), x[first], least)
+    pairs = near_pairs(SmallWorld(x[second]), x[first], least, same=low == high)
     one, other = first[pairs[:, 0]], second[pairs[:, 1]]
     code = np.unique(np.minimum(one, other) * len(ids) + np.maximum(one, other))
     one, other = code // max(len(ids), 1), code % max(len(ids), 1)

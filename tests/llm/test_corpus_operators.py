@@ -13,7 +13,7 @@ from campusflow.llm import language, mixing, packing, quality, secret_scan, shin
 from campusflow.llm.encoding import TextEncoder
 from campusflow.llm.shingles import shingle_set
 from campusflow.llm.top_products import top_products
-from campusflow.llm.vector_groups import vector_groups
+from campusflow.llm.vector_groups import SmallWorld, near_pairs, vector_groups
 from campusflow.session import new_work_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, block string, key string"
@@ -224,6 +224,18 @@ def test_vector_groups_match_brute_force(spark):
     assert vector_groups(frame.limit(0)).count() == 0
 
 
+def test_links_of_vectors_beside_a_crowd_are_found():
+    draw, n = np.random.default_rng(3), 3000
+    rows = draw.normal(size=64) + 0.3 * draw.normal(size=(n, 64))
+    queries = draw.normal(size=(n, 64))
+    linked = np.setdiff1d(np.arange(5, n, 30), np.linspace(0, n - 1, 64).astype(int))  # none of the evenly spaced queries
+    rows[linked] = draw.normal(size=(len(linked), 64))
+    queries[linked] = rows[linked] + 0.2 * draw.normal(size=(len(linked), 64))
+    rows, queries = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in (rows, queries))
+    want = np.argwhere(queries @ rows.T >= 0.93)
+    assert len(want) == 98 and len(near_pairs(SmallWorld(rows), queries, 0.93)) >= 0.99 * len(want)
+
+
 def test_unlabelled_documents_stay_in_the_corpus(spark):
     rows = [(0, "plain words", None), (1, "日本", None), (2, "12 34", None), (3, None, None), (4, "", None)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")

@@ -27,6 +27,8 @@ ALPHABETS = (
     (r"^(?=.*[a-f])(?=.*[0-9])[0-9a-f]+$", "0123456789abcdef"),
     (r"^(?=.*[A-F])(?=.*[0-9])[0-9A-F]+$", "0123456789ABCDEF"),
     (r"^(?=.*[A-Z])(?=.*[2-7])[A-Z2-7]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
+    (r"^(?=.*[a-z])(?=.*[0-9])[0-9a-z]+$", "0123456789abcdefghijklmnopqrstuvwxyz"),
+    (r"^(?=.*[A-Z])(?=.*[0-9])[0-9A-Z]+$", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
     (r"^(?=.*[A-Z])(?=.*[a-z])(?=.*[0-9])[A-Za-z0-9+/]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
     (r"^(?=.*[A-Z])(?=.*[a-z])(?=.*[0-9])[A-Za-z0-9_-]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_"),
 )

@@ -188,6 +188,18 @@ def test_secrets_known_and_random(spark, empty):
     assert secret_scan.find_secrets(empty).count() == 0
 
 
+def test_random_strings_of_one_letter_case_with_digits(spark):
+    # Invented keys, drawn for this test.
+    draw, signs = random.Random(6), "0123456789abcdefghijklmnopqrstuvwxyz"
+    keys = ["".join(draw.choices(signs, k=100)) for _ in range(20)]
+    keys += [key.upper() for key in keys]
+    wording = ["chapter12ofthehandbookaboutthehistoryofthetownandthepeoplewholivedthere", "SECTION9OFTHEREPORTONTHESTATEOFTHEROADS"]
+    rows = spark.createDataFrame(list(enumerate([f"see {text} there" for text in keys + wording])), "doc_id long, text string")
+    got = {r.doc_id: r.found for r in secret_scan.find_secrets(rows).select("doc_id", secret_scan.written("spans").alias("found")).collect()}
+    assert sum(got[i] == "random:4:104" for i in range(40)) >= 36
+    assert got[40] == got[41] == ""
+
+
 def _vectors(spark):
     draw = np.random.default_rng(5)
     x = draw.normal(size=(400, 16))

@@ -19,7 +19,7 @@ _WORD_BORDER = re.compile(r" (?=\S)")
 
 # Byte-level vocabularies write a byte as its Latin-1 character where that is visible, the others as U+0100 onwards.
 _HIDDEN = [*range(33), *range(127, 161), 173]
-_BYTE_SIGNS = {byte: 256 + i for i, byte in enumerate(_HIDDEN)}
+BYTE_SIGNS = {byte: 256 + i for i, byte in enumerate(_HIDDEN)}
 
 
 # Signs that make a piece of their own behind letters.
@@ -92,7 +92,7 @@ class TextEncoder:
         """Ids of a part of a text; letters alone, or behind a space, go straight to the library's model."""
         if not piece[piece.startswith(" "):].isalpha():
             return self._ids(piece)
-        signs = piece.encode().decode("latin-1").translate(_BYTE_SIGNS)
+        signs = piece.encode().decode("latin-1").translate(BYTE_SIGNS)
         return [token.id for token in self._model.tokenize(signs)]
 
     def _whole(self, text: str) -> bytes:

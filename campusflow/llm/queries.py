@@ -8,18 +8,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusflow.llm import (
-    language, mixing, packing, quality, secret_scan, shingle_join, token_counts, token_store, top_products, vector_groups)
+    language, mixing, packing, quality, repeats, secret_scan, shingle_join, token_alignment, token_counts, token_store,
+    top_products, vector_groups, whitening)
 from campusflow.session import new_work_dir
 
 TOKENIZER = "byte_bpe_50k.json"
+OTHER_TOKENIZER = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def tokenizer_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_path(name: str = TOKENIZER) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,3 +88,26 @@ def largest_products(spark: SparkSession, folder: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The group of each vector when those of one label with a cosine of 0.93 or more are linked."""
     return vector_groups.vector_groups(_table(spark, folder, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 50 words or more that earlier documents have."""
+    docs = _table(spark, folder, "documents")
+    space = F.lit(r"[\x20\x09-\x0D]+")
+    words = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), space, F.lit(" ")), F.lit(" "))
+    n_words = F.when(F.length(words) > 0, F.length(words) - F.length(F.replace(words, F.lit(" "), F.lit(""))) + 1).otherwise(0)
+    whole = docs.select("doc_id", n_words.cast("long").alias("n_words"), F.sha2(words, 256).alias("whole"))
+    changed = repeats.without_repeats(docs).select("doc_id", "n_removed", F.sha2("text", 256).alias("left"))
+    return whole.join(changed, "doc_id", "left").select(
+        "doc_id", "n_words", F.coalesce("n_removed", F.lit(0).cast("long")).alias("n_removed"), F.coalesce("left", "whole").alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how common their pairs are in the corpus."""
+    docs = _table(spark, folder, "documents")
+    return token_alignment.align_tokens(docs, tokenizer_path(), tokenizer_path(OTHER_TOKENIZER)).withColumnRenamed("groups", "groups_sha256")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """All vectors on their four leading principal components, scaled to variance 1."""
+    return whitening.whiten(_table(spark, folder, "embeddings"))

@@ -35,9 +35,10 @@ def _chunk_words(data: bytes) -> np.ndarray:
     return mixed(np.add.reduceat(_BYTE[signs[at]] * factor, first))
 
 
-def word_hashes(text: str) -> np.ndarray:
-    """A hash of each word in order: runs without ASCII white space, A-Z lower-cased."""
-    data, parts, start = text.encode("utf-8", "surrogatepass").lower(), [], 0
+def word_hashes(text: str, lower: bool = True) -> np.ndarray:
+    """A hash of each word in order: runs without ASCII white space, A-Z lower-cased unless ``lower`` is false."""
+    data, parts, start = text.encode("utf-8", "surrogatepass"), [], 0
+    data = data.lower() if lower else data
     while start < len(data):
         border = _SPACE.search(data, start + _CHUNK)
         stop = border.start() if border else len(data)

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from campusflow.llm.encoding import BYTE_SIGNS, texts_of
 from campusflow.llm.tables import staged
 
-# Both kinds of tokenizer start a new token at a space between visible characters.
-_BORDER = re.compile(r"(?<=\S) (?=\S)")
+# Both kinds of tokenizer start a new token at a space or line end between visible characters, and at a sign behind a letter.
+_BORDER = re.compile(r"(?<=\S)(?=[ \n]\S)|(?<=[^\W\d_²])(?=[.,;:!?])")
 _SPACE_SIGN = "▁"
 _MEMO_WORDS, _MEMO_LENGTH = 300_000, 64
 
@@ -50,15 +50,16 @@ class Aligner:
         self.first_bytes = {i: bytes(signs.get(c, ord(c) & 255) for c in entry) for entry, i in entries}
         pieces = [self.second.id_to_piece(i) for i in range(self.second.vocab_size())]
         self.second_bytes = [piece_bytes(piece) for piece in pieces]
-        self.by_word = not any(_SPACE_SIGN in piece.lstrip(_SPACE_SIGN) for piece in pieces)
+        self.by_word = not any(_SPACE_SIGN in piece.lstrip(_SPACE_SIGN) or "\n" in piece or re.search(r"[^\W\d_²][.,;:!?]", piece) for piece in pieces)
         self.memo: dict[str, tuple | None] = {}
 
     def _word(self, word: str) -> tuple[int, int, bytes, str] | None:
-        """Numbers of tokens, links and groups of a space and ``word``; None if the tokens' bytes differ from these."""
-        one = self.first.encode(" " + word, add_special_tokens=False).ids
-        two = self.second.encode(word)
+        """Numbers of tokens, links and groups of a part of a text; None if the tokens' bytes differ from it."""
+        one = self.first.encode(word, add_special_tokens=False).ids
+        # The model puts a space before what it encodes.  Parts without one go behind a line end, and both are left out.
+        two = self.second.encode(word[1:]) if word.startswith(" ") else self.second.encode("\n" + word)[2:]
         own, other = [self.first_bytes[i] for i in one], [self.second_bytes[i] for i in two]
-        if not b"".join(own) == b"".join(other) == f" {word}".encode():
+        if not b"".join(own) == b"".join(other) == word.encode():
             return None
         links, groups, i, j = [], [], 0, 0
         while i < len(one):
@@ -89,7 +90,9 @@ class Aligner:
 
         Nothing where the text is empty or one of the tokenizers doesn't keep its bytes.
         """
-        words = [self._known(word) for word in (_BORDER.split(text) if self.by_word else [text])] if text and _SPACE_SIGN not in text else [None]
+        if not text or _SPACE_SIGN in text:
+            return 0, 0, b"", ""
+        words = [self._known(word) for word in (_BORDER.split(" " + text) if self.by_word else [" " + text])]
         if None in words:
             return 0, 0, b"", ""
         one, two, links, groups = zip(*words)

@@ -99,7 +99,7 @@ def _aligned_by_brute_force(text):
 
 def test_alignment_of_words_is_that_of_the_whole_text():
     own, draw = token_alignment.aligner(*TOKENIZERS), random.Random(4)
-    parts = [" ", "  ", "   ", "\n", " \n", "The", "é", "<|endoftext|>", "<s>", "</s>", "<unk>", "\x1c", "\x85", "\xa0", "'s", "12", ". ", "日本", "😀", "s", "▁", "\t", "<0x0A>"]
+    parts = [" ", "  ", "   ", "\n", " \n", "The", "é", "<|endoftext|>", "<s>", "</s>", "<unk>", "\x1c", "\x85", "\xa0", "'s", "12", ". ", "日本", "😀", "s", "▁", "\t", "<0x0A>", "²", ".", "!?", "\n.", ",\n"]
     for _ in range(3000):
         text = "".join(draw.choices(parts, k=draw.randint(0, 9)))
         one, two, links, groups = own.align(text)

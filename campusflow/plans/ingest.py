@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from campusflow import schema as S
 from campusflow.operators.latest import latest_per_key
+from campusflow.sources import array_files as AF
 from campusflow.sources import intake as I
 from campusflow.sources.keyed_table import KeyedTable
 
@@ -92,16 +93,37 @@ def stage_files(spark: SparkSession, batches: DataFrame, staging_path: str) -> t
     return staged.where(F.col("position").isNotNull()).drop("status"), staged.select("batch_path", "status")
 
 
-def ingest_files(spark: SparkSession, batches: DataFrame, table: KeyedTable, work_dir: str) -> DataFrame:
-    """Load JSON-array export files into ``table``; rejected files go to a side table."""
-    elements, files = stage_files(spark, batches, f"{work_dir}/staged_files")
+def stage_array_files(spark: SparkSession, folder: str, work_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Type every element of the JSON-array files under ``folder``; returns (typed elements, file statuses).
+
+    Files may be of any size.  ``position`` increases with an element's place in its file.
+    """
+    segments = AF.scan_array_files(spark, folder, _fresh(f"{work_dir}/file_pieces"))
+    placed = segments.select("batch_path", "kind", "segment", F.posexplode_outer("elements").alias("place", "element"))
+    path = _fresh(f"{work_dir}/staged_files")
+    # An element takes two bytes at least, so places never reach the next segment.
+    position = F.when(F.col("place").isNotNull(), F.col("segment") + F.col("place")).alias("position")
+    I.type_records(placed.select("batch_path", "kind", position, "element"), ["batch_path", "kind", "position"], record_col="element").write.parquet(path)
+    staged = spark.read.parquet(path)
+    statuses = AF.file_statuses(spark, folder, staged.select("batch_path", "kind"))
+    rejected = statuses.where(F.col("status") != "ok")
+    elements = staged.where(F.col("position").isNotNull()).drop("kind").join(rejected, "batch_path", "left_anti")
+    return elements, statuses
+
+
+def _load_elements(elements: DataFrame, files: DataFrame, table: KeyedTable, work_dir: str) -> DataFrame:
+    """Write rejected files to a side table and upsert the latest element per key; returns the table."""
     (files.where(F.col("status") != "ok").select("batch_path", F.col("status").alias("reason"))
      .write.parquet(_fresh(f"{work_dir}/rejected_files")))
-    latest = latest_per_key(elements, table.key, FILE_ORDER)
-    table.upsert(latest)
+    table.upsert(latest_per_key(elements, table.key, FILE_ORDER))
     return table.read()
 
 
+def ingest_files(spark: SparkSession, batches: DataFrame, table: KeyedTable, work_dir: str) -> DataFrame:
+    """Load JSON-array export files into ``table``; rejected files go to a side table."""
+    return _load_elements(*stage_files(spark, batches, f"{work_dir}/staged_files"), table, work_dir)
+
+
 def base_table(spark: SparkSession, path: str, key: Sequence[str] = ("id",)) -> KeyedTable:
     return KeyedTable(spark, path, key, S.RECORD_SCHEMA)
 
@@ -126,9 +148,9 @@ def ingest_landing_folder(spark: SparkSession, folder: str, table_path: str,
 
 def ingest_export_folder(spark: SparkSession, folder: str, table_path: str,
                          key: Sequence[str] = ("id",), work_dir: str | None = None) -> DataFrame:
-    """Ingest a folder of JSON-array files into the keyed table at ``table_path``.
+    """Ingest a folder of JSON-array files of any size into the keyed table at ``table_path``.
 
     Rejected files, with the reason, are under ``<work_dir>/rejected_files-*``.
     """
     work = work_dir or f"{table_path}/_work/{uuid.uuid4().hex[:12]}"
-    return ingest_files(spark, I.read_export_files(spark, folder), base_table(spark, table_path, key), work)
+    return _load_elements(*stage_array_files(spark, folder, work), base_table(spark, table_path, key), work)

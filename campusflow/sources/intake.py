@@ -22,7 +22,7 @@ from campusflow.functions.scores import (
     first_per_subject_map, score_pairs_checked, scores_or_empty, sorted_last_first)
 from campusflow.session import configure
 
-_JSON_WS = " \t\r\n"
+JSON_WS = " \t\r\n"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -37,39 +37,53 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(S.BATCHES_SCHEMA).parquet(path)
 
 
-def _file_path() -> Column:
-    """The path of the row's file as it is written, without URL escapes, so that paths sort by their own characters."""
-    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+def decoded_path(path: str) -> Column:
+    """A path column without URL escapes, so that paths sort by their own characters."""
+    return F.url_decode(F.replace(F.col(path), F.lit("+"), F.lit("%2B")))
+
+
+def file_path() -> Column:
+    """The path of the row's file as it is written."""
+    return decoded_path("_metadata.file_path")
 
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read a folder of JSON-array files: one row per file with its path, whole text and modification time."""
+    """Read a folder of small JSON-array files: one row per file with its path, whole text and modification time.
+
+    A file has to fit in memory; :mod:`campusflow.sources.array_files` reads files of any size.
+    """
     configure(spark)
     files = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
-    return files.select(_file_path().alias("batch_path"), F.col("value").alias("body"),
+    return files.select(file_path().alias("batch_path"), F.col("value").alias("body"),
                         F.col("_metadata.file_modification_time").alias("received_at"))
 
 
+def place_in_file() -> Column:
+    """An order key of a text row within its file: increasing with position, not consecutive.
+
+    It adds a row's place in its block of the file to twice the byte at which that block begins: a
+    block has fewer rows than twice its bytes, so no task has to see a whole file.
+    """
+    return F.col("_metadata.file_block_start") * 2 + F.monotonically_increasing_id() % F.lit(1 << 33)
+
+
 def read_landing_files(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder of raw ``.jsonl`` landing files as intake lines; only a line feed ends a line.
 
-    ``line_no`` is an order key within each file (increasing with position, not
-    consecutive).  It adds a row's place in its part of the file to twice the byte at which
-    that part begins: a part has fewer lines than twice its bytes, so no task has to see a
-    whole file and files may be of any size.
+    ``line_no`` is an order key within each file (see :func:`place_in_file`), so files may be of any size.
     """
     configure(spark)
     raw = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path).select(
         F.col("value").alias("line"),
-        _file_path().alias("src_path"),
-        (F.col("_metadata.file_block_start") * 2 + F.monotonically_increasing_id() % F.lit(1 << 33)).alias("line_no"),
+        file_path().alias("src_path"),
+        place_in_file().alias("line_no"),
         F.col("_metadata.file_modification_time").alias("received_at"),
     )
     return raw.select(F.xxhash64("src_path", "line_no").alias("line_id"), "src_path", "line_no", "line", "received_at")
 
 
 def _trimmed(text: Column) -> Column:
-    return F.btrim(text, F.lit(_JSON_WS))
+    return F.btrim(text, F.lit(JSON_WS))
 
 
 def first_char(text: Column) -> Column:
@@ -103,7 +117,7 @@ def parse_json_array(text: Column) -> Column:
     opened = F.substring(body, F.lit(1), F.length(body) - 1)
     sealed = F.from_json(F.concat(opened, F.lit(","), _seal(text), F.lit("]")), "array<variant>")
     whole = F.transform(F.array(sealed), lambda a: F.when(
-        F.try_variant_get(F.element_at(a, -1), "$", "string") == _seal(text), F.slice(a, F.lit(1), F.size(a) - 1)))
+        F.try_variant_get(F.try_element_at(a, F.lit(-1)), "$", "string") == _seal(text), F.slice(a, F.lit(1), F.size(a) - 1)))
     return (F.when(body.rlike(r"^\[[ \t\r\n]*\]$"), F.array().cast("array<variant>"))
             .when(body.startswith("[") & body.endswith("]"), F.element_at(whole, 1)))
 

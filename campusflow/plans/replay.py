@@ -8,9 +8,9 @@ cohort it entered on any day, with the values of the last day it qualified.
 
 Two implementations:
 
-* :class:`DailyReplay` is the operational job: it commits the base table and the
-  results after each day and records finished days, so a stopped run resumes at
-  the first unfinished day.
+* :class:`DailyReplay` is the operational job: each day has one commit, which makes
+  the new versions of all seven tables current at once, so a stopped run resumes at
+  the first unfinished day and never shows a part of one.
 * :func:`replay_outcome` computes the same final tables in one set-based pass:
   every id's versions (stored row, then one per day it appears) are laid out on
   the day axis, each cohort row comes from the last evaluated version that
@@ -20,18 +20,23 @@ Two implementations:
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from campusflow import schema as S
 from campusflow.functions import gpa as G
+from campusflow.operators import cohorts as C
 from campusflow.operators.latest import latest_per_key
 from campusflow.plans import analytics as AN
 from campusflow.plans import ingest as IN
 from campusflow.sources.keyed_table import KeyedTable
 from campusflow.sources.store import one_row_per_id, scan_store
 
+BASE = "student_store"  # the base table's name in the commit log
 DAY_PATTERN = r"dt=(\d{4}-\d{2}-\d{2})"
 
 
@@ -47,47 +52,89 @@ def with_day(lines: DataFrame) -> DataFrame:
 # --- the operational, resumable job ----------------------------------------------------
 
 class DailyReplay:
-    """Day-by-day ingest and analytics with a commit per day and resume after a stop."""
+    """Day-by-day ingest and analytics with one commit per day and resume after a stop.
+
+    A day writes a new version of the base table and of each result table.  They count
+    only once the day's rows in the commit log, which name these versions, are written:
+    the log is one table with one atomic write.  What a stopped day left behind is never
+    read, and the day starts again from the versions that the log names.
+    """
 
-    PROGRESS_SCHEMA = T.StructType([T.StructField("day", T.StringType())])
+    LOG_SCHEMA = "day string, table_name string, version int, rows_written long, rows_total long"
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.base = IN.base_table(spark, f"{self.root}/{S.BASE_TABLE}")
-        self.results = AN.result_tables(spark, f"{self.root}/results")
-        self.progress = KeyedTable(spark, f"{self.root}/_days_done", ("day",), self.PROGRESS_SCHEMA)
+        self.tables = {BASE: IN.base_table(spark, f"{self.root}/{S.BASE_TABLE}"),
+                       **AN.result_tables(spark, f"{self.root}/results")}
+        self.commits = KeyedTable(spark, f"{self.root}/_commits", ("day", "table_name"), T._parse_datatype_string(self.LOG_SCHEMA))
 
     def start(self, store: DataFrame, prior: dict[str, DataFrame]) -> None:
-        """Seed the base table and the result tables unless an earlier run did."""
-        if self.base.current_version() == 0:
-            self.base.commit(store)
-        for name, rows in prior.items():
-            if self.results[name].current_version() == 0:
-                self.results[name].commit(rows)
+        """Commit the tables that the first day begins with, unless an earlier run did."""
+        if self.commits.current_version() == 0:
+            self._commit(None, {BASE: store, **prior}, {})
+
+    def _commit(self, day: str | None, contents: dict[str, DataFrame], written: dict[str, int]) -> None:
+        """Write all tables, then the log rows that make them current."""
+        with ThreadPoolExecutor(len(contents)) as pool:  # the tables don't depend on each other
+            versions = dict(zip(contents, pool.map(lambda name: self.tables[name].commit(contents[name]), contents)))
+        totals = _row_counts({name: self.tables[name].read_version(version) for name, version in versions.items()})
+        rows = [(day, name, version, written.get(name), totals[name]) for name, version in versions.items()]
+        # Seven rows a day: the whole log is small.
+        self.commits.commit(self.commits.read().union(self.spark.createDataFrame(rows, self.LOG_SCHEMA)))
+
+    def current(self) -> dict[str, DataFrame]:
+        """The tables as the last finished day left them."""
+        self.commits.refresh()
+        newest = self.commits.read().groupBy("table_name").agg(F.max("version").alias("version")).collect()
+        return {row.table_name: self.tables[row.table_name].read_version(row.version) for row in newest}
+
+    def log(self) -> DataFrame:
+        """What each day committed: ``day``, ``table_name``, ``rows_written``, ``rows_total``."""
+        return self.commits.read().where("day is not null").select(F.col("day").cast("date").alias("day"), "table_name", "rows_written", "rows_total")
 
     def finished_days(self) -> set[str]:
-        self.progress.refresh()
-        return {r.day for r in self.progress.read().collect()}
+        self.commits.refresh()
+        return {r.day for r in self.commits.read().where("day is not null").select("day").distinct().collect()}
+
+    def run(self, lines: DataFrame, most_days: int | None = None) -> None:
+        """Work off the unfinished days in order, or the first ``most_days`` of them.
 
-    def run(self, lines: DataFrame) -> None:
-        dated = with_day(lines)
+        Their lines are parsed once, whatever the number of days; bad ones stay in the quarantine
+        folder of the staged table.
+        """
+        dated = with_day(lines).where(F.col("day").isNotNull())
         # One row per distinct day: the schedule is small enough to hold.
-        days = sorted(r.day for r in dated.select("day").where(F.col("day").isNotNull()).distinct().collect())
-        done = self.finished_days()
+        days = sorted({r.day for r in dated.select("day").distinct().collect()} - self.finished_days())[:most_days]
+        if not days:
+            return
+        staged = with_day(IN.stage_lines(self.spark, dated.where(F.col("day").isin(days)).drop("day"), f"{self.root}/staged"))
         for day in days:
-            if day not in done:
-                self.run_day(dated.where(F.col("day") == day).drop("day"), day)
-
-    def run_day(self, day_lines: DataFrame, day: str) -> None:
-        staged = IN.stage_lines(self.spark, day_lines, f"{self.root}/staged/day={day}")
-        latest = IN.latest_from_lines(staged)
-        self.base.commit(self.base.merged(latest))
-        AN.run_analytics(self.base.read(), self.results, mode="upsert", summary=False)
-        self.progress.upsert(self.spark.createDataFrame([(day,)], self.PROGRESS_SCHEMA))
+            self.run_day(staged.where(F.col("day") == day).drop("day"), day)
+
+    def run_day(self, staged: DataFrame, day: str) -> None:
+        """Upsert one day's staged lines, run the analytics over the new base table, and commit all tables."""
+        before, latest = self.current(), IN.latest_from_lines(staged).persist()
+        base = self.tables[BASE].merged(latest, base=before[BASE]).persist()
+        results, kept = AN.compute_results(base)
+        results = {name: rows.persist() for name, rows in results.items()}
+        try:
+            merged = {name: self.tables[name].merged(C.conform(rows, S.RESULT_SCHEMAS[name]), base=before[name]) for name, rows in results.items()}
+            self._commit(day, {BASE: base, **merged}, _row_counts({BASE: latest, **results}))
+        finally:
+            for frame in (*results.values(), *kept, base, latest):
+                frame.unpersist()
 
     def long_form(self) -> DataFrame:
-        return AN.read_long_form(self.results)
+        """The six result tables as the last finished day left them, in long form."""
+        tables = self.current()
+        return reduce(DataFrame.unionByName, [AN.long_form(name, tables[name]) for name in S.RESULT_TABLES])
+
+
+def _row_counts(frames: dict[str, DataFrame]) -> dict[str, int]:
+    """Rows of several tables, counted by one job."""
+    counts = [rows.agg(F.count("*").alias("n")).select(F.lit(name).alias("name"), "n") for name, rows in frames.items()]
+    return {row.name: row.n for row in reduce(DataFrame.union, counts).collect()}
 
 
 # --- the same outcome, set-based ---------------------------------------------------------

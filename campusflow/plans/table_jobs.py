@@ -489,3 +489,19 @@ def replay_daily_batches(spark: SparkSession, folder: str) -> DataFrame:
     return RP.replay_outcome(_store(spark, folder), typed.where(F.col("day").isNotNull()),
                              lines.where(F.col("day").isNotNull()).select("day"),
                              _prior(spark, folder), _year_prior(spark, folder))
+
+
+def replay_daily_job_resume(spark: SparkSession, folder: str, stop_after: int | None = None) -> DataFrame:
+    """Run the daily job, stop it after ``stop_after`` days (half of them by default) and resume it; returns its commit log.
+
+    The log has what each day wrote to the base table and to the six result tables.
+    """
+    lines = _lines(spark, folder)
+    if stop_after is None:
+        stop_after = RP.with_day(lines).agg(F.countDistinct("day")).first()[0] // 2
+    job = RP.DailyReplay(spark, new_work_dir(spark, "daily-job"))
+    job.start(_store(spark, folder), AN.prior_table_rows(_prior(spark, folder), _year_prior(spark, folder)))
+    job.run(lines, most_days=stop_after)
+    resumed = RP.DailyReplay(spark, job.root)
+    resumed.run(lines)
+    return resumed.log()

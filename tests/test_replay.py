@@ -90,6 +90,34 @@ def test_daily_job_resumes_after_a_stop(spark, replay_folder):
         as_bag(table_jobs.replay_daily_batches(spark, replay_folder).collect())
 
 
+def test_a_stop_within_a_day_leaves_no_part_of_it(spark, replay_folder, monkeypatch):
+    lines, job = spark.read.parquet(f"{replay_folder}/student_lines.parquet"), _daily_job(spark, replay_folder)
+    job.run(lines, most_days=2)
+    before, log = as_bag(job.long_form().collect()), as_bag(job.log().collect())
+
+    def stopped(rows):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(job.tables["scholarship1_recipients"], "commit", stopped)  # the third day has written some tables by then
+    with pytest.raises(RuntimeError, match="stopped"):
+        job.run(lines)
+    resumed = RP.DailyReplay(spark, job.root)
+    assert as_bag(resumed.long_form().collect()) == before and as_bag(resumed.log().collect()) == log
+    resumed.run(lines)
+    whole = _daily_job(spark, replay_folder)
+    whole.run(lines)
+    assert as_bag(resumed.log().collect()) == as_bag(whole.log().collect())
+    assert as_bag(resumed.long_form().collect()) == as_bag(whole.long_form().collect())
+
+
+def test_log_of_the_daily_job(spark, replay_folder):
+    for stop_after in (None, 3):
+        log = {(str(r.day), r.table_name): (r.rows_written, r.rows_total) for r in table_jobs.replay_daily_job_resume(spark, replay_folder, stop_after).collect()}
+        assert len(log) == 4 * 7
+        assert [log[(f"2026-02-0{day}", "student_store")] for day in (1, 2, 3, 4)] == [(2, 7), (0, 7), (3, 7), (3, 8)]
+        assert log[("2026-02-01", "honor_list")] == (1, 2)  # only 9 qualifies; the earlier row of 2 stays
+
+
 def test_set_based_replay_on_given_tables(spark):
     folder = data_dir("odd")
     lines = spark.read.parquet(f"{folder}/student_lines.parquet")

@@ -93,11 +93,14 @@ def frequent_shingles(counted: DataFrame, most: int = 1 << 19, least: int = 8) -
     return hashes[order], rows["n"].to_numpy()[order]
 
 
-def signatures(own: np.ndarray, frequent: np.ndarray, crowded: np.ndarray) -> np.ndarray:
-    """Index entries of one set: any two sets of similarity 3/4 or more have one in common.
+def signatures(own: np.ndarray, frequent: np.ndarray, crowded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Index entries of one set, any two sets of similarity 3/4 or more have one in common, and their reach.
 
     ``crowded`` marks the shingles of ``frequent`` that are too common for one task.  Entries
     made of these alone are odd numbers, all others are even.
+
+    The reach is the largest set that can be similar if the entry is the first shingle in common:
+    the later it comes, the fewer shingles are left to share.
     """
     size = len(own)
     overlap = -(-3 * size // 4)
@@ -124,24 +127,27 @@ def signatures(own: np.ndarray, frequent: np.ndarray, crowded: np.ndarray) -> np
                 pair = of[apart:] == of[:-apart]
                 marks = mixed(prefix[:-apart][pair] * np.uint64(3) + prefix[apart:][pair] ^ salt)
                 found.append(marks & _EVEN | odd[:-apart][pair] & odd[apart:][pair])
-    return np.concatenate(found)
+    marks = np.concatenate(found)
+    reach = np.full(len(marks), 4 * size // 3, np.int64)
+    reach[:len(found[0])] = (4 * size - 7 * np.arange(len(found[0]))) // 3
+    return marks, reach
 
 
-def _signed(batches: Iterator[pa.RecordBatch], words: int, shared: Broadcast) -> Iterator[tuple[int, int, np.ndarray]]:
-    """Key, set size and index entries of each distinct text that has words."""
+def _signed(batches: Iterator[pa.RecordBatch], words: int, shared: Broadcast) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Key, set size, index entries and their reach of each distinct text that has words."""
     seen = set()
     for key, text in _texts(batches):
         if key not in seen:
             seen.add(key)
             own = shingle_set(text, words)
             if len(own):
-                yield key, len(own), signatures(own, *shared.value)
+                yield key, len(own), *signatures(own, *shared.value)
 
 
 def index_entries(docs: DataFrame, shared: Broadcast, words: int, buckets: int, chunk: int = 1_000_000) -> DataFrame:
-    """Packed even index entries by bucket: ``bucket``, and arrays of signatures, text keys and set sizes."""
+    """Packed even index entries by bucket: ``bucket``, and arrays of signatures, text keys, set sizes and reaches."""
     def index(batches):
-        found, keys, sizes, held = [], [], [], 0
+        found, reaches, keys, sizes, held = [], [], [], [], 0
 
         def packed():
             marks = np.concatenate(found)
@@ -150,34 +156,48 @@ def index_entries(docs: DataFrame, shared: Broadcast, words: int, buckets: int,
             bucket = (marks >> np.uint64(20)) % np.uint64(buckets)
             order = np.argsort(bucket, kind="stable")
             present, first = np.unique(bucket[order], return_index=True)
-            parts = [[x.tobytes() for x in np.split(column[order], first[1:])] for column in (marks, key, size)]
+            parts = [[x.tobytes() for x in np.split(column[order], first[1:])] for column in (marks, key, size, np.concatenate(reaches).astype("<i4"))]
             return pa.RecordBatch.from_arrays([pa.array(present.astype("<i8")), *(pa.array(part, pa.binary()) for part in parts)],
-                                              ["bucket", "marks", "keys", "sizes"])
+                                              ["bucket", "marks", "keys", "sizes", "reaches"])
 
-        for key, size, marks in _signed(batches, words, shared):
-            found.append(marks[marks & np.uint64(1) == 0])
+        for key, size, marks, reach in _signed(batches, words, shared):
+            even = marks & np.uint64(1) == 0
+            found.append(marks[even])
+            reaches.append(reach[even])
             keys.append(key)
             sizes.append(size)
             held += len(found[-1])
             if held >= chunk:
                 yield packed()
-                found, keys, sizes, held = [], [], [], 0
+                found, reaches, keys, sizes, held = [], [], [], [], 0
         if found:
             yield packed()
 
-    return docs.select("key", "text").mapInArrow(index, "bucket long, marks binary, keys binary, sizes binary")
+    return docs.select("key", "text").mapInArrow(index, "bucket long, marks binary, keys binary, sizes binary, reaches binary")
+
+
+def _can_meet(marks: np.ndarray, sizes: np.ndarray, reaches: np.ndarray, most: int = 8) -> np.ndarray:
+    """Which entries are within reach of another one of their signature.  All are in groups of more than ``most``."""
+    found = np.zeros(len(marks), bool)
+    for apart in range(1, most):
+        near = np.flatnonzero((marks[apart:] == marks[:-apart]) & (sizes[apart:] <= reaches[:-apart]) & (sizes[:-apart] <= reaches[apart:]))
+        found[near], found[near + apart] = True, True
+    large = np.flatnonzero(marks[most:] == marks[:-most])
+    found[(large[:, None] + np.arange(most + 1)).ravel()] = True
+    return found
 
 
 def _meetings(bucket: pa.Table) -> pa.Table:
-    """Texts that share a signature and have sizes that allow similarity 3/4, each with the group's first text."""
-    marks, keys, sizes = (np.concatenate([np.frombuffer(x.as_py(), kind) for x in bucket[name]])
-                          for name, kind in (("marks", "<u8"), ("keys", "<i8"), ("sizes", "<i4")))
+    """Texts that share a signature and may have similarity 3/4 by sizes and reach, each with the group's first text."""
+    marks, keys, sizes, reaches = (np.concatenate([np.frombuffer(x.as_py(), kind) for x in bucket[name]])
+                                   for name, kind in (("marks", "<u8"), ("keys", "<i8"), ("sizes", "<i4"), ("reaches", "<i4")))
     order = np.lexsort((sizes, marks))
+    order = order[_can_meet(marks[order], sizes[order], reaches[order])]
     marks, keys, sizes = marks[order], keys[order], sizes[order].astype(np.int64)
     begins = np.ones(len(marks), bool)
     begins[1:] = (marks[1:] != marks[:-1]) | (3 * sizes[1:] > 4 * sizes[:-1])
     first = np.flatnonzero(begins)
-    leader = np.repeat(np.minimum.reduceat(keys, first), np.diff(first, append=len(marks)))
+    leader = np.repeat(np.minimum.reduceat(keys, first), np.diff(first, append=len(marks))) if len(first) else keys
     pairs = np.unique(np.stack([leader, keys], 1)[leader != keys], axis=0)
     return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
@@ -189,7 +209,7 @@ def crowded_meetings(docs: DataFrame, shared: Broadcast, words: int) -> DataFram
     be split.  The entries tell set sizes apart already.
     """
     def crowd(batches):
-        for key, _, marks in _signed(batches, words, shared):
+        for key, _, marks, _ in _signed(batches, words, shared):
             odd = marks[marks & np.uint64(1) == 1]
             yield pa.RecordBatch.from_arrays([pa.array(odd.view("<i8")), pa.array(np.full(len(odd), key, "<i8"))], ["mark", "b"])
 
@@ -228,7 +248,7 @@ def sketches(texts: DataFrame, words: int) -> DataFrame:
             sizes, bits = [], []
             for _, text in _texts([batch]):
                 own = shingle_set(text, words)
-                width = 1 << max(6, len(own).bit_length() + 2)
+                width = 1 << max(6, len(own).bit_length() + 1)
                 odd = np.bincount((own % np.uint64(width)).astype(np.int64), minlength=width) & 1
                 sizes.append(len(own))
                 bits.append(np.packbits(odd.astype(np.uint8)).tobytes())
@@ -238,6 +258,22 @@ def sketches(texts: DataFrame, words: int) -> DataFrame:
     return texts.mapInArrow(sketch, "key long, size long, bits binary")
 
 
+def not_ruled_out(pairs: DataFrame, drawn: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` whose sketches differ in few enough bits for a similarity of 3/4."""
+    def compare(batches):
+        for batch in batches:
+            near = []
+            for one, other, total in zip(batch["bits_a"], batch["bits_b"], batch["total"].to_pylist()):
+                bits = sorted((np.frombuffer(one.as_buffer(), np.uint64), np.frombuffer(other.as_buffer(), np.uint64)), key=len)
+                folded = np.bitwise_xor.reduce(bits[1].reshape(-1, len(bits[0])), 0)
+                near.append(7 * int(np.bitwise_count(folded ^ bits[0]).sum()) <= total)
+            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(near, pa.bool_()))
+
+    one, other = (drawn.select(F.col("key").alias(x), F.col("size").alias(f"size_{x}"), F.col("bits").alias(f"bits_{x}")) for x in "ab")
+    both = pairs.join(other, "b").join(one, "a")
+    return both.select("a", "b", "bits_a", "bits_b", (F.col("size_a") + F.col("size_b")).alias("total")).mapInArrow(compare, "a long, b long")
+
+
 def _possible_links(block: pa.Table) -> pa.Table:
     """Pairs of different components in a pair of blocks that sizes and sketches don't rule out."""
     low, high = block["low"][0].as_py(), block["high"][0].as_py()
@@ -272,8 +308,8 @@ def unsettled_pairs(first: DataFrame, roots: DataFrame, drawn: DataFrame, block_
     """
     met = first.select("a", F.col("b").alias("key")).union(first.select("a", "a").distinct())
     placed = staged(met.join(roots, met.key == roots.node, "left").select("a", "key", F.coalesce("root", "key").alias("root")), "met-texts")
-    apart = (placed.groupBy("a").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.count("*").alias("n"))
-             .where("least <> most and n > 2").select("a", F.ceil(F.col("n") / block_texts).cast("int").alias("blocks")))
+    apart = staged(placed.groupBy("a").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.count("*").alias("n"))
+             .where("least <> most and n > 2").select("a", F.ceil(F.col("n") / block_texts).cast("int").alias("blocks")), "unsettled-groups")
     dealt = (placed.join(apart, "a").withColumn("own", F.pmod(F.xxhash64("key"), "blocks").cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("a", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "key", "root"))
@@ -289,7 +325,8 @@ def similar_groups(docs: DataFrame, words: int = 5, bucket_entries: int = 250_00
     ``words`` words is one shingle.  Documents without words, null texts included, have none and
     link with nothing.  Repeated rows give a row each.
 
-    Texts that meet in the index are first compared with one of them each.  Only texts that this
+    Texts that meet in the index are first compared with one of them each, by sketches and, where
+    these allow a link, by whole sets.  Only texts that this
     leaves in different components are then compared with each other, so groups of many near
     copies need few comparisons, and no link between components is missed.
 
@@ -311,13 +348,15 @@ def similar_groups(docs: DataFrame, words: int = 5, bucket_entries: int = 250_00
 
     wanted = first.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     texts = staged(keyed.select("key", "text").join(wanted, "key", "left_semi").dropDuplicates(["key"]), "compared-texts")
-    links = staged(verified(first, texts, words), "first-links")
-    second = staged(unsettled_pairs(first, connected_components(links), sketches(texts, words)), "second-pairs")
+    drawn = staged(sketches(texts, words), "sketches")
+    near = staged(not_ruled_out(first, drawn), "near-pairs")
+    links = staged(verified(near, texts, words), "first-links")
+    second = staged(unsettled_pairs(first, connected_components(links), drawn), "second-pairs")
     roots = connected_components(links.union(verified(second, texts, words)))
 
     named = sizes.join(roots, sizes.key == roots.node, "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("root", "key")).alias("root"))
     named = staged(named, "named-documents")
-    smallest = named.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("smallest"))
+    smallest = staged(named.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("smallest")), "smallest-ids")
     linked = named.join(smallest, "root", "left").select("doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"))
     return linked.union(docs.where("text is null").select("doc_id", F.lit(0).cast("long"), F.col("doc_id")))

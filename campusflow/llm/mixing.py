@@ -104,7 +104,10 @@ def mix(docs: DataFrame, weights: Callable[[list], list[float]], most: float = 3
 
 
 def mixed_documents(docs: DataFrame, weights: Callable[[list], list[float]], **options) -> DataFrame:
-    """The rows of ``docs`` as the mix takes them: whole documents, once for each copy."""
+    """The rows of ``docs`` as the mix takes them: whole documents, once for each copy.
+
+    Rows that share a ``doc_id``, or have none, are taken as often as the one of them taken most.
+    """
     copies = mix(docs, weights, **options).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    repeated = docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
+    repeated = docs.join(copies, docs["doc_id"].eqNullSafe(copies["doc_id"])).drop(copies["doc_id"]).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
     return repeated.select(*[repeated[c] for c in docs.columns])

@@ -14,31 +14,50 @@ from campusflow.llm.queries import tokenizer_path
 from campusflow.llm.tables import staged
 
 
+def _numbered(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """``docs`` with its columns under neutral names, and ``text`` besides; and the names they had.
+
+    An operator's own columns can't clash with them then.
+    """
+    names = {f"own_{i}": name for i, name in enumerate(docs.columns)}
+    return docs.select("text", *[F.col(name).alias(own) for own, name in names.items()]), names
+
+
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are in no language: null texts and texts without a letter.
 
     A text with letters stays, also where no document has a language to learn from.
+    Repeated rows and rows without ``doc_id`` are treated like all others.
     """
-    found = language.predict_languages(docs, language.train_language_model(docs), keep=tuple(docs.columns))
-    lettered = F.col("text").rlike(r"\p{L}")
-    return found.where((F.col("lang_pred") != language.UNDETERMINED) | lettered).select(*docs.columns)
+    rows, names = _numbered(docs)
+    found = language.predict_languages(rows, language.train_language_model(docs), keep=tuple(names))
+    text = next(own for own, name in names.items() if name == "text")
+    kept = found.where((F.col("lang_pred") != language.UNDETERMINED) | F.col(text).rlike(r"\p{L}"))
+    return kept.select(*[F.col(own).alias(name) for own, name in names.items()])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document, the one with the smallest ``doc_id``, of each group of similar texts."""
-    groups = shingle_join.similar_groups(docs)
+    """Keep one document, the one with the smallest ``doc_id``, of each group of similar texts.
+
+    A repeated row stays once.  Different texts under one ``doc_id`` stay or go together.  Rows without
+    ``doc_id`` all stay, since none of them can be told to be the first.
+    """
+    groups = shingle_join.similar_groups(docs.select("doc_id", "text"))
     kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    named = docs.join(kept, "doc_id", "left_semi").withColumn("own_text", F.xxhash64("text")).dropDuplicates(["doc_id", "own_text"])
+    return named.select(*docs.columns).union(docs.where("doc_id is null"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace every secret in the texts by a mask; all documents stay."""
-    found = secret_scan.find_secrets(docs, keep=tuple(docs.columns))
-    text = secret_scan.masked(F.col("text"), F.col("spans"))
-    masked = found.withColumn("text", text)
+    """Replace every secret in the texts by a mask; all documents stay, repeated rows and null texts too."""
+    rows, names = _numbered(docs)
+    found = secret_scan.find_secrets(rows, keep=tuple(names))
+    own = {name: F.col(number) for number, name in names.items()}
+    own["text"] = secret_scan.masked(own["text"], F.col("spans"))
+    masked = found.select(*[column.alias(name) for name, column in own.items()])
     if "n_chars" in docs.columns:
         masked = masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return masked.select(*docs.columns)
+    return masked
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ import corpus_pipeline
 from campusflow.llm import language, mixing, packing, quality, secret_scan, shingle_join, token_counts, token_store
 from campusflow.llm.encoding import TextEncoder
 from campusflow.llm.shingles import shingle_set
-from campusflow.llm.top_products import top_products
+from campusflow.llm.top_products import best_products, open_regions, top_products
 from campusflow.llm.vector_groups import SmallWorld, near_pairs, vector_groups
 from campusflow.session import new_work_dir
 
@@ -223,6 +223,20 @@ def test_top_products_match_brute_force(spark):
     assert top_products(frame.limit(0)).count() == 0
 
 
+def test_products_in_regions_out_of_reach_are_not_searched():
+    draw = np.random.default_rng(5)
+    centers = np.round(1000 * np.eye(20, 32))
+    x = np.repeat(centers, 200, 0) + draw.integers(-9, 10, (4000, 32))
+    ids, queries = np.arange(4000), np.arange(0, 4000, 50)
+    score = x[queries] @ x.T
+    score[np.arange(80), queries] = -np.inf
+    want = np.array([np.lexsort((ids, -row))[:5] for row in score])
+    scores, found = best_products(x[queries], queries, x, ids, 5)
+    assert (found == want).all() and (scores == np.take_along_axis(score, want, 1)).all()
+    radii = np.linalg.norm(x - np.repeat(centers, 200, 0), axis=1).reshape(20, 200).max(1)
+    assert (open_regions(x[queries], scores[:, -1], centers, radii) == np.repeat(np.eye(20, dtype=bool), 4, 0)).all()
+
+
 def test_vector_groups_match_brute_force(spark):
     x, rows, frame = _vectors(spark)
     unit = x / np.linalg.norm(x, axis=1, keepdims=True)

@@ -125,7 +125,7 @@ def ingest_files(spark: SparkSession, batches: DataFrame, table: KeyedTable, wor
 
 
 def base_table(spark: SparkSession, path: str, key: Sequence[str] = ("id",)) -> KeyedTable:
-    return KeyedTable(spark, path, key, S.RECORD_SCHEMA)
+    return KeyedTable(spark, path, key, S.RECORD_SCHEMA, by_changes=True)
 
 
 def ingest_lines_from_path(spark: SparkSession, input_path: str, table_path: str,

@@ -17,6 +17,12 @@ committed, either can be read.  This assumes one writer per table at a time.
 Older versions stay readable for audits and time travel, unless ``keep`` limits
 how many of its own versions a writer leaves behind.
 
+With ``by_changes``, an upsert doesn't rewrite the table: its folder holds only the
+new rows (``version-<n>-<attempt>-since-<n>``), and readers put them over the
+version before.  Changes are folded together once the older ones are no more than
+twice as large as the newer ones, so that a row is rewritten a few times at most
+while the table grows, and readers meet few folders however many upserts there were.
+
 For a keyed store with native upserts (for example a wide-column database through
 its Spark connector), pass ``fmt`` and ``options``: reads become
 ``spark.read.format(fmt).options(...)`` and upserts ``mode("append")`` writes,
@@ -33,6 +39,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _VERSION_PREFIX = "version-"
+_SINCE = "-since-"
+
+
+def _first_change(path: str) -> int:
+    """The first version whose changes a version folder holds; 0 for a complete snapshot."""
+    return int(path.rpartition("/")[2].partition(_SINCE)[2] or 0)
 
 
 def filesystem(spark: SparkSession, path: str):
@@ -55,12 +67,15 @@ class KeyedTable:
     addressed by ``fmt`` and ``options``; ``schema`` declares the column types
     every version is written and read with.  With ``keep``, only the last ``keep``
     versions written through this object stay; those of other writers or earlier
-    runs are never touched.
+    runs are never touched.  ``by_changes`` makes the cost of an upsert follow the
+    number of new rows; it can't be combined with ``keep``.
     """
 
     def __init__(self, spark: SparkSession, path: str | None, key: Sequence[str],
                  schema: T.StructType | None = None, fmt: str = "parquet",
-                 options: dict[str, str] | None = None, keep: int | None = None):
+                 options: dict[str, str] | None = None, keep: int | None = None, by_changes: bool = False):
+        if keep and by_changes:
+            raise ValueError("changes need the versions before them: leave out keep or by_changes")
         self.spark = spark
         self.path = path.rstrip("/") if path else path
         self.key = list(key)
@@ -68,6 +83,7 @@ class KeyedTable:
         self.fmt = fmt
         self.options = dict(options or {})
         self.keep = keep
+        self.by_changes = by_changes
         self._version: int | None = None
         self._written: dict[int, list[str]] = {}
 
@@ -80,8 +96,18 @@ class KeyedTable:
     def _new_attempt_path(self, version: int) -> str:
         return f"{self.path}/{_VERSION_PREFIX}{version:08d}-{uuid.uuid4().hex[:8]}"
 
-    def _version_path(self, version: int) -> str:
-        return self._committed()[version]
+    def _layers(self, version: int) -> list[tuple[str, int]]:
+        """Folders that make up ``version``, newest first, each with the first version whose changes it holds.
+
+        The last one is a complete snapshot (0).
+        """
+        committed, layers = self._committed(), []
+        while not layers or layers[-1][1]:
+            path = committed[version]
+            since = _first_change(path)
+            layers.append((path, since))
+            version = max([v for v in committed if v < since], default=0)
+        return layers
 
     def current_version(self) -> int:
         """Number of the last committed version; 0 when the table has none.
@@ -111,7 +137,9 @@ class KeyedTable:
                 marker = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
                 if fs.exists(marker):
                     number = int(name[len(_VERSION_PREFIX):].split("-")[0])
-                    found.setdefault(number, status.getPath().toString())
+                    path = status.getPath().toString()
+                    if number not in found or _first_change(path) < _first_change(found[number]):
+                        found[number] = path
         return found
 
     def committed_versions(self) -> list[int]:
@@ -132,11 +160,18 @@ class KeyedTable:
             if self.schema is None:
                 raise ValueError(f"table {self.path} has no committed version")
             return self.spark.createDataFrame([], self.schema)
+        return self._combined([path for path, _ in self._layers(version)])
+
+    def _combined(self, paths: Sequence[str]) -> DataFrame:
+        """Rows of the folders ``paths``, newest first; of each key the newest folder's rows count."""
         reader = self.spark.read
         if self.schema is not None:
             # Declared tables are read with their schema: no footer sampling per read.
             reader = reader.schema(self.schema)
-        return reader.parquet(self._version_path(version))
+        rows = reader.parquet(paths[-1])
+        for path in reversed(paths[:-1]):
+            rows = self.merged(reader.parquet(path), rows)
+        return rows
 
     def read(self) -> DataFrame:
         """The current contents (an empty frame of the declared schema if none)."""
@@ -151,10 +186,7 @@ class KeyedTable:
             return 0
         if version is None:
             version = self.current_version() + 1
-        if self.schema is not None:
-            df = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-        path = self._new_attempt_path(version)
-        df.write.parquet(path)
+        path = self._write(df, version)
         self._version = max(version, self._version or 0)
         self._written.setdefault(version, []).append(path)
         while self.keep and len(self._written) > self.keep:
@@ -162,6 +194,14 @@ class KeyedTable:
                 remove_folder(self.spark, old)
         return version
 
+    def _write(self, df: DataFrame, version: int, since: int = 0) -> str:
+        """Write complete contents, or changes from version ``since`` on, as an attempt at ``version``."""
+        if self.schema is not None:
+            df = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+        path = self._new_attempt_path(version) + (f"{_SINCE}{since:08d}" if since else "")
+        df.write.parquet(path)
+        return path
+
     # --- keyed writes -------------------------------------------------------------
 
     def create_if_absent(self) -> None:
@@ -193,9 +233,28 @@ class KeyedTable:
         if version is None:
             if self.current_version() == 0:
                 return self.commit(new_rows)
+            if self.by_changes:
+                return self._commit_changes(new_rows)
             return self.commit(self.merged(new_rows))
         return self.commit(self.merged(new_rows, self.read_version(version - 1)), version)
 
+    def _commit_changes(self, new_rows: DataFrame) -> int:
+        """Write only ``new_rows``, then fold them with older changes that aren't much larger."""
+        version = self.current_version() + 1
+        self._write(new_rows, version, since=version)
+        self._version = version
+        layers, folded, size = self._layers(version), 0, 0
+        for path, _ in layers:
+            fs, folder = filesystem(self.spark, path)
+            layer = fs.getContentSummary(folder).getLength()
+            if folded and layer > 2 * size:
+                break
+            folded, size = folded + 1, size + layer
+        if folded > 1:
+            # Another attempt at the same version: both give readers the same rows.
+            self._write(self._combined([path for path, _ in layers[:folded]]), version, since=layers[folded - 1][1])
+        return version
+
     def overwrite(self, rows: DataFrame) -> int:
         """Replace the whole contents with ``rows`` (a clean snapshot)."""
         if self.external:

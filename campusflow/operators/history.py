@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,3 +41,24 @@ def record_versions(rows: DataFrame, key: str, order: Sequence[str], record: Seq
     following = numbered.select(key, (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to"))
     return (numbered.join(following, [key, "version"], "left")
             .select(key, F.col("version").cast("long").alias("version"), "valid_from", "valid_to", *[c for c in record if c != key]))
+
+
+def membership_periods(rows: DataFrame, key: str, order: Sequence[str], day: Column, groups: dict[str, Column], name: str) -> DataFrame:
+    """When each key was in each of the ``groups``: ``key``, the group as ``name``, ``from_day``, ``to_day``.
+
+    ``groups`` maps a group's name to the condition on a row.  What holds at the end of a day is the key's
+    latest row by ``order`` up to that day; ``to_day`` is the first day at whose end the key is outside
+    again, null if there is none.  Rows without a day don't count.
+
+    Rows are reduced to one per key and day before any window sees them.
+    """
+    flags = F.struct(*[condition.alias(group) for group, condition in groups.items()])
+    dated = rows.select(key, day.alias("_day"), F.struct(*order).alias("_order"), flags.alias("_in")).where(F.col("_day").isNotNull())
+    daily = dated.groupBy(key, "_day").agg(F.max(F.struct("_order", "_in")).alias("_latest"))
+    so_far = daily.withColumn("_latest", F.max("_latest").over(Window.partitionBy(key).orderBy("_day")))
+    states = so_far.select(key, "_day", F.inline(F.array(*[
+        F.struct(F.lit(group).alias(name), F.col("_latest")["_in"][group].alias("_inside")) for group in groups])))
+    days = Window.partitionBy(key, name).orderBy("_day")
+    changes = states.withColumn("_before", F.lag("_inside", 1, False).over(days)).where(F.col("_inside") != F.col("_before"))
+    return (changes.withColumn("to_day", F.lead("_day").over(days)).where("_inside")
+            .select(key, name, F.col("_day").alias("from_day"), "to_day"))

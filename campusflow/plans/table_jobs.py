@@ -16,14 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusflow import schema as S
+from campusflow.functions import gpa as G
 from campusflow.functions import json_values as J
 from campusflow.functions.scores import map_to_sorted_pairs
 from campusflow.functions.text import record_report
 from campusflow.operators import audits as A
 from campusflow.operators import changes as CH
 from campusflow.operators import cohorts as C
+from campusflow.operators import people as P
 from campusflow.operators.dominance import dominating_min
-from campusflow.operators.history import record_versions
+from campusflow.operators.history import membership_periods, record_versions
 from campusflow.operators.latest import latest_per_key
 from campusflow.operators.risk_model import fail_risk
 from campusflow.plans import analytics as AN
@@ -31,8 +33,9 @@ from campusflow.plans import ingest as IN
 from campusflow.plans import replay as RP
 from campusflow.session import new_work_dir
 from campusflow.sources import intake as I
+from campusflow.sources.export_files import write_array_files
 from campusflow.sources.keyed_table import KeyedTable
-from campusflow.sources.store import current_students, read_store, scan_store
+from campusflow.sources.store import current_students, read_store, scan_store, stored_students
 from campusflow.streaming.ingest_stream import HourlyMonitor, StreamingIngest, read_line_stream
 
 
@@ -298,6 +301,56 @@ def student_history(spark: SparkSession, folder: str) -> DataFrame:
     return _staged(spark, versions, "student-history")
 
 
+def cohort_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Write when each student entered and left each GPA cohort over the whole intake; returns that table."""
+    valid, order = I.valid_records(_parsed_lines(spark, folder)), ("src_path", "line_no", "line_id")
+    typed = valid.select(*order, J.int_or_default(J.field(F.col("record"), "id")).alias("id"),
+                         J.float_or_default(J.field(F.col("record"), "GPA")).alias("gpa"))
+    periods = membership_periods(typed, "id", order, F.try_to_date(RP.line_day(F.col("src_path"))),
+                                 {cohort: G.in_cohort(cohort, F.col("gpa")) for cohort in S.COHORTS}, "cohort")
+    return _staged(spark, periods, "cohort-periods")
+
+
+def student_master_record(spark: SparkSession, folder: str) -> DataFrame:
+    """One master record per student from lines, export files and landing files, written as a keyed table.
+
+    A later record replaces only the fields that it has readable.
+    """
+    raw = I.body_lines(spark.read.parquet(table_path(folder, "landing_files")))
+    place = [F.col("src_path").alias("path"), F.col("line_no").cast("long").alias("place")]
+    lines = I.valid_records(_parsed_lines(spark, folder)).select(*place, "line_id", "record")
+    landed = I.valid_records(I.parse_lines(raw)).select(*place, F.lit(0).cast("long").alias("line_id"), "record")
+    elements = I.array_elements(_parsed_batches(spark, folder)).select(
+        F.col("batch_path").alias("path"), F.col("position").alias("place"), F.lit(0).cast("long").alias("line_id"), F.col("element").alias("record"))
+    records = lines.union(landed).union(elements).withColumn("day", F.regexp_extract("path", r"\d{4}-\d{2}-\d{2}", 0))
+    table = IN.base_table(spark, new_work_dir(spark, "master-records"))
+    table.overwrite(P.master_records(records, ("day", "path", "place", "line_id")))
+    return table.read()
+
+
+def recover_lost_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The student behind each intake record without an id, found by name, city and age.
+
+    The base table is loaded with the recovered ids, so these records no longer replace each other under -1.
+    """
+    work = new_work_dir(spark, "recovered-ids")
+    typed = _staged(spark, _typed_lines(spark, folder, keep=("line_id", *IN.LINE_ORDER)), "typed-lines")
+    known = typed.select("id", *P.PERSON).union(_store(spark, folder, ("id", *P.PERSON)))
+    people = _staged(spark, P.ids_per_person(known), "people")
+    found = _staged(spark, P.recovered_ids(typed.where(F.col("id") == S.INT_DEFAULT), people), "lost-records")
+    named = typed.join(found.drop("candidates"), "line_id", "left").withColumn("id", F.coalesce("recovered_id", "id"))
+    IN.base_table(spark, f"{work}/{S.BASE_TABLE}").upsert(
+        latest_per_key(named.select(*IN.LINE_ORDER, *S.RECORD_COLUMNS), ("id",), IN.LINE_ORDER))
+    return found
+
+
+def export_student_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the stored students as JSON-array files and load these into an empty base table; returns the table."""
+    work = new_work_dir(spark, "student-files")
+    write_array_files(stored_students(_store(spark, folder)), f"{work}/files")
+    return IN.ingest_export_folder(spark, f"{work}/files", f"{work}/{S.BASE_TABLE}", work_dir=f"{work}/side").select(*S.RECORD_COLUMNS)
+
+
 def ingest_json_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Intake lines loaded into an empty keyed base table; returns the table."""
     work = new_work_dir(spark, "ingest-lines")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from campusflow import schema as S
 from campusflow.functions import json_values as J
 from campusflow.functions.scores import (
-    first_per_subject_map, score_pairs_checked, scores_or_empty, sorted_last_first)
+    first_per_subject_map, pairs_to_map, score_pairs_checked, scores_or_empty, sorted_last_first)
 from campusflow.session import configure
 
 JSON_WS = " \t\r\n"
@@ -178,6 +178,22 @@ def typed_value(kind: str, v: Column) -> Column:
     raise ValueError(kind)
 
 
+def readable_value(kind: str, v: Column) -> Column:
+    """``v`` typed as a record field of ``kind``; NULL where the typing rules don't accept it."""
+    if kind == "string":
+        return F.when(J.is_string(v), F.try_variant_get(v, "$", "string"))
+    if kind == "float":
+        return F.when(J.is_number(v), F.try_variant_get(v, "$", "float"))
+    checked = {"int": J.json_int, "string_map": J.string_map_checked, "int_map": J.int_map_checked,
+               "string_set": J.string_set_checked, "scores": lambda x: pairs_to_map(score_pairs_checked(x))}
+    return checked[kind](v)
+
+
+def body_lines(files: DataFrame, path: str = "file_path") -> DataFrame:
+    """Lines of files held as rows (``path``, ``body``); only a line feed ends a line."""
+    return files.select(F.col(path).alias("src_path"), F.posexplode(F.split("body", "\n")).alias("line_no", "line"))
+
+
 def field_columns(record_col: str = "record") -> list[Column]:
     """The 16 fields of a parsed record as variants named ``_v_<column>``."""
     return [J.field(F.col(record_col), f.json_key).alias(f"_v_{f.column}") for f in S.FIELDS]

@@ -61,3 +61,10 @@ def current_students(spark: SparkSession, path: str,
     ``as_stored`` columns come along with their nulls.
     """
     return one_row_per_id(scan_store(read_store(spark, path, columns + as_stored), as_stored))
+
+
+def stored_students(store: DataFrame) -> DataFrame:
+    """The row of each id that :func:`one_row_per_id` keeps, with its nulls."""
+    whole = F.struct(*[F.col(c) for c in store.columns]).alias("whole")
+    scanned = store.select("id", _scan_column("year_of_study"), _scan_column("gpa"), "name", whole)
+    return one_row_per_id(scanned).select("whole.*")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusflow.llm.encoding import encoder, texts_of, tokenizer_version
+from campusflow.llm.tables import staged
 
 CACHE_SCHEMA = "content binary, n_tokens long, tokenizer string"
 
@@ -49,5 +50,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, limit: int = 1024)
     missing = distinct.join(cached_counts(spark, cache, version), "content", "left_anti")
     (missing.mapInArrow(encode, "content binary, n_tokens long").withColumn("tokenizer", F.lit(version))
      .write.mode("append").partitionBy("tokenizer").parquet(cache))
-    counted = keyed.drop("text").join(cached_counts(spark, cache, version), "content", "left")
+    # Written first: beside an aggregate, Spark would not split the rows of a frequent text.
+    counts = staged(cached_counts(spark, cache, version), "text-counts")
+    counted = keyed.drop("text").join(counts, "content", "left")
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))

@@ -65,6 +65,7 @@ def mix(docs: DataFrame, weights: Callable[[list], list[float]], most: float = 3
     No source is repeated more than ``most`` times.  Returns ``doc_id``, ``source``, ``size``
     (words), ``source_size``, ``target`` (both of its source), ``taken`` (words, repeats
     counted) and ``copies`` (``taken`` in whole documents).  Runs with equal ``seed`` agree.
+    All blocks have ``block_words`` words, or fewer so that the smallest target has 50 blocks.
 
     A null text has size 0.  Repeated rows count each.  The number of sources is taken to be
     small enough for a list; a source may hold any share of the rows.
@@ -78,6 +79,7 @@ def mix(docs: DataFrame, weights: Callable[[list], list[float]], most: float = 3
     sources = sorted(totals, key=lambda s: (s is None, s or ""))
     sizes = [totals[s].size for s in sources]
     targets = capped_targets(sizes, weights(sources), most)
+    block_words = max(1, int(min([block_words, *[target / 50 for target in targets if target]])))
     quotas = block_quotas(targets, block_words)
     shards = [int(max(totals[s].size / shard_words, totals[s].docs / shard_docs)) + 1 for s in sources]
     plan = spark.createDataFrame(

@@ -161,6 +161,16 @@ def test_mix_meets_its_targets(docs, empty):
     assert mixing.mix(empty, mixing.repeating_weights(1)).count() == 0
 
 
+def test_small_sources_come_near_their_targets(spark):
+    words = {"a": [1], "b": [20, 11], "c": [900, 40, 60], "d": [3000, 5000]}
+    docs = spark.createDataFrame([(i, " ".join(["w"] * n), source) for i, (source, n) in enumerate((s, n) for s, own in words.items() for n in own)],
+                                 "doc_id long, text string, source string")
+    rows = mixing.mix(docs, mixing.repeating_weights(5, 2, 1)).collect()
+    for source in words:
+        own = [r for r in rows if r.source == source]
+        assert abs(sum(r.taken for r in own) - own[0].target) <= 1 and all(r.taken <= 3 * r.size for r in own)
+
+
 def test_block_quotas_follow_highest_quotients():
     draw = random.Random(2)
     for _ in range(50):

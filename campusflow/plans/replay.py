@@ -23,7 +23,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,6 +68,7 @@ class DailyReplay:
         self.tables = {BASE: IN.base_table(spark, f"{self.root}/{S.BASE_TABLE}"),
                        **AN.result_tables(spark, f"{self.root}/results")}
         self.commits = KeyedTable(spark, f"{self.root}/_commits", ("day", "table_name"), T._parse_datatype_string(self.LOG_SCHEMA))
+        self._versions: dict[str, int] | None = None
 
     def start(self, store: DataFrame, prior: dict[str, DataFrame]) -> None:
         """Commit the tables that the first day begins with, unless an earlier run did."""
@@ -76,18 +77,22 @@ class DailyReplay:
 
     def _commit(self, day: str | None, contents: dict[str, DataFrame], written: dict[str, int]) -> None:
         """Write all tables, then the log rows that make them current."""
+        totals = {name: Observation() for name in contents}  # rows are counted while they are written
         with ThreadPoolExecutor(len(contents)) as pool:  # the tables don't depend on each other
-            versions = dict(zip(contents, pool.map(lambda name: self.tables[name].commit(contents[name]), contents)))
-        totals = _row_counts({name: self.tables[name].read_version(version) for name, version in versions.items()})
-        rows = [(day, name, version, written.get(name), totals[name]) for name, version in versions.items()]
+            versions = dict(zip(contents, pool.map(
+                lambda name: self.tables[name].commit(contents[name].observe(totals[name], F.count(F.lit(1)).alias("n"))), contents)))
+        rows = [(day, name, version, written.get(name), totals[name].get["n"]) for name, version in versions.items()]
         # Seven rows a day: the whole log is small.
-        self.commits.commit(self.commits.read().union(self.spark.createDataFrame(rows, self.LOG_SCHEMA)))
+        self.commits.commit(self.commits.read().union(self.spark.createDataFrame(rows, self.LOG_SCHEMA)).coalesce(1))
+        self._versions = versions
 
     def current(self) -> dict[str, DataFrame]:
         """The tables as the last finished day left them."""
-        self.commits.refresh()
-        newest = self.commits.read().groupBy("table_name").agg(F.max("version").alias("version")).collect()
-        return {row.table_name: self.tables[row.table_name].read_version(row.version) for row in newest}
+        if self._versions is None:  # this object's own commits are known without a look at the log
+            self.commits.refresh()
+            newest = self.commits.read().groupBy("table_name").agg(F.max("version").alias("version")).collect()
+            self._versions = {row.table_name: row.version for row in newest}
+        return {name: self.tables[name].read_version(version) for name, version in self._versions.items()}
 
     def log(self) -> DataFrame:
         """What each day committed: ``day``, ``table_name``, ``rows_written``, ``rows_total``."""

@@ -533,8 +533,22 @@ def lines_per_arrival_hour(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- day-by-day replay ---------------------------------------------------------------
 
+def _daily_job(spark: SparkSession, folder: str) -> RP.DailyReplay:
+    """The daily job before its first day: the stored students and an earlier run's result tables."""
+    job = RP.DailyReplay(spark, new_work_dir(spark, "daily-job"))
+    job.start(_store(spark, folder), AN.prior_table_rows(_prior(spark, folder), _year_prior(spark, folder)))
+    return job
+
+
 def replay_daily_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """Final result tables after replaying the intake day by day over the stored table."""
+    """Run the daily job over the whole intake, with a commit after each day; returns the final result tables."""
+    job = _daily_job(spark, folder)
+    job.run(_lines(spark, folder))
+    return job.long_form()
+
+
+def replay_final_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """The result tables that the daily job ends with, computed in one pass over all days and without its commits."""
     work = new_work_dir(spark, "replay")
     lines = RP.with_day(_lines(spark, folder))
     staged = IN.stage_lines(spark, lines.drop("day"), f"{work}/staged_lines")
@@ -552,8 +566,7 @@ def replay_daily_job_resume(spark: SparkSession, folder: str, stop_after: int |
     lines = _lines(spark, folder)
     if stop_after is None:
         stop_after = RP.with_day(lines).agg(F.countDistinct("day")).first()[0] // 2
-    job = RP.DailyReplay(spark, new_work_dir(spark, "daily-job"))
-    job.start(_store(spark, folder), AN.prior_table_rows(_prior(spark, folder), _year_prior(spark, folder)))
+    job = _daily_job(spark, folder)
     job.run(lines, most_days=stop_after)
     resumed = RP.DailyReplay(spark, job.root)
     resumed.run(lines)

@@ -101,6 +101,8 @@ class KeyedTable:
 
         The last one is a complete snapshot (0).
         """
+        if version in self._written:  # no need to list the folder
+            return [(self._written[version][-1], 0)]
         committed, layers = self._committed(), []
         while not layers or layers[-1][1]:
             path = committed[version]

@@ -68,7 +68,7 @@ def test_set_based_replay_equals_daily_job(spark, replay_folder):
     job = _daily_job(spark, replay_folder)
     job.run(spark.read.parquet(f"{replay_folder}/student_lines.parquet"))
     daily = job.long_form().collect()
-    assert as_bag(table_jobs.replay_daily_batches(spark, replay_folder).collect()) == as_bag(daily)
+    assert as_bag(table_jobs.replay_final_tables(spark, replay_folder).collect()) == as_bag(daily)
     got = {(r.result_table, r.key): r for r in daily}
     assert got[("honor_list", 1)].name == "a3"
     assert got[("failed_students", 1)].name == "a1"
@@ -87,7 +87,7 @@ def test_daily_job_resumes_after_a_stop(spark, replay_folder):
     resumed.run(lines)
     assert resumed.finished_days() == {"2026-02-01", "2026-02-02", "2026-02-03", "2026-02-04"}
     assert as_bag(resumed.long_form().collect()) == \
-        as_bag(table_jobs.replay_daily_batches(spark, replay_folder).collect())
+        as_bag(table_jobs.replay_final_tables(spark, replay_folder).collect())
 
 
 def test_a_stop_within_a_day_leaves_no_part_of_it(spark, replay_folder, monkeypatch):
@@ -110,6 +110,11 @@ def test_a_stop_within_a_day_leaves_no_part_of_it(spark, replay_folder, monkeypa
     assert as_bag(resumed.long_form().collect()) == as_bag(whole.long_form().collect())
 
 
+def test_job_over_the_whole_intake_gives_the_final_tables(spark, replay_folder):
+    assert as_bag(table_jobs.replay_daily_batches(spark, replay_folder).collect()) == \
+        as_bag(table_jobs.replay_final_tables(spark, replay_folder).collect())
+
+
 def test_log_of_the_daily_job(spark, replay_folder):
     for stop_after in (None, 3):
         log = {(str(r.day), r.table_name): (r.rows_written, r.rows_total) for r in table_jobs.replay_daily_job_resume(spark, replay_folder, stop_after).collect()}
@@ -123,4 +128,4 @@ def test_set_based_replay_on_given_tables(spark):
     lines = spark.read.parquet(f"{folder}/student_lines.parquet")
     job = _daily_job(spark, folder)
     job.run(lines)
-    assert as_bag(table_jobs.replay_daily_batches(spark, folder).collect()) == as_bag(job.long_form().collect())
+    assert as_bag(table_jobs.replay_final_tables(spark, folder).collect()) == as_bag(job.long_form().collect())

@@ -70,18 +70,23 @@ def document_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
 
 
 def _texts_by_language(known: DataFrame, sample_docs: int, least_docs: int, sample_chars: int) -> list[Row]:
-    """Distinct texts of each language, those with the smallest hashes, in the order of these."""
+    """Distinct texts of each language, those with the smallest hashes, in the order of these.
+
+    Where many languages need more than ``sample_docs`` texts, these are cut shorter, so that
+    the sample stays within about ``sample_docs * sample_chars`` characters.
+    """
     excerpts = known.select("lang", F.substring("text", 1, sample_chars).alias("text"))
     place = F.pmod(F.xxhash64(F.lit("sample"), "text"), F.lit(1 << 40))
     sizes = {row.lang: max(row.n, 1) for row in excerpts.groupBy("lang").agg(F.approx_count_distinct(place, 0.02).alias("n")).collect()}
     if not sizes:
         return []
     wanted = {lang: max(least_docs, round(sample_docs * n / sum(sizes.values()))) for lang, n in sizes.items()}
+    chars = max(1, min(sample_chars, int(1.05 * sample_docs * sample_chars / sum(wanted.values()))))
     # A little more than wanted is drawn, as the numbers of texts are estimates.
     below = [(lang, int(min(1.0, (1.2 * wanted[lang] + 50) / n) * (1 << 40))) for lang, n in sizes.items()]
     limits = known.sparkSession.createDataFrame(below, "lang string, below long")
     drawn = (excerpts.withColumn("place", place).join(F.broadcast(limits), "lang").where("place < below")
-             .select("place", "lang", "text").distinct().collect())
+             .select("place", "lang", F.substring("text", 1, chars).alias("text")).distinct().collect())
     rows, taken = [], Counter()
     for row in sorted(drawn):
         taken[row.lang] += 1
@@ -96,7 +101,8 @@ def train_language_model(docs: DataFrame, sample_docs: int = 3000, least_docs: i
 
     Every language of these rows can be predicted.  Weights and temperature see about ``sample_docs``
     distinct texts, dealt by the languages' numbers of texts, but ``least_docs`` of each language
-    that has so many; of longer texts they see the first ``sample_chars`` characters.
+    that has so many; of longer texts they see the first ``sample_chars`` characters, or fewer
+    where there are many languages.
     """
     known = docs.where("text is not null and lang is not null").select("text", "lang")
     found, total = document_frequencies(known)

@@ -76,18 +76,32 @@ def sequence_lengths(tokens: int, window: int) -> list[int]:
     return [window] * (tokens // window) + [1 << bit for bit in reversed(range(rest.bit_length())) if rest >> bit & 1]
 
 
+def _sums_before(rows: DataFrame, amounts: tuple[str, ...], by: tuple[str, ...] = ()) -> DataFrame:
+    """``block`` and ``by``, with the sum of each of ``amounts`` over all earlier blocks.
+
+    Parts are summed first, so that running totals cover the blocks of one part, or one row per part.
+    """
+    earlier = (Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("part", *by).orderBy("block").rowsBetween(*earlier)
+    across = Window.partitionBy(*by).orderBy("part").rowsBetween(*earlier)
+    parts = rows.groupBy("part", *by).agg(*[F.sum(name).alias(name) for name in amounts])
+    carried = parts.select(*[F.col(key).alias(f"own_{key}") for key in ("part", *by)],
+                           *[F.coalesce(F.sum(name).over(across), F.lit(0)).alias(f"{name}_carried") for name in amounts])
+    same = [F.col(key).eqNullSafe(F.col(f"own_{key}")) for key in ("part", *by)]
+    summed = rows.select("part", "block", *by, *[F.coalesce(F.sum(name).over(inside), F.lit(0)).alias(name) for name in amounts])
+    return summed.join(carried, same).select("block", *by, *[(F.col(name) + F.col(f"{name}_carried")).alias(name) for name in amounts])
+
+
 def _block_starts(blocks: DataFrame, weights: Mapping[str | None, float] | None, window: int) -> DataFrame:
     """Per block: its first sequence number, and what each of its sources is owed when it begins.
 
     Works on one row per block and source.
     """
-    totals = blocks.select("block", F.inline("totals"))
+    totals = blocks.select(F.shiftright("block", 32).alias("part"), "block", F.inline("totals"))
     size = F.sum("tokens")
-    earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    sequences = F.floor(F.col("n") / window) + F.bit_count(F.col("n") % window)
-    order = totals.groupBy("block").agg(size.alias("n")).select(
-        "block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"),
-        F.coalesce(F.sum(sequences).over(earlier), F.lit(0)).cast("long").alias("first_sequence"))
+    sequences = F.floor(F.col("before") / window) + F.bit_count(F.col("before") % window)
+    sizes = totals.groupBy("part", "block").agg(size.alias("before")).withColumn("first_sequence", sequences)
+    order = _sums_before(sizes, ("before", "first_sequence"))
     shares = totals.groupBy("source").agg(size.alias("n"))
     if weights is None:
         weight = F.col("n").cast("double")
@@ -96,8 +110,7 @@ def _block_starts(blocks: DataFrame, weights: Mapping[str | None, float] | None,
         for source, value in weights.items():
             weight = F.when(F.col("source").eqNullSafe(F.lit(source)), float(value)).otherwise(weight)
     shares = shares.select("source", (weight / F.greatest(F.sum(weight).over(Window.partitionBy()), F.lit(1e-300))).alias("share"))
-    own_earlier = Window.partitionBy("source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    sent = totals.withColumn("sent", F.coalesce(F.sum("tokens").over(own_earlier), F.lit(0)))
+    sent = _sums_before(totals, ("tokens",), ("source",)).withColumnRenamed("tokens", "sent")
     owed = (sent.join(order, "block").join(shares.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
             .withColumn("owed", F.col("share") * F.col("before") - F.col("sent")))
     return owed.groupBy("block", "first_sequence").agg(F.collect_list(F.struct("source", "share", "owed")).alias("queues"))

@@ -79,14 +79,14 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, sample_docs: int = 2
     """Fit to ``labels`` (``doc_id``, ``quality`` 0 or 1) of at most ``sample_docs`` documents.
 
     A fifth of them only sets the scale of the scores, so that a score is the chance of label 1.
-    Texts of more than ``sample_chars`` characters aren't fitted to.  Rows without a label or a
+    Of longer texts the fit sees the first ``sample_chars`` characters.  Rows without a label or a
     text are left out; of several labels of a document the lowest counts.
     """
     known = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     chosen = docs.sparkSession.createDataFrame(bounded_sample(known, sample_docs, "doc_id"), known.schema)
     # ``chosen`` has ``sample_docs`` rows at most.
-    rows = (docs.where(F.length("text") <= sample_chars).join(F.broadcast(chosen), "doc_id")
-            .select("doc_id", "text", "quality").dropDuplicates(["doc_id"]).collect())
+    rows = (docs.where("text is not null").join(F.broadcast(chosen), "doc_id")
+            .select("doc_id", F.substring("text", 1, sample_chars).alias("text"), "quality").dropDuplicates(["doc_id"]).collect())
     rows.sort(key=lambda row: row.doc_id)
     random = np.random.default_rng(seed)
     parts = [random.normal(0, 0.1, (WIDTH, 256, filters)), random.normal(0, 0.5, filters), np.zeros(1)]

@@ -116,6 +116,18 @@ def test_packing_holds_each_id_once(docs, empty):
     assert packing.pack(empty, TOKENIZER).count() == 0
 
 
+def test_sums_before_a_block_match_a_plain_running_total(spark):
+    draw = random.Random(8)
+    rows = [(part, (part << 32) + i, source, draw.randint(1, 99)) for part in (0, 2, 3, 7) for i in range(5) for source in (None, "a", "b")
+            if draw.random() < 0.7]
+    table = spark.createDataFrame(rows, "part long, block long, source string, tokens long").repartition(4)
+    found = {(r.block, r.source): r.tokens for r in packing._sums_before(table, ("tokens",), ("source",)).collect()}
+    assert found == {(block, source): sum(n for _, b, s, n in rows if s == source and b < block) for _, block, source, _ in rows}
+    alone = table.where("source = 'a'")
+    found = {r.block: r.tokens for r in packing._sums_before(alone, ("tokens",)).collect()}
+    assert found == {block: sum(n for _, b, s, n in rows if s == "a" and b < block) for _, block, source, _ in rows if source == "a"}
+
+
 def test_packing_mixes_sources_that_are_stored_apart(spark):
     rows = [(i, " ".join(_words(i, 30)), "abc"[i // 400]) for i in range(1200)]
     stored = spark.createDataFrame(rows, "doc_id long, text string, source string").coalesce(1)

@@ -320,3 +320,11 @@ def test_language_and_quality_on_held_out_rows(spark, empty):
     assert min(scores[i] for i in range(200, 300) if i % 4) > max(scores[i] for i in range(200, 300) if i % 4 == 0)
     assert all(0 <= s <= 1 for s in scores.values())
     quality.score_quality(empty, quality.train_quality_model(empty, labels.limit(0))).count()
+
+
+def test_quality_is_learned_where_all_texts_are_long(spark):
+    rows = [(i, ("zq#7 " if i % 2 else "calm words ") * 40, i % 2) for i in range(200)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = quality.train_quality_model(table.select("doc_id", "text"), table.select("doc_id", "quality"), sample_chars=60)
+    found = {r.doc_id: r.predicted for r in quality.score_quality(table, model).collect()}
+    assert found == {i: i % 2 for i in range(200)}

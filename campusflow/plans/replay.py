@@ -20,10 +20,12 @@ Two implementations:
 
 from __future__ import annotations
 
+import uuid
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -58,6 +60,11 @@ class DailyReplay:
     only once the day's rows in the commit log, which name these versions, are written:
     the log is one table with one atomic write.  What a stopped day left behind is never
     read, and the day starts again from the versions that the log names.
+
+    A day's versions hold only the rows that the day changes: a student without a new record
+    qualifies for the same cohorts with the same values as the day before, and these rows are
+    in the tables already.  So a day costs what its own lines cost, however large the tables are.
+    A run ends with complete versions of all seven tables.
     """
 
     LOG_SCHEMA = "day string, table_name string, version int, rows_written long, rows_total long"
@@ -68,31 +75,34 @@ class DailyReplay:
         self.tables = {BASE: IN.base_table(spark, f"{self.root}/{S.BASE_TABLE}"),
                        **AN.result_tables(spark, f"{self.root}/results")}
         self.commits = KeyedTable(spark, f"{self.root}/_commits", ("day", "table_name"), T._parse_datatype_string(self.LOG_SCHEMA))
-        self._versions: dict[str, int] | None = None
 
     def start(self, store: DataFrame, prior: dict[str, DataFrame]) -> None:
         """Commit the tables that the first day begins with, unless an earlier run did."""
         if self.commits.current_version() == 0:
-            self._commit(None, {BASE: store, **prior}, {})
+            self._commit(None, {BASE: store, **prior})
+
+    def _commit(self, day: str | None, contents: dict[str, DataFrame], written: dict[str, int] | None = None,
+                totals: dict[str, int] | None = None) -> None:
+        """Write all tables, then the log rows that make them current.
 
-    def _commit(self, day: str | None, contents: dict[str, DataFrame], written: dict[str, int]) -> None:
-        """Write all tables, then the log rows that make them current."""
-        totals = {name: Observation() for name in contents}  # rows are counted while they are written
+        ``contents`` are a day's changed rows, or complete tables if ``day`` is None.
+        """
         with ThreadPoolExecutor(len(contents)) as pool:  # the tables don't depend on each other
-            versions = dict(zip(contents, pool.map(
-                lambda name: self.tables[name].commit(contents[name].observe(totals[name], F.count(F.lit(1)).alias("n"))), contents)))
-        rows = [(day, name, version, written.get(name), totals[name].get["n"]) for name, version in versions.items()]
+            versions = dict(zip(contents, pool.map(lambda name: self.tables[name].commit(contents[name]), contents)))
+        rows = [(day, name, version, (written or {}).get(name), (totals or {}).get(name)) for name, version in versions.items()]
         # Seven rows a day: the whole log is small.
         self.commits.commit(self.commits.read().union(self.spark.createDataFrame(rows, self.LOG_SCHEMA)).coalesce(1))
-        self._versions = versions
+
+    def _logged_versions(self) -> dict[str, tuple[int, list[int]]]:
+        """Per table, the last complete version that counts and the versions with changes since."""
+        self.commits.refresh()
+        log = self.commits.read().collect()
+        whole = {name: max(row.version for row in log if row.table_name == name and row.day is None) for name in self.tables}
+        return {name: (last, sorted(row.version for row in log if row.table_name == name and row.version > last)) for name, last in whole.items()}
 
     def current(self) -> dict[str, DataFrame]:
         """The tables as the last finished day left them."""
-        if self._versions is None:  # this object's own commits are known without a look at the log
-            self.commits.refresh()
-            newest = self.commits.read().groupBy("table_name").agg(F.max("version").alias("version")).collect()
-            self._versions = {row.table_name: row.version for row in newest}
-        return {name: self.tables[name].read_version(version) for name, version in self._versions.items()}
+        return {name: self.tables[name].read_changed(*versions) for name, versions in self._logged_versions().items()}
 
     def log(self) -> DataFrame:
         """What each day committed: ``day``, ``table_name``, ``rows_written``, ``rows_total``."""
@@ -108,27 +118,36 @@ class DailyReplay:
         Their lines are parsed once, whatever the number of days; bad ones stay in the quarantine
         folder of the staged table.
         """
-        dated = with_day(lines).where(F.col("day").isNotNull())
+        dated, finished = with_day(lines).where(F.col("day").isNotNull()), self.finished_days()
         # One row per distinct day: the schedule is small enough to hold.
-        days = sorted({r.day for r in dated.select("day").distinct().collect()} - self.finished_days())[:most_days]
-        if not days:
-            return
-        staged = with_day(IN.stage_lines(self.spark, dated.where(F.col("day").isin(days)).drop("day"), f"{self.root}/staged"))
-        for day in days:
-            self.run_day(staged.where(F.col("day") == day).drop("day"), day)
-
-    def run_day(self, staged: DataFrame, day: str) -> None:
-        """Upsert one day's staged lines, run the analytics over the new base table, and commit all tables."""
-        before, latest = self.current(), IN.latest_from_lines(staged).persist()
-        base = self.tables[BASE].merged(latest, base=before[BASE]).persist()
-        results, kept = AN.compute_results(base)
-        results = {name: rows.persist() for name, rows in results.items()}
-        try:
-            merged = {name: self.tables[name].merged(C.conform(rows, S.RESULT_SCHEMAS[name]), base=before[name]) for name, rows in results.items()}
-            self._commit(day, {BASE: base, **merged}, _row_counts({BASE: latest, **results}))
-        finally:
-            for frame in (*results.values(), *kept, base, latest):
-                frame.unpersist()
+        days = sorted({r.day for r in dated.select("day").distinct().collect()} - finished)[:most_days]
+        if days:
+            staged = with_day(IN.stage_lines(self.spark, dated.where(F.col("day").isin(days)).drop("day"), f"{self.root}/staged"))
+            before, records = self.current(), self._daily_records(staged)
+            counts, cohorts = _TableCounts(before, records, days[0]), _cohort_rows(records)
+            if not finished:  # no analytics ran yet, so the first day looks at all students
+                first = records.where(F.col("day") == days[0]).select(*AN.ANALYTICS_COLUMNS)
+                everyone = one_row_per_id(scan_store(self.tables[BASE].merged(first, before[BASE].select(*AN.ANALYTICS_COLUMNS))))
+                self._run_day(days[0], records, _cohort_rows(everyone.withColumn("day", F.lit(days[0]))), counts)
+            for day in days[0 if finished else 1:]:
+                self._run_day(day, records, cohorts, counts)
+        if any(changes for _, changes in self._logged_versions().values()):
+            self._commit(None, self.current())
+
+    def _daily_records(self, staged: DataFrame) -> DataFrame:
+        """Each day's latest record per id, written by day."""
+        good = staged.where(~F.col("quarantined")).select("day", *IN.LINE_ORDER, *S.RECORD_COLUMNS)
+        latest = latest_per_key(good, ("id", "day"), IN.LINE_ORDER)
+        path = f"{self.root}/daily-{uuid.uuid4().hex[:8]}"
+        latest.hint("rebalance", "day").write.partitionBy("day").parquet(path)
+        return self.spark.read.schema(latest.schema).parquet(path)
+
+    def _run_day(self, day: str, records: DataFrame, cohorts: dict[str, DataFrame], counts: "_TableCounts") -> None:
+        """Upsert one day's records and the results for the students that they change, and commit all tables."""
+        counts.advance(day)
+        changed = {name: rows.where(f"day = '{day}'") for name, rows in {BASE: records, **cohorts}.items()}
+        years = self.spark.createDataFrame(counts.years(), S.RESULT_SCHEMAS[S.YEAR_COUNTS_TABLE]).coalesce(1)
+        self._commit(day, {**changed, S.YEAR_COUNTS_TABLE: years}, counts.written(), counts.totals())
 
     def long_form(self) -> DataFrame:
         """The six result tables as the last finished day left them, in long form."""
@@ -136,10 +155,73 @@ class DailyReplay:
         return reduce(DataFrame.unionByName, [AN.long_form(name, tables[name]) for name in S.RESULT_TABLES])
 
 
-def _row_counts(frames: dict[str, DataFrame]) -> dict[str, int]:
-    """Rows of several tables, counted by one job."""
-    counts = [rows.agg(F.count("*").alias("n")).select(F.lit(name).alias("name"), "n") for name, rows in frames.items()]
-    return {row.name: row.n for row in reduce(DataFrame.union, counts).collect()}
+def _cohort_rows(students: DataFrame) -> dict[str, DataFrame]:
+    """Each cohort's rows as its result table has them, with their ``day``."""
+    return {cohort: C.conform(students.where(G.in_cohort(cohort, F.col("gpa"))), T.StructType([*S.RESULT_SCHEMAS[cohort], T.StructField("day", T.StringType())]))
+            for cohort in S.COHORTS}
+
+
+def _groups(year: bool, cohorts: bool) -> "F.Column":
+    """The year and the cohorts that a student counts in, as (table_name, year) structs."""
+    one = [F.struct(F.lit(S.YEAR_COUNTS_TABLE).alias("table_name"), F.col("year_of_study").alias("year"))] if year else []
+    some = [F.when(G.in_cohort(c, F.col("gpa")), F.struct(F.lit(c).alias("table_name"), F.lit(None).cast("int").alias("year"))) for c in S.COHORTS] if cohorts else []
+    return F.inline(F.array_compact(F.array(*one, *some)))
+
+
+class _TableCounts:
+    """How many rows the analytics of each day give, and how many the tables have after it.
+
+    One pass over all days finds by how much each day changes these numbers.  Only these
+    changes, a few per day and year of study, are held here.
+    """
+
+    def __init__(self, before: dict[str, DataFrame], records: DataFrame, first_day: str):
+        stored = scan_store(before[BASE].select(*AN.ANALYTICS_COLUMNS))
+        # Every stored row counts in its year, but only one row per id in the cohorts.
+        old = stored.select("id", _groups(True, False)).unionByName(one_row_per_id(stored).select("id", _groups(False, True)))
+        # ``records`` has one row per id and day, so a window holds no more rows than there are days.
+        days = Window.partitionBy("id").orderBy("day")
+        new = records.select("id", "day", F.lead("day").over(days).alias("until"), "year_of_study", "gpa").select("id", "day", "until", _groups(True, True))
+        replaced = old.join(records.groupBy("id").agg(F.min("day").alias("until")), "id", "left").withColumn("day", F.lit(""))
+        spans = new.unionByName(replaced)
+        members = spans.select("table_name", "year", F.inline(F.array(
+            F.struct(F.col("day"), F.lit(1).alias("n")), F.struct(F.col("until").alias("day"), F.lit(-1).alias("n"))))).where("day is not null")
+        # A cohort's table gets a row for each student who is in the cohort after any day, in place of those it has.
+        seen = spans.where((F.col("table_name") != S.YEAR_COUNTS_TABLE) & ((F.col("day") != "") | F.col("until").isNull() | (F.col("until") > first_day)))
+        entries = seen.groupBy("table_name", "id").agg(F.min(F.greatest("day", F.lit(first_day))).alias("day"))
+        held = reduce(DataFrame.unionByName, [before[c].groupBy("id").agg(F.count("*").alias("held")).withColumn("table_name", F.lit(c)) for c in S.COHORTS])
+        grown = entries.join(held, ["table_name", "id"], "left").select("table_name", "day", (1 - F.coalesce("held", F.lit(0))).alias("n"))
+        sizes = held.select("table_name", F.lit("").alias("day"), F.col("held").alias("n")).unionByName(grown)
+        changes = (members.withColumn("kind", F.lit("members"))
+                   .unionByName(sizes.withColumn("kind", F.lit("size")), allowMissingColumns=True)
+                   .unionByName(records.select("day", F.lit(BASE).alias("table_name"), F.lit(1).alias("n"), F.lit("records").alias("kind")), allowMissingColumns=True))
+        self._changes: dict[str, list] = {}
+        for row in changes.groupBy("kind", "table_name", "year", "day").agg(F.sum("n").alias("n")).collect():
+            self._changes.setdefault(row.day, []).append(row)
+        self._counts = {kind: Counter() for kind in ("members", "size", "records")}
+        # One row per year of study.
+        self._year_rows = Counter(row.year_of_study for row in before[S.YEAR_COUNTS_TABLE].select("year_of_study").collect())
+        self.advance("")
+
+    def advance(self, day: str) -> None:
+        """Go on to the end of ``day``."""
+        self._counts["records"].clear()
+        for row in self._changes.get(day, []):
+            self._counts[row.kind][row.table_name, row.year] += row.n
+        if day:
+            self._year_rows.update({year: 1 - self._year_rows[year] for year, _ in self.years()})
+
+    def years(self) -> list[tuple[int, int]]:
+        """Each year of study that has students, with their number."""
+        return [(year, n) for (name, year), n in self._counts["members"].items() if name == S.YEAR_COUNTS_TABLE and n]
+
+    def written(self) -> dict[str, int]:
+        members = {cohort: self._counts["members"][cohort, None] for cohort in S.COHORTS}
+        return {BASE: self._counts["records"][BASE, None], **members, S.YEAR_COUNTS_TABLE: len(self.years())}
+
+    def totals(self) -> dict[str, int]:
+        sizes = {cohort: self._counts["size"][cohort, None] for cohort in S.COHORTS}
+        return {BASE: sum(n for _, n in self.years()), **sizes, S.YEAR_COUNTS_TABLE: self._year_rows.total()}
 
 
 # --- the same outcome, set-based ---------------------------------------------------------

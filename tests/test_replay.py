@@ -129,3 +129,17 @@ def test_set_based_replay_on_given_tables(spark):
     job = _daily_job(spark, folder)
     job.run(lines)
     assert as_bag(table_jobs.replay_final_tables(spark, folder).collect()) == as_bag(job.long_form().collect())
+
+
+def test_a_day_writes_only_the_rows_that_it_changes(spark, replay_folder, monkeypatch):
+    job, written = _daily_job(spark, replay_folder), []
+    commit = job.tables[RP.BASE].commit
+
+    def counted(rows):
+        written.append(rows.count())
+        return commit(rows)
+
+    monkeypatch.setattr(job.tables[RP.BASE], "commit", counted)
+    job.run(spark.read.parquet(f"{replay_folder}/student_lines.parquet"))
+    assert written == [2, 0, 3, 3, 8]  # four days, then the complete table
+    assert job.tables[RP.BASE].read().count() == 8

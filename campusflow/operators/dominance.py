@@ -84,13 +84,14 @@ def out_of_order(df: DataFrame, group: Sequence[str], order: Sequence[str], time
     earlier) and ``is_point`` (an earlier-ordered row came later).
     """
     sliced = _slices(df, [*group, *order])
-    local = Window.partitionBy("_slice", *group).orderBy(*order)
-    scanned = (sliced.withColumn("_local", F.row_number().over(local) - 1)
-               .withColumn("_after", F.min(time).over(local.rowsBetween(1, Window.unboundedFollowing)))
+    # What follows a row is scanned in falling order: a frame that only grows costs one step per row,
+    # one that shrinks is computed anew for each.
+    local, falling = (Window.partitionBy("_slice", *group).orderBy(*keys) for keys in (order, [F.desc(c) for c in order]))
+    scanned = (sliced.withColumn("_after", F.min(time).over(falling.rowsBetween(Window.unboundedPreceding, -1)))
+               .withColumn("_local", F.row_number().over(local) - 1)
                .withColumn("_before", F.max(time).over(local.rowsBetween(Window.unboundedPreceding, -1))))
     summary = sliced.groupBy("_slice", *group).agg(F.count(F.lit(1)).alias("_n"), F.min(time).alias("_min"), F.max(time).alias("_max"))
-    slices = Window.partitionBy(*group).orderBy("_slice")
-    earlier, later = slices.rowsBetween(Window.unboundedPreceding, -1), slices.rowsBetween(1, Window.unboundedFollowing)
+    earlier, later = (Window.partitionBy(*group).orderBy(slices).rowsBetween(Window.unboundedPreceding, -1) for slices in ("_slice", F.desc("_slice")))
     carried = summary.select(
         "_slice", *group, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
         F.sum("_n").over(Window.partitionBy(*group)).alias("group_size"),

@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from campusflow.operators.dominance import dominating_min, rank_within
+from campusflow.operators.dominance import dominating_min, out_of_order, rank_within
 from campusflow.plans import table_jobs
 
 from .conftest import data_dir
@@ -67,3 +67,12 @@ def test_late_lines_on_given_tables(spark):
     got = {r.line_id: (r.id, r.newer_line_id)
            for r in table_jobs.latest_version_late_lines(spark, folder).collect()}
     assert got == want
+
+
+def test_running_scans_never_use_a_shrinking_frame(spark, capsys):
+    """A frame up to the end of its group is computed anew for each row: quadratic in a large group."""
+    rows = spark.createDataFrame([("g", "p", 1, 5, 1)], "g string, path string, no long, t long, id long")
+    out_of_order(rows, ["g"], ["path", "no"], "t").explain()
+    plan = capsys.readouterr().out.lower()
+    assert "unboundedpreceding" in plan
+    assert "unboundedfollowing" not in plan.replace("unboundedpreceding$(), unboundedfollowing", "")  # whole groups are computed once

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from campusflow.functions import json_values as J
+from campusflow.functions.scores import score_pairs_checked
 
 
 def _reads(spark, capsys, typed) -> int:
@@ -18,3 +19,7 @@ def _reads(spark, capsys, typed) -> int:
 @pytest.mark.parametrize("typed", [J.string_map_checked, J.int_map_checked, J.string_set_checked])
 def test_maps_and_sets_are_read_once(spark, capsys, typed):
     assert _reads(spark, capsys, typed) == 1
+
+
+def test_scores_are_read_once(spark, capsys):
+    assert _reads(spark, capsys, score_pairs_checked) == 1

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from campusflow.operators.dominance import rank_within
+from campusflow.session import new_work_dir
 
 
 def _comparable(field: T.StructField) -> Column:
@@ -32,14 +33,20 @@ def record_versions(rows: DataFrame, key: str, order: Sequence[str], record: Seq
     joined by key and place, so no task needs a whole key.
     """
     content = F.sha2(F.to_json(F.struct(*[_comparable(rows.schema[c]) for c in record])), 256)
-    marked = rows.select(*order, *record, day.alias("valid_from"), content.alias("_content"))
-    ranked = rank_within(marked, [key], [*order, "_content"], "_place").drop("group_size")
+    spark, path = rows.sparkSession, new_work_dir(rows.sparkSession, "records")
+    (rows.select(*order, *record, day.alias("valid_from"), content.alias("_content"))
+     .withColumn("_row", F.monotonically_increasing_id()).write.parquet(path))
+    written = spark.read.parquet(path)
+    # Records are wide: they stay where they are written until their versions are numbered.
+    places = [*order, "_content", "_row"]
+    ranked = rank_within(written.select(key, *places, "valid_from"), [key], places, "_place").drop("group_size")
     before = ranked.select(key, (F.col("_place") + 1).alias("_place"), F.col("_content").alias("_before"))
     begun = (ranked.join(before, [key, "_place"], "left")
-             .where(F.col("_before").isNull() | (F.col("_before") != F.col("_content"))).drop("_before", "_content", *order))
-    numbered = rank_within(begun, [key], ["_place"], "version").withColumn("version", F.col("version") + 1)
+             .where(F.col("_before").isNull() | (F.col("_before") != F.col("_content"))).select(key, "_place", "_row", "valid_from"))
+    numbered = rank_within(begun, [key], ["_place"], "version").select(key, "_row", "valid_from", (F.col("version") + 1).alias("version"))
     following = numbered.select(key, (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to"))
-    return (numbered.join(following, [key, "version"], "left")
+    versions = numbered.join(following, [key, "version"], "left").drop(key)
+    return (written.drop("valid_from").join(versions, "_row")
             .select(key, F.col("version").cast("long").alias("version"), "valid_from", "valid_to", *[c for c in record if c != key]))
 
 

@@ -6,6 +6,8 @@ from itertools import groupby
 from pyspark.sql import functions as F
 
 from campusflow import schema as S
+from campusflow.operators import history
+from campusflow.operators.dominance import rank_within
 from campusflow.plans import ingest, table_jobs
 from campusflow.session import new_work_dir
 from campusflow.sources import intake
@@ -67,3 +69,18 @@ def test_landing_folder_order_and_line_ends(spark):
         assert lines.select("src_path", "line_no").distinct().count() == 3006
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_only_keys_and_places_are_ranked(spark, monkeypatch):
+    """Wide records would be written and shuffled with every ranking."""
+    ranked = []
+
+    def noted(rows, *args):
+        ranked.append(rows.columns)
+        return rank_within(rows, *args)
+
+    monkeypatch.setattr(history, "rank_within", noted)
+    rows = spark.createDataFrame([(1, "a", 1), (1, "b", 2), (1, "b", 3)], "id int, name string, n int")
+    versions = history.record_versions(rows, "id", ["n"], ["id", "name"], F.lit("2026-01-01"))
+    assert sorted((r.version, r.name) for r in versions.collect()) == [(1, "a"), (2, "b")]
+    assert len(ranked) == 2 and all("name" not in columns for columns in ranked)

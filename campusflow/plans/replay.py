@@ -21,13 +21,15 @@ Two implementations:
 from __future__ import annotations
 
 import uuid
-from collections import Counter
-from concurrent.futures import ThreadPoolExecutor
+from collections import Counter, deque
+from concurrent.futures import Future, ThreadPoolExecutor
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from campusflow import schema as S
 from campusflow.functions import gpa as G
@@ -67,6 +69,7 @@ class DailyReplay:
     A run ends with complete versions of all seven tables.
     """
 
+    DAYS_AHEAD = 8
     LOG_SCHEMA = "day string, table_name string, version int, rows_written long, rows_total long"
 
     def __init__(self, spark: SparkSession, root: str):
@@ -79,19 +82,19 @@ class DailyReplay:
     def start(self, store: DataFrame, prior: dict[str, DataFrame]) -> None:
         """Commit the tables that the first day begins with, unless an earlier run did."""
         if self.commits.current_version() == 0:
-            self._commit(None, {BASE: store, **prior})
+            self._commit({BASE: store, **prior})
 
-    def _commit(self, day: str | None, contents: dict[str, DataFrame], written: dict[str, int] | None = None,
-                totals: dict[str, int] | None = None) -> None:
-        """Write all tables, then the log rows that make them current.
-
-        ``contents`` are a day's changed rows, or complete tables if ``day`` is None.
-        """
+    def _commit(self, contents: dict[str, DataFrame]) -> None:
+        """Write complete versions of all tables, then the log rows that make them current."""
         with ThreadPoolExecutor(len(contents)) as pool:  # the tables don't depend on each other
             versions = dict(zip(contents, pool.map(lambda name: self.tables[name].commit(contents[name]), contents)))
+        self._log(None, versions)
+
+    def _log(self, day: str | None, versions: dict[str, int], written: dict[str, int] | None = None, totals: dict[str, int] | None = None) -> None:
+        """Make ``versions`` current: a day's changed rows, or complete tables if ``day`` is None."""
         rows = [(day, name, version, (written or {}).get(name), (totals or {}).get(name)) for name, version in versions.items()]
         # Seven rows a day: the whole log is small.
-        self.commits.commit(self.commits.read().union(self.spark.createDataFrame(rows, self.LOG_SCHEMA)).coalesce(1))
+        self.commits.commit(self.commits.read().union(_small_table(self.spark, rows, self.LOG_SCHEMA)).coalesce(1))
 
     def _logged_versions(self) -> dict[str, tuple[int, list[int]]]:
         """Per table, the last complete version that counts and the versions with changes since."""
@@ -125,14 +128,14 @@ class DailyReplay:
             staged = with_day(IN.stage_lines(self.spark, dated.where(F.col("day").isin(days)).drop("day"), f"{self.root}/staged"))
             before, records = self.current(), self._daily_records(staged)
             counts, cohorts = _TableCounts(before, records, days[0]), _cohort_rows(records)
+            changes = {day: cohorts for day in days}
             if not finished:  # no analytics ran yet, so the first day looks at all students
                 first = records.where(F.col("day") == days[0]).select(*AN.ANALYTICS_COLUMNS)
                 everyone = one_row_per_id(scan_store(self.tables[BASE].merged(first, before[BASE].select(*AN.ANALYTICS_COLUMNS))))
-                self._run_day(days[0], records, _cohort_rows(everyone.withColumn("day", F.lit(days[0]))), counts)
-            for day in days[0 if finished else 1:]:
-                self._run_day(day, records, cohorts, counts)
+                changes[days[0]] = _cohort_rows(everyone.withColumn("day", F.lit(days[0])))
+            self._run_days(changes, records, counts)
         if any(changes for _, changes in self._logged_versions().values()):
-            self._commit(None, self.current())
+            self._commit(self.current())
 
     def _daily_records(self, staged: DataFrame) -> DataFrame:
         """Each day's latest record per id, written by day."""
@@ -142,12 +145,31 @@ class DailyReplay:
         latest.hint("rebalance", "day").write.partitionBy("day").parquet(path)
         return self.spark.read.schema(latest.schema).parquet(path)
 
-    def _run_day(self, day: str, records: DataFrame, cohorts: dict[str, DataFrame], counts: "_TableCounts") -> None:
-        """Upsert one day's records and the results for the students that they change, and commit all tables."""
-        counts.advance(day)
-        changed = {name: rows.where(f"day = '{day}'") for name, rows in {BASE: records, **cohorts}.items()}
-        years = self.spark.createDataFrame(counts.years(), S.RESULT_SCHEMAS[S.YEAR_COUNTS_TABLE]).coalesce(1)
-        self._commit(day, {**changed, S.YEAR_COUNTS_TABLE: years}, counts.written(), counts.totals())
+    def _run_days(self, cohorts: dict[str, dict[str, DataFrame]], records: DataFrame, counts: "_TableCounts") -> None:
+        """Upsert each day's records and the results for the students that they change, and commit all tables, day after day.
+
+        Every table takes its days in order, and a day counts once all tables have it.  A table
+        doesn't wait for the others: it may be up to ``DAYS_AHEAD`` days further than the log.
+        """
+        writers, waiting = {name: ThreadPoolExecutor(1) for name in self.tables}, deque()
+        try:
+            for day, results in cohorts.items():
+                counts.advance(day)
+                changed = {name: rows.where(f"day = '{day}'") for name, rows in {BASE: records, **results}.items()}
+                changed[S.YEAR_COUNTS_TABLE] = _small_table(self.spark, counts.years(), S.RESULT_SCHEMAS[S.YEAR_COUNTS_TABLE]).coalesce(1)
+                versions = {name: writers[name].submit(self.tables[name].commit, rows) for name, rows in changed.items()}
+                waiting.append((day, versions, counts.written(), counts.totals()))
+                if len(waiting) > self.DAYS_AHEAD:
+                    self._log_written(*waiting.popleft())
+            while waiting:
+                self._log_written(*waiting.popleft())
+        finally:
+            for writer in writers.values():
+                writer.shutdown(cancel_futures=True)
+
+    def _log_written(self, day: str, versions: dict[str, Future], written: dict[str, int], totals: dict[str, int]) -> None:
+        """Commit ``day`` as soon as all its tables are written."""
+        self._log(day, {name: version.result() for name, version in versions.items()}, written, totals)
 
     def long_form(self) -> DataFrame:
         """The six result tables as the last finished day left them, in long form."""
@@ -155,6 +177,13 @@ class DailyReplay:
         return reduce(DataFrame.unionByName, [AN.long_form(name, tables[name]) for name in S.RESULT_TABLES])
 
 
+def _small_table(spark: SparkSession, rows: list[tuple], schema: str | T.StructType) -> DataFrame:
+    """A few ``rows`` as a table that no Python process has to hand over."""
+    fields = (T._parse_datatype_string(schema) if isinstance(schema, str) else schema).fields
+    columns = {f.name: pa.array([row[i] for row in rows], to_arrow_type(f.dataType)) for i, f in enumerate(fields)}
+    return spark.createDataFrame(pa.table(columns))
+
+
 def _cohort_rows(students: DataFrame) -> dict[str, DataFrame]:
     """Each cohort's rows as its result table has them, with their ``day``."""
     return {cohort: C.conform(students.where(G.in_cohort(cohort, F.col("gpa"))), T.StructType([*S.RESULT_SCHEMAS[cohort], T.StructField("day", T.StringType())]))

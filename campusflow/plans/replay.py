@@ -37,6 +37,7 @@ from campusflow.operators import cohorts as C
 from campusflow.operators.latest import latest_per_key
 from campusflow.plans import analytics as AN
 from campusflow.plans import ingest as IN
+from campusflow.session import new_work_dir
 from campusflow.sources.keyed_table import KeyedTable
 from campusflow.sources.store import one_row_per_id, scan_store
 
@@ -276,6 +277,10 @@ def replay_outcome(store: DataFrame, typed_lines: DataFrame, all_days: DataFrame
     # Every id's version per day it appears: the latest line of that day.
     daily = latest_per_key(typed_lines.select("day", *IN.LINE_ORDER, *_VERSION_COLS),
                            ("id", "day"), IN.LINE_ORDER)
+    # Several steps below read them: they are found once.
+    spark, path = daily.sparkSession, new_work_dir(daily.sparkSession, "daily-versions")
+    daily.write.parquet(path)
+    daily = spark.read.schema(daily.schema).parquet(path)
 
     # Stored rows, as the analytics read them.
     stored_rows = scan_store(store.select(*_VERSION_COLS))

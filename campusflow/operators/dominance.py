@@ -41,18 +41,26 @@ def _slices(df: DataFrame, order: Sequence) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[str], name: str = "rank") -> DataFrame:
+def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[str], name: str = "rank", before: str | None = None) -> DataFrame:
     """0-based position of each row within its group by ``order`` (order must be unique).
 
-    Also adds ``group_size``, the number of rows of the row's group.
+    Also adds ``group_size``, the number of rows of the row's group.  With ``before``, the name of a
+    column, adds ``previous``: the value of that column in the row before it in its group.
     """
     sliced = _slices(df, [*group, *order])
     local = Window.partitionBy("_slice", *group).orderBy(*order)
     ranked = sliced.withColumn("_local", F.row_number().over(local) - 1)
+    if before:
+        # A group goes on in the next slice only with the last row of a slice: one row per slice is carried over.
+        last = F.max_by(F.struct(F.struct(*group).alias("group"), F.col(before).alias("value")), F.struct(*group, *order))
+        carried = sliced.groupBy("_slice").agg(last.alias("_last")).select("_slice", F.lag("_last").over(Window.orderBy("_slice")).alias("_last"))
+        ranked = (ranked.withColumn("previous", F.lag(before).over(local)).join(F.broadcast(carried), "_slice")
+                  .withColumn("previous", F.when(F.col("_local") > 0, F.col("previous")).when(F.col("_last.group") == F.struct(*group), F.col("_last.value")))
+                  .drop("_last"))
     sizes = sliced.groupBy("_slice", *group).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*group)
-    offsets = (sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    offsets = (sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
                .withColumn("group_size", F.sum("_n").over(whole)).drop("_n"))
     out = ranked.join(offsets, ["_slice", *group]).withColumn(name, F.col("_offset") + F.col("_local"))
     return out.drop("_slice", "_local", "_offset")

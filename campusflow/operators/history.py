@@ -29,20 +29,20 @@ def record_versions(rows: DataFrame, key: str, order: Sequence[str], record: Seq
     those of the row before it belongs to the same version.  ``day`` dates a row; a version holds
     until the next one's date, the last one has no end.
 
-    A key may hold any share of the rows: places come from ordered slices, and neighbours are
-    joined by key and place, so no task needs a whole key.
+    A key may hold any share of the rows: places come from ordered slices, which
+    also tell what the row before holds, so no task needs a whole key.
     """
-    content = F.sha2(F.to_json(F.struct(*[_comparable(rows.schema[c]) for c in record])), 256)
+    # 128 bits tell contents apart; they can't be compressed and go wherever a row's place goes.
+    content = F.substring(F.unhex(F.sha2(F.to_json(F.struct(*[_comparable(rows.schema[c]) for c in record])), 256)), 1, 16)
     spark, path = rows.sparkSession, new_work_dir(rows.sparkSession, "records")
     (rows.select(*order, *record, day.alias("valid_from"), content.alias("_content"))
      .withColumn("_row", F.monotonically_increasing_id()).write.parquet(path))
     written = spark.read.parquet(path)
     # Records are wide: they stay where they are written until their versions are numbered.
     places = [*order, "_content", "_row"]
-    ranked = rank_within(written.select(key, *places, "valid_from"), [key], places, "_place").drop("group_size")
-    before = ranked.select(key, (F.col("_place") + 1).alias("_place"), F.col("_content").alias("_before"))
-    begun = (ranked.join(before, [key, "_place"], "left")
-             .where(F.col("_before").isNull() | (F.col("_before") != F.col("_content"))).select(key, "_place", "_row", "valid_from"))
+    ranked = rank_within(written.select(key, *places, "valid_from"), [key], places, "_place", "_content")
+    begun = (ranked.where(F.col("previous").isNull() | (F.col("previous") != F.col("_content")))
+             .select(key, "_place", "_row", "valid_from"))
     numbered = rank_within(begun, [key], ["_place"], "version").select(key, "_row", "valid_from", (F.col("version") + 1).alias("version"))
     following = numbered.select(key, (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to"))
     versions = numbered.join(following, [key, "version"], "left").drop(key)

@@ -84,3 +84,10 @@ def test_only_keys_and_places_are_ranked(spark, monkeypatch):
     versions = history.record_versions(rows, "id", ["n"], ["id", "name"], F.lit("2026-01-01"))
     assert sorted((r.version, r.name) for r in versions.collect()) == [(1, "a"), (2, "b")]
     assert len(ranked) == 2 and all("name" not in columns for columns in ranked)
+
+
+def test_previous_value_is_known_across_slices(spark):
+    rows = spark.range(5000).select((F.col("id") % 7 == 0).cast("int").alias("key"), F.col("id").alias("n"), (F.col("id") * 3).alias("value"))
+    ranked = {(r.key, r.place): (r.value, r.previous) for r in rank_within(rows, ["key"], ["n"], "place", "value").collect()}
+    assert len(ranked) == 5000
+    assert all(previous == ranked.get((key, place - 1), (None,))[0] for (key, place), (_, previous) in ranked.items())

@@ -38,11 +38,23 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, str | None]
         yield from ((key.as_py(), text.as_py()) for key, text in zip(batch["key"], batch["text"]))
 
 
+def sketch(own: np.ndarray) -> bytes:
+    """Bit sketch of a shingle set; a bit tells whether an odd number of shingles falls on it.
+
+    Two sketches differ in no more bits than the sets differ in shingles, so they can rule a
+    pair out but never a link.
+    """
+    width = 1 << max(6, len(own).bit_length() + 1)
+    odd = np.bincount((own & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
 def measured(docs: DataFrame, words: int, chunk: int = 4_000_000) -> DataFrame:
-    """Set sizes by document, and counts of shingles that recur within a chunk of documents.
+    """Set sizes and sketches by document, and counts of shingles that recur within a chunk of documents.
 
-    Rows with a ``doc_id`` carry ``key`` and ``n_shingles``; rows with ``counts`` carry two
-    packed arrays.  A count covers each distinct text of a chunk of ``chunk`` shingles once.
+    Rows with a ``doc_id`` carry ``key`` and ``n_shingles``, and ``bits`` where the text is new to
+    the chunk; rows with ``counts`` carry two packed arrays.  A count covers each distinct text of
+    a chunk of ``chunk`` shingles once.
     """
     def measure(batches):
         sets, seen, held = [], set(), 0
@@ -53,10 +65,11 @@ def measured(docs: DataFrame, words: int, chunk: int = 4_000_000) -> DataFrame:
             return pa.RecordBatch.from_pylist([{"hashes": found[often].tobytes(), "counts": counts[often].astype("<i8").tobytes()}], types)
 
         for batch in batches:
-            sizes = []
+            sizes, bits = [], []
             for key, text in _texts([batch]):
                 own = shingle_set(text, words)
                 sizes.append(len(own))
+                bits.append(None if key in seen else sketch(own))
                 if key not in seen:
                     seen.add(key)
                     sets.append(own)
@@ -65,13 +78,14 @@ def measured(docs: DataFrame, words: int, chunk: int = 4_000_000) -> DataFrame:
                     yield recurring()
                     sets, seen, held = [], set(), 0
             none = pa.nulls(len(sizes), pa.binary())
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["key"], pa.array(sizes, pa.int64()), none, none], types.names)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["key"], pa.array(sizes, pa.int64()),
+                                              pa.array(bits, pa.binary()), none, none], types.names)
         if sets:
             yield recurring()
 
     types = pa.schema([("doc_id", pa.int64()), ("key", pa.int64()), ("n_shingles", pa.int64()),
-                       ("hashes", pa.binary()), ("counts", pa.binary())])
-    return docs.mapInArrow(measure, "doc_id long, key long, n_shingles long, hashes binary, counts binary")
+                       ("bits", pa.binary()), ("hashes", pa.binary()), ("counts", pa.binary())])
+    return docs.mapInArrow(measure, "doc_id long, key long, n_shingles long, bits binary, hashes binary, counts binary")
 
 
 def frequent_shingles(counted: DataFrame, most: int = 1 << 19, least: int = 8) -> tuple[np.ndarray, np.ndarray]:
@@ -144,19 +158,35 @@ def _signed(batches: Iterator[pa.RecordBatch], words: int, shared: Broadcast) ->
                 yield key, len(own), *signatures(own, *shared.value)
 
 
+def _planes(numbers: np.ndarray) -> bytes:
+    """The numbers' first bytes, then their second ones and so on: the high bytes of small numbers compress to nothing."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def _from_planes(data: pa.Scalar, kind: str) -> np.ndarray:
+    planes = np.frombuffer(data.as_buffer(), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
 def index_entries(docs: DataFrame, shared: Broadcast, words: int, buckets: int, chunk: int = 1_000_000) -> DataFrame:
-    """Packed even index entries by bucket: ``bucket``, and arrays of signatures, text keys, set sizes and reaches."""
+    """Packed even index entries by bucket: ``bucket``, and arrays of signatures, text keys, set sizes and reaches.
+
+    A bucket is small enough for 32 bits to tell its signatures apart.  Texts that meet because two
+    signatures agree in these are compared like any others.  Entries are ordered by signature, and
+    the steps from one to the next are stored.
+    """
     def index(batches):
         found, reaches, keys, sizes, held = [], [], [], [], 0
 
         def packed():
-            marks = np.concatenate(found)
-            counts = [len(x) for x in found]
-            key, size = np.repeat(np.array(keys, "<i8"), counts), np.repeat(np.array(sizes, "<i4"), counts)
-            bucket = (marks >> np.uint64(20)) % np.uint64(buckets)
-            order = np.argsort(bucket, kind="stable")
-            present, first = np.unique(bucket[order], return_index=True)
-            parts = [[x.tobytes() for x in np.split(column[order], first[1:])] for column in (marks, key, size, np.concatenate(reaches).astype("<i4"))]
+            marks, counts = np.concatenate(found), [len(x) for x in found]
+            place = (marks >> np.uint64(32)) % np.uint64(buckets) << np.uint64(32) | marks & np.uint64(0xFFFFFFFF)
+            order = np.argsort(place)
+            present, first = np.unique(place[order] >> np.uint64(32), return_index=True)
+            key, size, reach = (np.repeat(np.array(keys, "<i8"), counts), np.repeat(np.array(sizes, "<i4"), counts),
+                                np.concatenate(reaches).astype("<i4"))
+            steps = [np.diff(x, prepend=x.dtype.type(0)) for x in np.split(place[order].astype("<u4"), first[1:])]
+            parts = [map(_planes, steps), *(map(_planes, np.split(column[order], first[1:])) for column in (key, size, reach))]
             return pa.RecordBatch.from_arrays([pa.array(present.astype("<i8")), *(pa.array(part, pa.binary()) for part in parts)],
                                               ["bucket", "marks", "keys", "sizes", "reaches"])
 
@@ -189,8 +219,9 @@ def _can_meet(marks: np.ndarray, sizes: np.ndarray, reaches: np.ndarray, most: i
 
 def _meetings(bucket: pa.Table) -> pa.Table:
     """Texts that share a signature and may have similarity 3/4 by sizes and reach, each with the group's first text."""
-    marks, keys, sizes, reaches = (np.concatenate([np.frombuffer(x.as_py(), kind) for x in bucket[name]])
-                                   for name, kind in (("marks", "<u8"), ("keys", "<i8"), ("sizes", "<i4"), ("reaches", "<i4")))
+    marks = np.concatenate([np.cumsum(_from_planes(x, "<u4"), dtype="<u4") for x in bucket["marks"]])
+    keys, sizes, reaches = (np.concatenate([_from_planes(x, kind) for x in bucket[name]])
+                            for name, kind in (("keys", "<i8"), ("sizes", "<i4"), ("reaches", "<i4")))
     order = np.lexsort((sizes, marks))
     order = order[_can_meet(marks[order], sizes[order], reaches[order])]
     marks, keys, sizes = marks[order], keys[order], sizes[order].astype(np.int64)
@@ -218,8 +249,37 @@ def crowded_meetings(docs: DataFrame, shared: Broadcast, words: int) -> DataFram
     return entries.join(first, "mark").where("a <> b").select("a", "b")
 
 
-def verified(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
-    """The pairs ``a``, ``b`` of text keys whose whole shingle sets have a similarity of 3/4 or more."""
+def _keys(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+
+
+def _texts_of(pairs: DataFrame, docs: DataFrame, places: int = 1 << 26) -> DataFrame:
+    """The texts of ``docs`` that ``pairs`` name, once each.
+
+    A bitmap of the wanted keys, 8 MB however many there are, drops most other texts before a shuffle.
+    """
+    keys, place = _keys(pairs), F.pmod("key", F.lit(places))
+    wanted = keys.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    known = (F.bitmap_bucket_number(place) == F.col("part")) & (F.getbit(byte, (bit % 8).cast("int")) == 1)
+    likely = docs.select("key", "text").join(F.broadcast(wanted), known, "left_semi")
+    return staged(likely.join(keys, "key", "left_semi").dropDuplicates(["key"]), "compared-texts")
+
+
+def _with_both(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """``pairs`` with the columns of ``rows`` for either key, under names that end in ``_a`` and ``_b``."""
+    leaders = rows.join(pairs.select(F.col("a").alias("key")).distinct(), "key", "left_semi")
+    one, other = (side.select(F.col("key").alias(x), *[F.col(name).alias(f"{name}_{x}") for name in side.columns if name != "key"])
+                  for side, x in ((leaders, "a"), (rows, "b")))
+    return pairs.join(other, "b").join(one, "a")
+
+
+def verified(pairs: DataFrame, docs: DataFrame, words: int) -> DataFrame:
+    """The pairs ``a``, ``b`` of text keys whose whole shingle sets have a similarity of 3/4 or more.
+
+    Only the texts of these pairs are taken from ``docs``, once each.
+    """
     def compare(batches):
         last, own = None, None
         for batch in batches:
@@ -232,32 +292,10 @@ def verified(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
                 alike.append(4 * shared >= 3 * (len(own) + len(second) - shared))
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
-    both = (pairs.join(texts.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b")
-            .join(texts.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a"))
+    both = _with_both(pairs, _texts_of(pairs, docs))
     return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
-def sketches(texts: DataFrame, words: int) -> DataFrame:
-    """Bit sketches of shingle sets: ``key``, ``size``, ``bits``.
-
-    A bit tells whether an odd number of shingles falls on it.  Two sketches differ in no more
-    bits than the sets differ in shingles, so they can rule a pair out but never a link.
-    """
-    def sketch(batches):
-        for batch in batches:
-            sizes, bits = [], []
-            for _, text in _texts([batch]):
-                own = shingle_set(text, words)
-                width = 1 << max(6, len(own).bit_length() + 1)
-                odd = np.bincount((own % np.uint64(width)).astype(np.int64), minlength=width) & 1
-                sizes.append(len(own))
-                bits.append(np.packbits(odd.astype(np.uint8)).tobytes())
-            yield pa.RecordBatch.from_arrays([batch["key"], pa.array(sizes, pa.int64()), pa.array(bits, pa.binary())],
-                                             ["key", "size", "bits"])
-
-    return texts.mapInArrow(sketch, "key long, size long, bits binary")
-
-
 def not_ruled_out(pairs: DataFrame, drawn: DataFrame) -> DataFrame:
     """The pairs ``a``, ``b`` whose sketches differ in few enough bits for a similarity of 3/4."""
     def compare(batches):
@@ -269,8 +307,7 @@ def not_ruled_out(pairs: DataFrame, drawn: DataFrame) -> DataFrame:
                 near.append(7 * int(np.bitwise_count(folded ^ bits[0]).sum()) <= total)
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(near, pa.bool_()))
 
-    one, other = (drawn.select(F.col("key").alias(x), F.col("size").alias(f"size_{x}"), F.col("bits").alias(f"bits_{x}")) for x in "ab")
-    both = pairs.join(other, "b").join(one, "a")
+    both = _with_both(pairs, drawn)
     return both.select("a", "b", "bits_a", "bits_b", (F.col("size_a") + F.col("size_b")).alias("total")).mapInArrow(compare, "a long, b long")
 
 
@@ -346,13 +383,12 @@ def similar_groups(docs: DataFrame, words: int = 5, bucket_entries: int = 250_00
         met = met.union(crowded_meetings(keyed, shared, words))
     first = staged(met.distinct(), "first-pairs")
 
-    wanted = first.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    texts = staged(keyed.select("key", "text").join(wanted, "key", "left_semi").dropDuplicates(["key"]), "compared-texts")
-    drawn = staged(sketches(texts, words), "sketches")
+    sketches = counted.where("bits is not null").select("key", F.col("n_shingles").alias("size"), "bits")
+    drawn = staged(sketches.join(_keys(first), "key", "left_semi").dropDuplicates(["key"]), "sketches")
     near = staged(not_ruled_out(first, drawn), "near-pairs")
-    links = staged(verified(near, texts, words), "first-links")
+    links = staged(verified(near, keyed, words), "first-links")
     second = staged(unsettled_pairs(first, connected_components(links), drawn), "second-pairs")
-    roots = connected_components(links.union(verified(second, texts, words)))
+    roots = connected_components(links.union(verified(second, keyed, words)))
 
     named = sizes.join(roots, sizes.key == roots.node, "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("root", "key")).alias("root"))

@@ -1,5 +1,6 @@
 """Corpus operators against brute force, exact round trips and held-out rows.  All rows are made up for the tests."""
 
+import glob
 import os
 import random
 import zlib
@@ -14,7 +15,7 @@ from campusflow.llm.encoding import TextEncoder
 from campusflow.llm.shingles import shingle_set
 from campusflow.llm.top_products import best_products, open_regions, top_products
 from campusflow.llm.vector_groups import SmallWorld, near_pairs, vector_groups
-from campusflow.session import new_work_dir
+from campusflow.session import new_work_dir, work_root
 
 SCHEMA = "doc_id long, text string, lang string, source string, block string, key string"
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -80,6 +81,18 @@ def test_similar_groups_match_all_pairs(docs, empty):
     assert shingle_join.similar_groups(empty).count() == 0
 
 
+def test_only_texts_that_may_be_similar_are_fetched(spark):
+    passage = _words(1, 40)  # made up: all texts share it, but a third of a text is too little for a link
+    texts = [" ".join(passage + _words(i, 80, 10**6)) for i in range(2, 60)]
+    texts.append(texts[0] + " more")
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    before = set(glob.glob(f"{work_root(spark)}/compared-texts-*"))
+    groups = {r.doc_id: r.component_id for r in shingle_join.similar_groups(docs).collect()}
+    assert groups == {i: i % 58 for i in range(59)}
+    fetched = set(glob.glob(f"{work_root(spark)}/compared-texts-*")) - before
+    assert {r.text for path in fetched for r in spark.read.parquet(path).collect()} == {texts[0], texts[-1]}
+
+
 def test_any_similar_sets_share_a_signature():
     draw = np.random.default_rng(0)
     for size in [1, 2, 3, 5, 9, 20, 60, 300]:

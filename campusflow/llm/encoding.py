@@ -16,16 +16,23 @@ from collections.abc import Callable, Iterable
 from functools import lru_cache
 
 _WORD_BORDER = re.compile(r" (?=\S)")
+_OTHER_SPACE = re.compile(r" (?!\S)")
 
 # Byte-level vocabularies write a byte as its Latin-1 character where that is visible, the others as U+0100 onwards.
 _HIDDEN = [*range(33), *range(127, 161), 173]
 BYTE_SIGNS = {byte: 256 + i for i, byte in enumerate(_HIDDEN)}
+_SIGN_OF_BYTE = [chr(BYTE_SIGNS.get(byte, byte)) for byte in range(256)]
 
 
 # Signs that make a piece of their own behind letters.
 _SIGNS = ".,;:!?#$%&*"
 
 
+def split_words(text: str) -> list[str]:
+    """``text`` split before each space that a visible character follows, without these spaces."""
+    return _WORD_BORDER.split(text) if _OTHER_SPACE.search(text) else text.split(" ")
+
+
 class _Memo(dict):
     """Remembers ``make(before + word)``; starts anew at ``most`` words, so its memory is bounded.
 
@@ -40,18 +47,21 @@ class _Memo(dict):
     def __missing__(self, word: str):
         if len(self) >= self.most:
             self.clear()
+        value = self.make(self.before + word) if word.isalpha() else self._of_parts(word)
+        if len(word) <= 64:
+            self[word] = value
+        return value
+
+    def _of_parts(self, word: str):
         letters, lines = word.rstrip(_SIGNS), word.split("\n")
         if letters != word and letters.isalpha():
-            value = self[letters] + self.bare[word[len(letters):]]
-        elif len(lines) > 1 and all(line and not line[0].isspace() and not line[-1].isspace() for line in lines):
+            return self[letters] + self.bare[word[len(letters):]]
+        if len(lines) > 1 and all(line and not line[0].isspace() and not line[-1].isspace() for line in lines):
             value, end = self[lines[0]], self.bare["\n"]
             for line in lines[1:]:
                 value = value + end + self.bare[line]
-        else:
-            value = self.make(self.before + word)
-        if len(word) <= 64:
-            self[word] = value
-        return value
+            return value
+        return self.make(self.before + word)
 
 
 def _splits_at_spaces(spec: dict) -> bool:
@@ -92,7 +102,7 @@ class TextEncoder:
         """Ids of a part of a text; letters alone, or behind a space, go straight to the library's model."""
         if not piece[piece.startswith(" "):].isalpha():
             return self._ids(piece)
-        signs = piece.encode().decode("latin-1").translate(BYTE_SIGNS)
+        signs = piece.replace(" ", _SIGN_OF_BYTE[32]) if piece.isascii() else "".join([_SIGN_OF_BYTE[byte] for byte in piece.encode()])
         return [token.id for token in self._model.tokenize(signs)]
 
     def _whole(self, text: str) -> bytes:
@@ -102,13 +112,13 @@ class TextEncoder:
         """Ids of ``text`` as little-endian unsigned 32-bit integers."""
         if not self.by_word:
             return self._whole(text)
-        first, *words = _WORD_BORDER.split(text)
+        first, *words = split_words(text)
         return self._first_bytes[first] + b"".join(map(self._bytes.__getitem__, words))
 
     def count(self, text: str) -> int:
         if not self.by_word:
             return len(self._ids(text))
-        first, *words = _WORD_BORDER.split(text)
+        first, *words = split_words(text)
         return self._first_counts[first] + sum(map(self._counts.__getitem__, words))
 
 

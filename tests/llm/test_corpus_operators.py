@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from campusflow.llm import language, mixing, packing, quality, secret_scan, shingle_join, token_counts, token_store
+from campusflow.llm import encoding, language, mixing, packing, quality, secret_scan, shingle_join, token_counts, token_store
 from campusflow.llm.encoding import TextEncoder
 from campusflow.llm.shingles import shingle_set
 from campusflow.llm.top_products import best_products, open_regions, top_products
@@ -58,6 +58,14 @@ def test_word_memo_gives_the_ids_of_the_whole_text():
         assert own.count(text) == len(own._ids(text))
 
 
+def test_words_of_letters_are_encoded_without_looking_for_parts(monkeypatch):
+    looked_at, of_parts = [], encoding._Memo._of_parts
+    monkeypatch.setattr(encoding._Memo, "_of_parts", lambda memo, word: looked_at.append(word) or of_parts(memo, word))
+    own, text = TextEncoder(TOKENIZER), "plain été words, of  letters\n 12 "
+    assert np.frombuffer(own.encode(text), "<u4").tolist() == own._ids(text)
+    assert not {"plain", "été", "words", "of"} & set(looked_at) and "words," in looked_at
+
+
 def test_similar_groups_match_all_pairs(docs, empty):
     texts = _texts()
     sets = [shingle_set(t) for t in texts]

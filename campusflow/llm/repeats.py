@@ -103,13 +103,20 @@ def _runs(order: np.ndarray, *keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(new)
 
 
-def _exchange(texts: DataFrame, read: Callable, sift: Callable, meet: Callable, label: str, most: int = 3_000_000) -> DataFrame:
+def _exchange(texts: DataFrame, read: Callable, sift: Callable, meet: Callable, label: str, most: int = 1_000_000) -> DataFrame:
     """Ranges of words by document: ``read`` gives columns for each row, ``sift`` deals a chunk of them, ``meet`` joins a bucket.
 
-    Ranges that ``sift`` settles within its chunk pass through some bucket unchanged.
+    Ranges that ``sift`` settles within its chunk pass through some bucket unchanged.  A chunk has about ``most``
+    places.  Sorting and packing them takes some 150 bytes each, which every task of an executor needs at once.
     """
     def send(batches: Iterator[pa.RecordBatch]):
         held, size = [], 0
+
+        def chunk() -> list[np.ndarray]:
+            columns = [np.concatenate(column) for column in zip(*held)]
+            held.clear()
+            return columns
+
         for batch in batches:
             for row in range(len(batch)):
                 columns = read({name: batch[name][row] for name in batch.schema.names})
@@ -117,10 +124,10 @@ def _exchange(texts: DataFrame, read: Callable, sift: Callable, meet: Callable,
                     held.append(columns)
                     size += len(columns[0])
                 if size >= most:
-                    yield from sift(*map(np.concatenate, zip(*held)))
-                    held, size = [], 0
+                    yield from sift(*chunk())
+                    size = 0
         if held:
-            yield from sift(*map(np.concatenate, zip(*held)))
+            yield from sift(*chunk())
 
     def receive(table: pa.Table) -> pa.Table:
         settled = _unpack(table.filter(table["settled"]), "<i8", "<i8", "<i8")

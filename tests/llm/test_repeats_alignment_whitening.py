@@ -3,9 +3,12 @@
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter, defaultdict
+from unittest.mock import MagicMock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,6 +72,24 @@ def test_repeats_in_odd_tables(spark, docs):
     assert repeats.without_repeats(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("search", [repeats.block_hits, repeats.later_copies])
+def test_a_task_holds_few_windows_at_once(monkeypatch, search):
+    texts = MagicMock()  # keeps the function that each task runs
+    texts.select.return_value = texts
+    monkeypatch.setattr(repeats, "staged", lambda table, label: table)
+    search(texts, 50, 50)
+    send = texts.mapInArrow.call_args.args[0]
+    draw = np.random.default_rng(1)
+    batches = (pa.record_batch([pa.array([i]), pa.array([" ".join(map(str, draw.integers(0, 10**6, 50_000)))]), pa.array([[{"first": 0, "last": 49_000}]])],
+                               ["doc_id", "text", "hits"]) for i in range(70))
+    tracemalloc.start()
+    try:
+        assert sum(len(batch) for batch in send(batches)) >= 50
+        assert tracemalloc.get_traced_memory()[1] < 250e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_window_hashes_agree_with_equality_of_words():
     words = np.array([3, 5, 5, 5, 5, 3, 5, 5, 8], np.uint64)
     found = repeats.window_hashes(words, 3)

@@ -253,12 +253,12 @@ def _keys(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
 
 
-def _texts_of(pairs: DataFrame, docs: DataFrame, places: int = 1 << 26) -> DataFrame:
-    """The texts of ``docs`` that ``pairs`` name, once each.
+def _texts_of(keys: DataFrame, docs: DataFrame, places: int = 1 << 26) -> DataFrame:
+    """The texts of ``docs`` that ``keys`` name, once each.
 
     A bitmap of the wanted keys, 8 MB however many there are, drops most other texts before a shuffle.
     """
-    keys, place = _keys(pairs), F.pmod("key", F.lit(places))
+    place = F.pmod("key", F.lit(places))
     wanted = keys.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
     bit = F.bitmap_bit_position(place)
     byte = F.conv(F.hex(F.substring("bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
@@ -275,6 +275,12 @@ def _with_both(pairs: DataFrame, rows: DataFrame) -> DataFrame:
     return pairs.join(other, "b").join(one, "a")
 
 
+def similar(one: np.ndarray, other: np.ndarray) -> bool:
+    """Whether two shingle sets have a similarity of 3/4 or more."""
+    shared = len(np.intersect1d(one, other, assume_unique=True))
+    return 4 * shared >= 3 * (len(one) + len(other) - shared)
+
+
 def verified(pairs: DataFrame, docs: DataFrame, words: int) -> DataFrame:
     """The pairs ``a``, ``b`` of text keys whose whole shingle sets have a similarity of 3/4 or more.
 
@@ -287,12 +293,10 @@ def verified(pairs: DataFrame, docs: DataFrame, words: int) -> DataFrame:
             for leader, one, other in zip(batch["a"].to_pylist(), batch["text_a"], batch["text_b"]):
                 if leader != last:
                     last, own = leader, shingle_set(one.as_py(), words)
-                second = shingle_set(other.as_py(), words)
-                shared = len(np.intersect1d(own, second, assume_unique=True))
-                alike.append(4 * shared >= 3 * (len(own) + len(second) - shared))
+                alike.append(similar(own, shingle_set(other.as_py(), words)))
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
-    both = _with_both(pairs, _texts_of(pairs, docs))
+    both = _with_both(pairs, _texts_of(_keys(pairs), docs))
     return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
@@ -311,13 +315,12 @@ def not_ruled_out(pairs: DataFrame, drawn: DataFrame) -> DataFrame:
     return both.select("a", "b", "bits_a", "bits_b", (F.col("size_a") + F.col("size_b")).alias("total")).mapInArrow(compare, "a long, b long")
 
 
-def _possible_links(block: pa.Table) -> pa.Table:
-    """Pairs of different components in a pair of blocks that sizes and sketches don't rule out."""
+def _possible_links(block: pa.Table, bits: list[bytes]) -> np.ndarray:
+    """Rows of different components in a pair of blocks that sizes and sketches don't rule out, in pairs, the most alike first."""
     low, high = block["low"][0].as_py(), block["high"][0].as_py()
-    own, key, root, size = (block[name].to_numpy() for name in ("own", "key", "root", "size"))
-    bits = block["bits"].to_pylist()
+    own, root, size = (block[name].to_numpy() for name in ("own", "root", "size"))
     width = np.array([len(x) for x in bits])
-    found = [np.empty((0, 2), np.int64)]
+    found, unlike = [np.empty((0, 2), np.int32)], [np.empty(0)]
     for each in np.unique(width):
         same, twice = np.flatnonzero(width == each), np.flatnonzero(width == 2 * each)
         wide = np.frombuffer(b"".join(bits[i] for i in twice), np.uint64).reshape(len(twice), 2, each // 8)
@@ -331,27 +334,58 @@ def _possible_links(block: pa.Table) -> pa.Table:
             among &= (root[rows] != root[one]) & (3 * size[rows] <= 4 * size[one]) & (3 * size[one] <= 4 * size[rows])
             near = np.flatnonzero(among)
             apart = np.bitwise_count(sketch[near] ^ sketch[i]).sum(1, dtype=np.int64)
-            near = rows[near[7 * apart <= size[rows[near]] + size[one]]]
-            found.append(np.stack([np.minimum(key[near], key[one]), np.maximum(key[near], key[one])], 1))
-    pairs = np.concatenate(found)
-    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
-
-
-def unsettled_pairs(first: DataFrame, roots: DataFrame, drawn: DataFrame, block_texts: int = 500) -> DataFrame:
-    """Pairs that met in the index, lie in different components and may still be links.
-
-    Texts that met have a first text in common.  All that met the same one are compared with each
-    other by their sketches, in pairs of blocks of ``block_texts`` texts, however many they are.
+            total = size[rows[near]] + size[one]
+            close = 7 * apart <= total
+            others = rows[near[close]].astype(np.int32)
+            found.append(np.stack([np.full_like(others, one), others], 1))
+            unlike.append(apart[close] / total[close])
+    return np.concatenate(found)[np.argsort(np.concatenate(unlike), kind="stable")]
+
+
+def _joining_links(block: pa.Table, words: int) -> pa.Table:
+    """Links between the components of a pair of blocks, as many as it takes to join those that are linked."""
+    sets = [shingle_set(text.as_py(), words) for text in block["text"]]
+    key, root = block["key"].to_pylist(), block["root"].to_pylist()
+    joined, links = {x: x for x in root}, []
+
+    def top(x: int) -> int:
+        while joined[x] != x:
+            joined[x] = x = joined[joined[x]]
+        return x
+
+    for i, j in _possible_links(block, [sketch(x) for x in sets]).tolist():
+        one, other = top(root[i]), top(root[j])
+        if one != other and similar(sets[i], sets[j]):
+            joined[one] = other
+            links.append((key[i], key[j]))
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+
+def joining_links(first: DataFrame, roots: DataFrame, drawn: DataFrame, docs: DataFrame, words: int,
+                  block_texts: int = 500, block_shingles: int = 4_000_000) -> DataFrame:
+    """Links between texts that met in the index and lie in different components.
+
+    Texts that met have a first text in common, with which they are compared already.  All that met
+    the same one are compared with each other in pairs of blocks, however many they are: by their
+    sketches, and those that may have a link by their whole sets.  A block gives a link only where it
+    joins two components, so the links are fewer than the texts, and pairs stay within a task.
     """
-    met = first.select("a", F.col("b").alias("key")).union(first.select("a", "a").distinct())
-    placed = staged(met.join(roots, met.key == roots.node, "left").select("a", "key", F.coalesce("root", "key").alias("root")), "met-texts")
-    apart = staged(placed.groupBy("a").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.count("*").alias("n"))
-             .where("least <> most and n > 2").select("a", F.ceil(F.col("n") / block_texts).cast("int").alias("blocks")), "unsettled-groups")
+    met = first.select("a", F.col("b").alias("key")).join(drawn.select("key", "size"), "key")
+    placed = staged(met.join(roots, met.key == roots.node, "left").select("a", "key", "size", F.coalesce("root", "key").alias("root")), "met-texts")
+    blocks = F.ceil(F.greatest(F.count("*") / block_texts, F.sum("size") / block_shingles)).cast("int")
+    apart = staged(placed.groupBy("a").agg(F.min("root").alias("least"), F.max("root").alias("most"), blocks.alias("blocks"))
+                   .where("least <> most").select("a", "blocks"), "unsettled-groups")
     dealt = (placed.join(apart, "a").withColumn("own", F.pmod(F.xxhash64("key"), "blocks").cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("a", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "key", "root"))
-    return (dealt.join(drawn, "key").groupBy("a", "low", "high").applyInArrow(_possible_links, "a long, b long").distinct()
-            .join(first, ["a", "b"], "left_anti"))
+             .select("a", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "key", "root", "size"))
+    names = dealt.columns
+
+    def may_link(block: pa.Table) -> pa.Table:
+        return block.select(names).take(pa.array(np.unique(_possible_links(block, block["bits"].to_pylist()))))
+
+    unsettled = staged(dealt.join(drawn.select("key", "bits"), "key").groupBy("a", "low", "high").applyInArrow(may_link, dealt.schema), "unsettled-texts")
+    texts = _texts_of(unsettled.select("key").distinct(), docs)
+    return unsettled.join(texts, "key").groupBy("a", "low", "high").applyInArrow(lambda block: _joining_links(block, words), "a long, b long")
 
 
 def similar_groups(docs: DataFrame, words: int = 5, bucket_entries: int = 250_000) -> DataFrame:
@@ -387,8 +421,8 @@ def similar_groups(docs: DataFrame, words: int = 5, bucket_entries: int = 250_00
     drawn = staged(sketches.join(_keys(first), "key", "left_semi").dropDuplicates(["key"]), "sketches")
     near = staged(not_ruled_out(first, drawn), "near-pairs")
     links = staged(verified(near, keyed, words), "first-links")
-    second = staged(unsettled_pairs(first, connected_components(links), drawn), "second-pairs")
-    roots = connected_components(links.union(verified(second, keyed, words)))
+    second = staged(joining_links(first, connected_components(links), drawn, keyed, words), "second-links")
+    roots = connected_components(links.union(second))
 
     named = sizes.join(roots, sizes.key == roots.node, "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("root", "key")).alias("root"))

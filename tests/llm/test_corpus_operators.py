@@ -13,6 +13,7 @@ import corpus_pipeline
 from campusflow.llm import encoding, language, mixing, packing, quality, secret_scan, shingle_join, token_counts, token_store
 from campusflow.llm.encoding import TextEncoder
 from campusflow.llm.shingles import shingle_set
+from campusflow.llm.tables import staged
 from campusflow.llm.top_products import best_products, open_regions, top_products
 from campusflow.llm.vector_groups import SmallWorld, near_pairs, vector_groups
 from campusflow.session import new_work_dir, work_root
@@ -101,6 +102,25 @@ def test_only_texts_that_may_be_similar_are_fetched(spark):
     assert {r.text for path in fetched for r in spark.read.parquet(path).collect()} == {texts[0], texts[-1]}
 
 
+def test_near_copies_are_joined_by_fewer_links_than_texts(spark, monkeypatch):
+    base, texts, written = _words(1, 100, 10**6), [], {}  # made up: copies of one text with one or two words changed
+    for i in range(400):
+        own = list(base)
+        for at in random.Random(i).sample(range(100), 1 + i % 2):
+            own[at] = f"changed{i}"
+        texts.append(" ".join(own))
+
+    def kept(table, label):
+        written[label] = staged(table, label)
+        return written[label]
+
+    monkeypatch.setattr(shingle_join, "staged", kept)
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    assert {r.component_id for r in shingle_join.similar_groups(docs).collect()} == {0}
+    second = next(table for label, table in written.items() if label.startswith("second-"))
+    assert second.count() < 4 * len(texts)
+
+
 def test_any_similar_sets_share_a_signature():
     draw = np.random.default_rng(0)
     for size in [1, 2, 3, 5, 9, 20, 60, 300]:
